@@ -86,27 +86,35 @@ def engine_number(engine_id: Column) -> Column:
     return F.when(digits != "", digits.cast("bigint"))
 
 
-def _shortest_text(x: float) -> str | None:
-    if x is None or (isinstance(x, float) and math.isnan(x)):
-        return None
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    # repr gives the shortest digits that read back as the same double;
-    # Decimal re-expresses them without an exponent.
-    text = format(Decimal(repr(float(x))), "f")
-    if "." not in text:
-        text += ".0"
-    return text
-
-
-@F.pandas_udf(T.StringType())
-def _shortest_text_udf(values: pd.Series) -> pd.Series:
-    return pd.Series([_shortest_text(v) for v in values], index=values.index, dtype=object)
-
-
 def shortest_decimal_text(column: Column | str) -> Column:
     """Plain decimal text of a double: the shortest digits that read back as
     the same value, with at least one digit after the point (``0.0``,
-    ``105.0``, ``11.5``, ``10000000.0``)."""
+    ``105.0``, ``11.5``, ``10000000.0``).
+
+    The JVM's own double-to-text conversion is not always the shortest
+    round-trip form, so this runs as an Arrow-batched pandas function. It is
+    meant for small result tables (alerts, profiles), not for raw readings.
+    """
     c = F.col(column) if isinstance(column, str) else column
-    return _shortest_text_udf(c)
+
+    # Defined here, with its imports inside, so it ships to the Python
+    # workers by value and needs no installed package there.
+    def plain_decimal_texts(values: pd.Series) -> pd.Series:
+        import math
+        from decimal import Decimal
+
+        import pandas
+
+        def one(x):
+            if x is None or math.isnan(x):
+                return None
+            if math.isinf(x):
+                return "Infinity" if x > 0 else "-Infinity"
+            # repr gives the shortest digits that read back as the same
+            # double; Decimal re-expresses them without an exponent.
+            text = format(Decimal(repr(float(x))), "f")
+            return text if "." in text else text + ".0"
+
+        return pandas.Series([one(v) for v in values], index=values.index, dtype=object)
+
+    return F.pandas_udf(plain_decimal_texts, T.StringType())(c)
