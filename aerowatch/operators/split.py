@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 TEST, TRAIN = "test", "train"
 
 
-def test_size(n: int, test_fraction: float) -> int:
+def holdout_size(n: int, test_fraction: float) -> int:
     """Number of test rows: ``ceil(test_fraction * n)``."""
     return int(math.ceil(test_fraction * n))
 
@@ -31,7 +31,7 @@ def split_rows(df: DataFrame, keys: Sequence[str], test_fraction: float = 0.2,
                seed: int = 42, n: int | None = None) -> DataFrame:
     """Adds ``split`` ('test' or 'train'); exactly ``ceil(test_fraction * n)`` rows are test."""
     n = df.count() if n is None else n
-    k = test_size(n, test_fraction)
+    k = holdout_size(n, test_fraction)
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in keys])) \
                .withColumn("_bucket", F.shiftright(F.col("_h"), 48))
     sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))

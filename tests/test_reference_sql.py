@@ -1,0 +1,74 @@
+"""Every job with reference SQL returns the same rows as DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from aerowatch.plans import failure_model, monitoring, reference_sql, reports, scoring
+from aerowatch.sources import csv_files
+from frames import assert_same_rows, duckdb_frame
+
+JOBS = {
+    "fleet_health": monitoring.fleet_health_report,
+    "fleet_health_last": monitoring.fleet_health_last_report,
+    "engine_health": monitoring.engine_health_report,
+    "fleet_alerts": monitoring.fleet_alerts_report,
+    "alert_messages": monitoring.alert_messages_report,
+    "alert_counts_by_channel": monitoring.alert_counts_by_channel_report,
+    "attach_thresholds": monitoring.attached_thresholds,
+    "limits_table_load": monitoring.limits_table,
+    "warning_bands": monitoring.warning_bands_report,
+    "engine_readings_since": monitoring.engine_readings_since,
+    "channel_values": monitoring.channel_values_report,
+    "channel_status": monitoring.channel_status_report,
+    "threshold_alerts": monitoring.threshold_alerts_report,
+    "engine_status_last": monitoring.engine_status_last_report,
+    "engine_status_worst": monitoring.engine_status_worst_report,
+    "fleet_status_counts": monitoring.fleet_status_counts_report,
+    "aircraft_health": monitoring.aircraft_health_report,
+    "status_by_engine_model": monitoring.status_by_engine_model_report,
+    "daily_fleet_status": monitoring.daily_fleet_status_report,
+    "flight_health": monitoring.flight_health_report,
+    "channel_status_all_time": monitoring.channel_status_all_time_report,
+    "breaching_readings": monitoring.breaching_readings_report,
+    "first_breach": monitoring.first_breach_report,
+    "channel_stats": reports.channel_stats_report,
+    "channel_min": reports.channel_min_report,
+    "channel_max": reports.channel_max_report,
+    "channel_avg": reports.channel_avg_report,
+    "hourly_channel_stats": reports.hourly_channel_stats_report,
+    "readings_profile": reports.readings_profile_report,
+    "sample_times": reports.sample_times_report,
+    "sensor_series": reports.sensor_series_report,
+    "readings_quality_report": reports.readings_quality_report,
+    "quarantine_invalid_readings": reports.quarantine_invalid_readings,
+    "engine_roster_coverage": reports.engine_roster_coverage_report,
+    "late_arrivals": reports.late_arrivals_report,
+    "failure_label_counts": reports.failure_label_counts_report,
+    "pivot_readings": failure_model.pivot_readings_report,
+    "pivot_readings_by_reading": failure_model.pivot_by_reading_report,
+    "feature_columns": failure_model.feature_columns_report,
+    "forward_fill": failure_model.forward_fill_report,
+    "backward_fill": failure_model.backward_fill_report,
+    "global_fill_by_id": failure_model.global_fill_by_id_report,
+    "scaler_statistics": failure_model.scaler_statistics_report,
+    "standardize": failure_model.standardize_report,
+    "neuron_snapshot_scoring": failure_model.neuron_snapshot_scoring,
+    "neuron_scoring": scoring.neuron_scoring,
+    "linear_score": scoring.linear_scores,
+    "step_classify": scoring.step_outputs,
+    "csv_line_validation": csv_files.csv_line_validation_report,
+}
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(reference_sql.names()) <= set(JOBS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = data_root / folder
+    actual = JOBS[name](spark, str(data_dir)).toPandas()
+    expected = duckdb_frame(data_dir, reference_sql.load(name))
+    assert_same_rows(actual, expected, rel=1e-6)
