@@ -7,6 +7,11 @@ fleet's rows) into one task. These operators split each key's timeline into
 chunks (a day, an hour, or a block of ids), do the ordered work per chunk,
 and then carry one small summary row per chunk across the chunks of a key.
 The chunk summaries grow with the number of chunks, not with the rows.
+
+Both operators read their input twice (for the chunk summary and for the
+rows), so they first materialize it in the shared checkpoint folder: the
+input is computed once and a chain of operators does not recompute its
+upstream for every branch.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerowatch.session import materialize
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -38,7 +45,7 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
     row count of the key's earlier chunks.
     """
     keys = list(partition_by)
-    chunked = df.withColumn("_chunk", chunk)
+    chunked = materialize(df.withColumn("_chunk", chunk))
     local = chunked.withColumn(
         "_local_no", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order_by)))
     sizes = chunked.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
@@ -68,7 +75,7 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
     ordering = [F.col(c).desc() if descending else F.col(c).asc() for c in order_by]
     chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
 
-    chunked = df.withColumn("_chunk", chunk)
+    chunked = materialize(df.withColumn("_chunk", chunk))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*ordering)
     upto_row = in_chunk.rowsBetween(_UNBOUNDED, Window.currentRow)
     whole_chunk = in_chunk.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)

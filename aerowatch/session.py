@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "aerowatch", master: str | None = None,
@@ -55,3 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name below the checkpoint root, for one run."""
     return f"{checkpoint_root(spark)}/aerowatch-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Operators that read their input in two branches (a per-chunk summary and
+    a join back to the rows) use this so the input is computed once, and the
+    lineage is cut: a lost executor re-reads the checkpoint instead of
+    recomputing the upstream shuffles.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
