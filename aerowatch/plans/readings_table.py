@@ -2,25 +2,32 @@
 
 Each delivery is merged by id: a new id is inserted, and an existing id is
 replaced only by a copy with a later arrival time. The table is Parquet,
-partitioned by blocks of ids, and a merge rewrites only the blocks the
-delivery touches: the touched blocks are read (partition pruning), merged
-with the delivery, staged in a new folder and then written back with a
-dynamic partition overwrite. After a delivery is committed a marker named
-after it is written, so a restarted job skips finished deliveries and a
-repeated delivery changes nothing.
+split into blocks of ids, and a merge rewrites only the blocks the delivery
+touches, as a new version of those blocks:
+
+    <table>/data/version=<seq>-<attempt>/id_block=<b>/...
+    <table>/_deliveries/<seq>-<delivery>/   (commit marker: blocks and version)
+
+Files are only ever added. A delivery counts as merged once its marker is
+written; readers take, for every block, the newest committed version. A
+restart skips deliveries that have a marker, a merge cut short leaves only
+an uncommitted version that no reader sees, and repeating a delivery changes
+nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerowatch import schemas
-from aerowatch.session import fresh_folder
 
 ID_BLOCK_WIDTH = 1 << 20
 READING_COLUMNS = ("id", "timestamp", "engine_id", "reading_type", "value", "source_file",
                    "received_at")
+MARKER_SCHEMA = "seq BIGINT, delivery STRING, version STRING, id_block BIGINT"
 
 
 def id_block(width: int = ID_BLOCK_WIDTH) -> F.Column:
@@ -43,10 +50,6 @@ def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank", "_kept"))
 
 
-def _marker_path(table: str, delivery: str) -> str:
-    return f"{table.rstrip('/')}/_deliveries/{delivery}"
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,41 +57,66 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _markers(spark: SparkSession, table: str) -> list:
+    """The commit markers: one small row per merged delivery and touched block.
+
+    Markers are table metadata (a few rows per delivery), not readings, so
+    they are read to the driver to plan the next merge.
+    """
+    path = f"{table.rstrip('/')}/_deliveries"
+    if not _exists(spark, path):
+        return []
+    return spark.read.schema(MARKER_SCHEMA).json(f"{path}/*").collect()
+
+
+def _current_versions(markers: list) -> dict[int, tuple[int, str]]:
+    """Block to (seq, version) of its newest committed version."""
+    current: dict[int, tuple[int, str]] = {}
+    for m in markers:
+        if m["id_block"] is not None and m["seq"] > current.get(m["id_block"], (-1, ""))[0]:
+            current[m["id_block"]] = (m["seq"], m["version"])
+    return current
+
+
 def delivered(spark: SparkSession, table: str, delivery: str) -> bool:
     """Whether ``delivery`` has already been merged into ``table``."""
-    return _exists(spark, _marker_path(table, delivery))
+    return any(m["delivery"] == delivery for m in _markers(spark, table))
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current readings table (id blocks dropped)."""
-    if not _exists(spark, f"{table.rstrip('/')}/data"):
+def _stored(spark: SparkSession, table: str, versions: dict[int, tuple[int, str]]) -> DataFrame:
+    """Rows of the given block versions, read straight from their folders."""
+    data = f"{table.rstrip('/')}/data"
+    paths = [f"{data}/version={v}/id_block={b}" for b, (_, v) in sorted(versions.items())]
+    if not paths:
         return spark.createDataFrame([], schemas.READINGS)
-    return spark.read.schema(schemas.READINGS + ", id_block BIGINT") \
-        .parquet(f"{table.rstrip('/')}/data").select(*READING_COLUMNS)
+    return spark.read.schema(schemas.READINGS).option("basePath", data).parquet(*paths) \
+        .select(*READING_COLUMNS)
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current readings table: every block at its newest committed version."""
+    return _stored(spark, table, _current_versions(_markers(spark, table)))
 
 
 def merge_delivery(spark: SparkSession, table: str, delivery: str, rows: DataFrame,
                    width: int = ID_BLOCK_WIDTH) -> bool:
     """Merge one delivery into ``table``; returns False when it was already merged."""
-    if delivered(spark, table, delivery):
+    markers = _markers(spark, table)
+    if any(m["delivery"] == delivery for m in markers):
         return False
-    data = f"{table.rstrip('/')}/data"
+    seq = max((m["seq"] for m in markers), default=0) + 1
+    version = f"{seq:012d}-{uuid.uuid4().hex}"
     incoming = rows.select(*READING_COLUMNS).withColumn("id_block", id_block(width))
-    blocks = [r["id_block"] for r in incoming.select("id_block").distinct().collect()]
-    if blocks:
-        if _exists(spark, data):
-            current = spark.read.schema(schemas.READINGS + ", id_block BIGINT").parquet(data) \
-                .where(F.col("id_block").isin(blocks))
-        else:
-            current = spark.createDataFrame([], schemas.READINGS + ", id_block BIGINT")
-        merged = merge_latest(current.select(*READING_COLUMNS), incoming) \
-            .withColumn("id_block", id_block(width))
-        staging = fresh_folder(spark, "merge-staging")
-        merged.write.mode("errorifexists").partitionBy("id_block").parquet(staging)
-        staged = spark.read.schema(schemas.READINGS + ", id_block BIGINT").parquet(staging)
-        (staged.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("id_block").parquet(data))
-    spark.createDataFrame([(delivery,)], "delivery STRING").coalesce(1) \
-        .write.mode("overwrite").json(_marker_path(table, delivery))
+    # Touched blocks are bounded by the id range of one delivery.
+    touched = sorted(r["id_block"] for r in incoming.select("id_block").distinct().collect())
+    current = _current_versions(markers)
+    existing = _stored(spark, table, {b: current[b] for b in touched if b in current})
+    merged = merge_latest(existing, incoming.drop("id_block")) \
+        .withColumn("id_block", id_block(width)).withColumn("version", F.lit(version))
+    if touched:
+        merged.write.mode("append").partitionBy("version", "id_block") \
+              .parquet(f"{table.rstrip('/')}/data")
+    marker_rows = [(seq, delivery, version, b) for b in touched] or [(seq, delivery, version, None)]
+    spark.createDataFrame(marker_rows, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists") \
+         .json(f"{table.rstrip('/')}/_deliveries/{seq:012d}-{uuid.uuid4().hex}")
     return True

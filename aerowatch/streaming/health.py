@@ -5,9 +5,9 @@ streaming source with the readings schema). The stateful part is always the
 same small table: one (count, min, max) row per engine and channel, kept in
 the checkpointed state store. Each micro-batch emits that table in complete
 mode to a ``foreachBatch`` function, which rates the channels, rolls them up
-and writes the current result as a new epoch of the output table. Writing
-per epoch makes a replayed micro-batch rewrite the same folder, so a
-restart never double counts, and readers take the newest epoch.
+and writes the current result as a new write-once epoch of the output table
+(see ``epochs``), so a restart never double counts and readers take the
+newest committed epoch.
 
 Extremes only grow outward as rows arrive, so a status never improves and
 an alert's value only moves further past its limit.
@@ -24,8 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from aerowatch import schemas
 from aerowatch.functions.columns import ntz_literal, usable_value
 from aerowatch.operators import health
+from aerowatch.streaming.epochs import read_appended, read_latest, write_epoch
+
+__all__ = ["read_appended", "read_latest", "write_epoch"]
 
-EPOCH = "epoch"
 
 
 def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -50,18 +52,6 @@ def channel_extremes_stream(stream: DataFrame, limits: DataFrame, since=None) ->
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
-def write_epoch(df: DataFrame, output: str, epoch_id: int) -> None:
-    """Write one micro-batch's complete result as epoch ``epoch_id`` of ``output``."""
-    df.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{EPOCH}={epoch_id}")
-
-
-def read_latest(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The newest complete epoch of a table written by ``write_epoch``."""
-    table = spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(output)
-    newest = table.agg(F.max(EPOCH).alias("_newest"))
-    return table.join(newest, table[EPOCH] == newest["_newest"], "left_semi").drop(EPOCH)
-
-
 def _start(extremes: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool) -> StreamingQuery:
     writer = (extremes.writeStream.outputMode("complete")
@@ -149,14 +139,9 @@ def start_windowed_status(stream: DataFrame, limits: DataFrame, output: str, che
         rated = health.rate_channels(channels.withColumn("hour", hour), margin)
         status = health.engine_status(rated, keys=("engine_id", "hour")).select(
             "engine_id", "hour", "status", "channels_seen")
-        status.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{EPOCH}={epoch_id}")
+        write_epoch(status, output, epoch_id)
 
     writer = (windows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(on_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """All epochs of an append-only table written per micro-batch."""
-    return spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(output).drop(EPOCH)

@@ -4,8 +4,8 @@ The file stream source records in its checkpoint which files it has
 handed out, so every file is processed once, even across restarts. Each
 micro-batch only names the new files; they are then read by the batch
 reader, which numbers lines per file and validates every field, and the
-valid rows and the quarantine are written as that micro-batch's epoch of
-the two output tables. A replayed micro-batch rewrites the same epoch.
+valid rows and the quarantine are written as that micro-batch's write-once
+epoch of the two output tables (see ``epochs``).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowatch.sources import csv_files
-from aerowatch.streaming.health import EPOCH
+from aerowatch.streaming.epochs import write_epoch
 
 VALID_SCHEMA = ("file_name STRING, line_no BIGINT, id BIGINT, timestamp TIMESTAMP_NTZ, "
                 "engine_id STRING, reading_type STRING, value DOUBLE")
@@ -41,8 +41,8 @@ def start_csv_ingest(spark: SparkSession, landing: str, output: str, quarantine:
             return
         lines = csv_files.read_delivery_lines(batch.sparkSession, paths)
         valid, bad = csv_files.ingest_lines(lines, labelled)
-        valid.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{EPOCH}={epoch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{EPOCH}={epoch_id}")
+        write_epoch(valid, output, epoch_id)
+        write_epoch(bad, quarantine, epoch_id)
 
     writer = (arrivals.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))

@@ -146,7 +146,7 @@ def test_csv_stream_processes_each_file_once(spark):
     for _ in range(2):
         stream_ingest.start_csv_ingest(spark, landing, out, bad, ckpt,
                                        available_now=True).awaitTermination()
-    rows = spark.read.schema(stream_ingest.VALID_SCHEMA).parquet(out).collect()
+    rows = stream_health.read_appended(spark, out, stream_ingest.VALID_SCHEMA).collect()
     assert sorted(r["line_no"] for r in rows) == [2, 3, 12]
 
 
