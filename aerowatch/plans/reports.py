@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowatch.functions.columns import parse_start_time
-from aerowatch.operators import quality, series, stats
+from aerowatch.operators import health, quality, series, stats, trends
 from aerowatch.plans.monitoring import (
     MONITORING_START,
     load_engines,
@@ -104,3 +104,21 @@ def failure_label_counts_report(spark: SparkSession, data_dir: str) -> DataFrame
     """Class balance of the labelled readings."""
     labelled = read_labelled_readings(spark, table_path(data_dir, "labelled_readings"))
     return quality.failure_label_counts(labelled)
+
+
+def channel_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per engine, channel and day: readings, mean and slope per hour."""
+    return trends.channel_trend(load_readings(spark, data_dir))
+
+
+def engine_status_changes_report(spark: SparkSession, data_dir: str,
+                                 margin: float = 0.1) -> DataFrame:
+    """Days on which an engine's daily colour changed."""
+    daily = health.daily_fleet_status(load_readings(spark, data_dir), load_limits(spark, data_dir),
+                                      margin)
+    return trends.status_changes(daily)
+
+
+def outlier_readings_report(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+    """Readings far from their engine and channel's own mean."""
+    return trends.outlier_readings(load_readings(spark, data_dir), threshold)

@@ -166,3 +166,28 @@ def csv_line_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_csv_lines(spark, table_path(data_dir, "csv_lines")).dropDuplicates(
         ["file_name", "line_no"])
     return classify_lines(lines).select("file_name", "line_no", "kind")
+
+
+def read_csv_readings(spark: SparkSession, paths: str | list[str], labelled: bool = False,
+                      infer_schema: bool = False) -> DataFrame:
+    """Delivered CSV files through Spark's own CSV reader, header skipped.
+
+    The fast path for clean deliveries. By default the schema is explicit;
+    ``infer_schema`` lets Spark guess the types at the cost of an extra pass.
+    Permissive mode keeps every line: a short labelled row gets a null label,
+    a field that does not parse becomes null and the raw line is kept in
+    ``bad_line``. Timestamps may have unpadded fields. Adds ``file_name``.
+    """
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("timestampNTZFormat", "yyyy-M-d H:m:s"))
+    if infer_schema:
+        reader = reader.option("inferSchema", True)
+    else:
+        columns = ("id BIGINT, timestamp TIMESTAMP_NTZ, engine_id STRING, reading_type STRING, "
+                   "value DOUBLE")
+        if labelled:
+            columns += ", failure INT"
+        reader = reader.schema(columns + ", bad_line STRING") \
+                       .option("columnNameOfCorruptRecord", "bad_line")
+    rows = reader.csv(paths)
+    return rows.withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))

@@ -153,3 +153,14 @@ def test_csv_stream_processes_each_file_once(spark):
 def test_schemas_parse(spark):
     for ddl in (schemas.READINGS, schemas.LABELLED_READINGS, schemas.PARSED_LABELLED):
         assert spark.createDataFrame([], ddl).columns
+
+
+def test_spark_csv_reader_keeps_bad_lines_and_pads_short_rows(spark):
+    folder = _landing({"flt1_sensors.csv": PLAIN})
+    rows = {r["id"]: r for r in csv_files.read_csv_readings(spark, folder).collect() if r["id"]}
+    assert rows[2]["timestamp"].isoformat() == "2024-03-05T08:07:00" and rows[2]["value"] == 110.5
+    assert rows[7]["value"] is None and rows[7]["bad_line"].endswith("n/a")
+    labelled_folder = _landing({"flt2_sensors_labelled.csv": LABELLED})
+    labels = {r["id"]: r["failure"] for r in
+              csv_files.read_csv_readings(spark, labelled_folder, labelled=True).collect()}
+    assert labels[11] == 1 and labels[12] is None

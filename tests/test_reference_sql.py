@@ -58,6 +58,9 @@ JOBS = {
     "linear_score": scoring.linear_scores,
     "step_classify": scoring.step_outputs,
     "csv_line_validation": csv_files.csv_line_validation_report,
+    "channel_trend": reports.channel_trend_report,
+    "engine_status_changes": reports.engine_status_changes_report,
+    "outlier_readings": reports.outlier_readings_report,
 }
 
 
