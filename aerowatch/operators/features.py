@@ -71,8 +71,8 @@ def fill_by_id(rows: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,
                block: int = 1 << 16) -> DataFrame:
     """Ungrouped fill over all rows in id order: forward, then backward.
 
-    Values cross from one engine to the next, as in the original script's
-    fill over a frame sorted by id. The id order is cut into blocks of
+    Values cross from one engine to the next, as in a fill over one frame
+    sorted by id. The id order is cut into blocks of
     ``block`` ids; only one summary row per block is carried across blocks.
     """
     chunk = id_block_chunk("id", block)

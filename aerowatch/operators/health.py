@@ -80,8 +80,9 @@ def engine_status(channels: DataFrame, keys: Sequence[str] = ENGINE_KEYS,
     """Roll channel colours up to one colour per ``keys``.
 
     ``policy='worst'``: red over yellow over green, any channel can raise it.
-    ``policy='last'``: the channel with the highest check order decides, as
-    the original per-channel loop did, whatever the other channels show.
+    ``policy='last'``: the channel with the highest check order decides,
+    whatever the other channels show, as a sequential check in which every
+    channel overwrites the engine's colour would leave it.
     Output: keys, severity, status, channels_seen.
     """
     if policy == "worst":

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the same Parquet tables.
+"""Expected-result SQL for the jobs, written for DuckDB over the same Parquet tables.
 
 Each file in ``sql/`` states in plain SQL what one job returns, with the
 job's default parameters. The test suite runs both and compares them; the
@@ -11,16 +11,16 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Tables the reference SQL reads, registered as views under these names.
+# Tables the expected-result SQL reads, registered as views under these names.
 TABLES = ("readings", "labelled_readings", "engines", "input_vectors", "csv_lines",
           "limits", "weight_sets")
 
 
 def names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs that have expected-result SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def load(name: str) -> str:
-    """The reference SQL of job ``name``."""
+    """The expected-result SQL of job ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()

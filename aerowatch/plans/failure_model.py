@@ -124,7 +124,7 @@ def train_failure_model(snapshots: DataFrame, keys=("engine_id", "timestamp"),
     """Split, scale, fit and evaluate; returns (model, accuracy per split).
 
     ``scale_on='train'`` fits the scaler on the training rows only;
-    ``'all'`` fits it on every row before the split, as the original script did.
+    ``'all'`` fits it on every row before the split, so the test rows shape the scaling too.
     """
     if scale_on == "all":
         stats = fit_scaler(snapshots)
@@ -153,9 +153,9 @@ def failure_model_training(spark: SparkSession, data_dir: str,
     return report
 
 
-def failure_model_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model shaped as the original script did: reading grain, id-order fills,
-    scaling on all rows, split keyed by id."""
+def failure_model_by_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading-grain variant of the model: one row per labelled reading,
+    fills across all rows in id order, scaling on all rows, split keyed by id."""
     rows = features.fill_by_id(features.pivot_by_reading(load_labelled(spark, data_dir)))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     _, report = train_failure_model(rows, keys=("id",), scale_on="all")
@@ -163,12 +163,16 @@ def failure_model_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_prediction(spark: SparkSession, data_dir: str,
-                       model: FailureModel | None = None) -> DataFrame:
+                       model: FailureModel | None = None,
+                       model_path: str | None = None) -> DataFrame:
     """Failure probability and class for every complete monitoring snapshot.
 
-    The model (fitted on all labelled snapshots unless given) is applied with
-    its stored statistics; the new rows are never used for fitting.
+    The model (given, loaded from ``model_path``, or else fitted on all
+    labelled snapshots) is applied with its stored statistics; the new rows
+    are never used for fitting.
     """
+    if model is None and model_path:
+        model = FailureModel.load(spark, model_path)
     if model is None:
         model, _ = fit_on_all(spark, data_dir)
     snaps = features.monitoring_snapshots(load_readings(spark, data_dir))

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-from aerowatch.plans.reference_sql import TABLES
+from aerowatch.plans.expected_sql import TABLES
 
 
 def duckdb_frame(data_dir: Path | str, sql: str) -> pd.DataFrame:

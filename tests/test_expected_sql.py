@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from aerowatch.plans import failure_model, monitoring, reference_sql, reports, scoring
+from aerowatch.plans import failure_model, monitoring, expected_sql, reports, scoring
 from aerowatch.sources import csv_files
 from frames import assert_same_rows, duckdb_frame
 
@@ -64,14 +64,14 @@ JOBS = {
 }
 
 
-def test_every_reference_sql_has_a_job():
-    assert set(reference_sql.names()) <= set(JOBS)
+def test_every_expected_sql_has_a_job():
+    assert set(expected_sql.names()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_expected_sql(spark, data_root, folder, name):
     data_dir = data_root / folder
     actual = JOBS[name](spark, str(data_dir)).toPandas()
-    expected = duckdb_frame(data_dir, reference_sql.load(name))
+    expected = duckdb_frame(data_dir, expected_sql.load(name))
     assert_same_rows(actual, expected, rel=1e-6)

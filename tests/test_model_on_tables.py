@@ -1,5 +1,5 @@
 """Model jobs on the stored tables, checked against an independent solution:
-the standardised snapshots come from the reference SQL, the logistic minimiser
+the standardised snapshots come from the expected-result SQL, the logistic minimiser
 from Newton's method in NumPy."""
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ import math
 import numpy as np
 import pytest
 
-from aerowatch.plans import failure_model, reference_sql
+from aerowatch.plans import failure_model, expected_sql
 from frames import duckdb_frame
 
 CH = ["voltage", "rotor_speed_rpm", "thrust_newton", "temperature_celsius"]
@@ -28,7 +28,7 @@ def _newton(x, y, c=1.0, iters=60):
 
 @pytest.fixture(scope="module")
 def scaled(data_root):
-    return duckdb_frame(data_root / "sf0.001", reference_sql.load("standardize"))
+    return duckdb_frame(data_root / "sf0.001", expected_sql.load("standardize"))
 
 
 def test_logistic_fit_matches_newton_on_snapshots(spark, data_root, scaled):
@@ -72,3 +72,19 @@ def test_standardize_on_train_laws(spark, data_root):
         col = train[c].to_numpy(float)
         assert abs(col.mean()) < 1e-9
         assert np.allclose(col, 0) or abs(col.std() - 1) < 1e-9
+
+
+def test_stored_model_round_trips_and_scores_without_refit(spark, data_root):
+    from aerowatch.session import fresh_folder
+
+    data_dir = str(data_root / "sf0.001")
+    fitted, _ = failure_model.fit_on_all(spark, data_dir)
+    path = fresh_folder(spark, "test-model")
+    fitted.save(spark, path)
+    loaded = failure_model.FailureModel.load(spark, path)
+    assert loaded == fitted
+    direct = failure_model.failure_prediction(spark, data_dir, model=fitted).toPandas()
+    stored = failure_model.failure_prediction(spark, data_dir, model_path=path).toPandas()
+    assert len(direct) == len(stored) > 0
+    assert set(direct["prediction"]) <= {0, 1}
+    assert ((direct["probability"] > 0.5).astype(int) == direct["prediction"]).all()
