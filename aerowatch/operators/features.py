@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from aerowatch.functions.columns import usable_value
 from aerowatch.operators.readings import latest_copy
-from aerowatch.operators.sequences import backward_fill, forward_fill, id_block_chunk
+from aerowatch.operators.sequences import (
+    backward_fill,
+    balanced_id_width,
+    forward_fill,
+    id_block_chunk,
+)
 from aerowatch.schemas import FEATURE_CHANNELS
 
 SNAPSHOT_KEYS = ("engine_id", "timestamp")
@@ -68,14 +73,15 @@ def fill_snapshots(snapshots: DataFrame, channels: Sequence[str] = FEATURE_CHANN
 
 
 def fill_by_id(rows: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,
-               block: int = 1 << 16) -> DataFrame:
+               block: int | None = None) -> DataFrame:
     """Ungrouped fill over all rows in id order: forward, then backward.
 
     Values cross from one engine to the next, as in a fill over one frame
-    sorted by id. The id order is cut into blocks of
-    ``block`` ids; only one summary row per block is carried across blocks.
+    sorted by id. The id order is cut into blocks of ``block`` ids (by
+    default about the square root of the id range); only one summary row per
+    block is carried across blocks.
     """
-    chunk = id_block_chunk("id", block)
+    chunk = id_block_chunk("id", block or balanced_id_width(rows))
     filled = forward_fill(rows, channels, (), ("id",), chunk)
     return backward_fill(filled, channels, (), ("id",), chunk)
 

@@ -16,6 +16,7 @@ upstream for every branch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,16 +37,57 @@ def id_block_chunk(column: str = "id", width: int = 1 << 16) -> Column:
     return F.floor(F.col(column) / F.lit(width))
 
 
+# Rows per chunk that ``balanced_day_chunks`` aims for.
+CHUNK_TARGET_ROWS = 1_000_000
+_SLICES_PER_DAY = 1_000_000
+
+
+def balanced_day_chunks(df: DataFrame, partition_by: Sequence[str], timestamp: str = "timestamp",
+                        target_rows: int = CHUNK_TARGET_ROWS) -> DataFrame:
+    """Adds ``_chunk``: the day of ``timestamp``, cut into equal time slices on busy days.
+
+    A key's day with ``n`` rows is cut into ``ceil(n / target_rows)`` slices,
+    so one chunk holds about ``target_rows`` rows however much a single
+    engine reports. Chunk numbers rise with time within a key. The per-day
+    row counts form a small table (keys x days); adaptive execution
+    broadcasts it when it is small and splits skewed partitions otherwise.
+    """
+    keys = list(partition_by)
+    day = F.to_date(timestamp)
+    slices = (df.groupBy(*keys, day.alias("_day"))
+              .agg(F.ceil(F.count(F.lit(1)) / F.lit(target_rows)).alias("_slices")))
+    seconds = F.timestamp_diff("SECOND", F.col("_day").cast("timestamp_ntz"), F.col(timestamp))
+    piece = F.least(F.floor(seconds * F.col("_slices") / F.lit(86400)), F.col("_slices") - 1)
+    day_number = F.datediff(F.col("_day"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return (df.withColumn("_day", day).join(slices, [*keys, "_day"], "inner")
+            .withColumn("_chunk", day_number * F.lit(_SLICES_PER_DAY) + piece)
+            .drop("_day", "_slices"))
+
+
+def balanced_id_width(df: DataFrame, column: str = "id", smallest: int = 1 << 16) -> int:
+    """A block width of about the square root of the id range (a power of two).
+
+    Blocks then hold about as many rows as there are blocks, which keeps both
+    the per-block windows and the single carry across blocks small.
+    """
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if row["lo"] is None:
+        return smallest
+    span = max(1, int(row["hi"]) - int(row["lo"]) + 1)
+    return max(smallest, 1 << math.ceil(math.log2(math.isqrt(span) + 1)))
+
+
 def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
-                chunk: Column, name: str = "row_no") -> DataFrame:
+                chunk: Column | None, name: str = "row_no") -> DataFrame:
     """Number rows from 1 within ``partition_by`` in ``order_by`` order.
 
     ``chunk`` must rise with the order (for example the day of the ordering
-    timestamp). Each chunk is numbered by its own window, then shifted by the
-    row count of the key's earlier chunks.
+    timestamp); ``None`` uses a ``_chunk`` column already on ``df``. Each
+    chunk is numbered by its own window, then shifted by the row count of the
+    key's earlier chunks.
     """
     keys = list(partition_by)
-    chunked = materialize(df.withColumn("_chunk", chunk))
+    chunked = materialize(df if chunk is None else df.withColumn("_chunk", chunk))
     local = chunked.withColumn(
         "_local_no", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order_by)))
     sizes = chunked.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
@@ -60,13 +102,15 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
 
 
 def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str],
-               order_by: Sequence[str], chunk: Column, direction: str = "forward") -> DataFrame:
+               order_by: Sequence[str], chunk: Column | None,
+               direction: str = "forward") -> DataFrame:
     """Replace nulls in ``columns`` with the nearest non-null value of the same key.
 
     ``direction='forward'`` takes the nearest earlier value in ``order_by``
     order, ``'backward'`` the nearest later one, at any distance. Values never
     cross keys; a key's leading (or trailing) nulls stay null. ``chunk`` must
-    rise with the order. Filling twice equals filling once.
+    rise with the order; ``None`` uses a ``_chunk`` column already on ``df``,
+    which is kept. Filling twice equals filling once.
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
@@ -75,7 +119,7 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
     ordering = [F.col(c).desc() if descending else F.col(c).asc() for c in order_by]
     chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
 
-    chunked = materialize(df.withColumn("_chunk", chunk))
+    chunked = materialize(df if chunk is None else df.withColumn("_chunk", chunk))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*ordering)
     upto_row = in_chunk.rowsBetween(_UNBOUNDED, Window.currentRow)
     whole_chunk = in_chunk.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
@@ -98,13 +142,18 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
 
 def forward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ("engine_id",),
                  order_by: Sequence[str] = ("timestamp",), chunk: Column | None = None) -> DataFrame:
-    """Nearest earlier non-null value per key, chunked by day of the first order column."""
-    chunk = chunk if chunk is not None else day_chunk(order_by[0])
-    return fill_nulls(df, columns, partition_by, order_by, chunk, "forward")
+    """Nearest earlier non-null value per key, in balanced day chunks unless ``chunk`` is given."""
+    return _fill(df, columns, partition_by, order_by, chunk, "forward")
 
 
 def backward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ("engine_id",),
                   order_by: Sequence[str] = ("timestamp",), chunk: Column | None = None) -> DataFrame:
-    """Nearest later non-null value per key, chunked by day of the first order column."""
-    chunk = chunk if chunk is not None else day_chunk(order_by[0])
-    return fill_nulls(df, columns, partition_by, order_by, chunk, "backward")
+    """Nearest later non-null value per key, in balanced day chunks unless ``chunk`` is given."""
+    return _fill(df, columns, partition_by, order_by, chunk, "backward")
+
+
+def _fill(df, columns, partition_by, order_by, chunk, direction):
+    if chunk is not None:
+        return fill_nulls(df, columns, partition_by, order_by, chunk, direction)
+    chunked = balanced_day_chunks(df, partition_by, order_by[0])
+    return fill_nulls(chunked, columns, partition_by, order_by, None, direction).drop("_chunk")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowatch.operators.readings import select_readings
-from aerowatch.operators.sequences import day_chunk, number_rows
+from aerowatch.operators.sequences import balanced_day_chunks, number_rows
 from aerowatch.operators.stats import distinct_usable
 
 
@@ -29,11 +29,12 @@ def sensor_series(readings: DataFrame) -> DataFrame:
     """Time-ordered points per engine and channel, numbered from 1.
 
     One point per distinct usable reading id (its latest copy), ordered by
-    timestamp then id. Numbering is chunked by day so a busy engine's series
-    is numbered by many tasks in parallel.
+    timestamp then id. Numbering is chunked by day (busy days cut into time
+    slices) so a busy engine's series is numbered by many tasks in parallel.
     Output: engine_id, reading_type, point_no, timestamp, id, value.
     """
     points = distinct_usable(readings, ("engine_id", "reading_type", "timestamp", "value"))
-    numbered = number_rows(points, ("engine_id", "reading_type"), ("timestamp", "id"),
-                           day_chunk("timestamp"), name="point_no")
+    keys = ("engine_id", "reading_type")
+    numbered = number_rows(balanced_day_chunks(points, keys, "timestamp"), keys,
+                           ("timestamp", "id"), None, name="point_no")
     return numbered.select("engine_id", "reading_type", "point_no", "timestamp", "id", "value")

@@ -14,7 +14,13 @@ from aerowatch.functions.neuron import linear_score, step_classify
 from aerowatch.operators import features
 from aerowatch.operators.model import fit_logistic, predict
 from aerowatch.operators.scaling import fit_scaler, standardize
-from aerowatch.operators.sequences import day_chunk, fill_nulls, id_block_chunk, number_rows
+from aerowatch.operators.sequences import (
+    balanced_day_chunks,
+    day_chunk,
+    fill_nulls,
+    id_block_chunk,
+    number_rows,
+)
 from aerowatch.operators.split import split_rows, holdout_size
 from builders import labelled
 
@@ -149,3 +155,24 @@ def test_neuron_score_and_step(spark):
     # 2 * 0.05 + 0.1 rounds to exactly 0.2; a score of exactly 0 steps to 0.
     zero = df.limit(1).select(step_classify(F.lit(0.0)).alias("h"), step_classify(F.lit(-0.0)).alias("m"))
     assert zero.first()["h"] == 0 and zero.first()["m"] == 0
+
+
+@pytest.mark.parametrize("direction", ["forward", "backward"])
+def test_fill_in_sliced_days_equals_brute_force(spark, direction):
+    rng = random.Random(11)
+    rows = [(f"k{rng.randrange(2)}", rng.randrange(3 * 86400), rng.choice([None, None, float(i)]))
+            for i in range(300)]
+    rows = list({(k, o): (k, o, v) for k, o, v in rows}.values())
+    df = (spark.createDataFrame(rows, "k STRING, o BIGINT, v DOUBLE")
+          .withColumn("ts", F.timestamp_seconds("o").cast("timestamp_ntz")))
+    chunked = balanced_day_chunks(df, ["k"], "ts", target_rows=7)
+    assert chunked.select("k", "_chunk").distinct().count() > 12
+    out = fill_nulls(chunked, ["v"], ["k"], ["ts"], None, direction)
+    assert {(r["k"], r["o"]): r["v"] for r in out.collect()} == \
+        _brute_fill(rows, forward=direction == "forward")
+    numbered = number_rows(chunked, ["k"], ["ts"], None, "n").collect()
+    expected = {}
+    for key in {r[0] for r in rows}:
+        expected.update({(key, o): i for i, (_, o, _) in
+                         enumerate(sorted(r for r in rows if r[0] == key), 1)})
+    assert {(r["k"], r["o"]): r["n"] for r in numbered} == expected
