@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from aerowatch.functions.columns import usable_value
 from aerowatch.operators.readings import latest_copy
 from aerowatch.operators.sequences import (
-    backward_fill,
+    balanced_day_chunks,
     balanced_id_width,
-    forward_fill,
+    fill_nulls,
     id_block_chunk,
 )
 from aerowatch.schemas import FEATURE_CHANNELS
@@ -64,12 +64,9 @@ def feature_columns(snapshots: DataFrame, channels: Sequence[str] = FEATURE_CHAN
 def fill_snapshots(snapshots: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,
                    direction: str = "both") -> DataFrame:
     """Per-engine gap fill in time order: forward, backward, or forward then backward."""
-    out = snapshots
-    if direction in ("forward", "both"):
-        out = forward_fill(out, channels, ("engine_id",), ("timestamp",))
-    if direction in ("backward", "both"):
-        out = backward_fill(out, channels, ("engine_id",), ("timestamp",))
-    return out
+    chunked = balanced_day_chunks(snapshots, ("engine_id",), "timestamp")
+    return fill_nulls(chunked, channels, ("engine_id",), ("timestamp",), None, direction) \
+        .drop("_chunk")
 
 
 def fill_by_id(rows: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,
@@ -82,8 +79,7 @@ def fill_by_id(rows: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,
     block is carried across blocks.
     """
     chunk = id_block_chunk("id", block or balanced_id_width(rows))
-    filled = forward_fill(rows, channels, (), ("id",), chunk)
-    return backward_fill(filled, channels, (), ("id",), chunk)
+    return fill_nulls(rows, channels, (), ("id",), chunk, "both")
 
 
 def complete_snapshots(labelled: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,

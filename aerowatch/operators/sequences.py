@@ -107,37 +107,58 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
     """Replace nulls in ``columns`` with the nearest non-null value of the same key.
 
     ``direction='forward'`` takes the nearest earlier value in ``order_by``
-    order, ``'backward'`` the nearest later one, at any distance. Values never
-    cross keys; a key's leading (or trailing) nulls stay null. ``chunk`` must
-    rise with the order; ``None`` uses a ``_chunk`` column already on ``df``,
-    which is kept. Filling twice equals filling once.
+    order, ``'backward'`` the nearest later one, at any distance, and
+    ``'both'`` a forward fill followed by a backward fill of what is left
+    (only a key's leading nulls), in one pass. Values never cross keys.
+    ``chunk`` must rise with the order; ``None`` uses a ``_chunk`` column
+    already on ``df``, which is kept. Filling twice equals filling once.
     """
-    if direction not in ("forward", "backward"):
-        raise ValueError("direction must be 'forward' or 'backward'")
+    if direction not in ("forward", "backward", "both"):
+        raise ValueError("direction must be 'forward', 'backward' or 'both'")
+    forward = direction in ("forward", "both")
+    backward = direction in ("backward", "both")
     keys = list(partition_by)
-    descending = direction == "backward"
-    ordering = [F.col(c).desc() if descending else F.col(c).asc() for c in order_by]
-    chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
-
     chunked = materialize(df if chunk is None else df.withColumn("_chunk", chunk))
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*ordering)
-    upto_row = in_chunk.rowsBetween(_UNBOUNDED, Window.currentRow)
-    whole_chunk = in_chunk.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
-    local = chunked.withColumns({
-        **{f"_near_{c}": F.last(c, ignorenulls=True).over(upto_row) for c in columns},
-        **{f"_end_{c}": F.last(c, ignorenulls=True).over(whole_chunk) for c in columns},
-    })
-    # One row per key and chunk: the value each chunk hands to the next one.
-    ends = local.groupBy(*keys, "_chunk").agg(
-        *[F.first(f"_end_{c}").alias(f"_end_{c}") for c in columns])
-    before = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(_UNBOUNDED, -1)
-    carried = ends.select(
-        *keys, "_chunk",
-        *[F.last(f"_end_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns])
-    joined = local.drop(*[f"_end_{c}" for c in columns]).join(carried, [*keys, "_chunk"], "inner")
-    return joined.select(
-        *[F.coalesce(F.col(f"_near_{c}"), F.col(f"_carry_{c}")).alias(c) if c in columns
-          else F.col(c) for c in df.columns])
+
+    up = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).asc() for c in order_by])
+    down = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc() for c in order_by])
+    whole = up.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+    local_cols, summary_cols = {}, {}
+    for c in columns:
+        if forward:
+            # Nearest earlier value inside the chunk, and the chunk's last value.
+            local_cols[f"_fwd_{c}"] = F.last(c, ignorenulls=True).over(
+                up.rowsBetween(_UNBOUNDED, Window.currentRow))
+            summary_cols[f"_last_{c}"] = F.last(c, ignorenulls=True).over(whole)
+        if backward:
+            # Nearest later value inside the chunk, and the chunk's first value.
+            local_cols[f"_bwd_{c}"] = F.last(c, ignorenulls=True).over(
+                down.rowsBetween(_UNBOUNDED, Window.currentRow))
+            summary_cols[f"_first_{c}"] = F.first(c, ignorenulls=True).over(whole)
+    local = chunked.withColumns({**local_cols, **summary_cols})
+
+    # One row per key and chunk: the values each chunk hands to its neighbours.
+    ends = local.groupBy(*keys, "_chunk").agg(*[F.first(n).alias(n) for n in summary_cols])
+    earlier = Window.partitionBy(*keys).orderBy(F.col("_chunk").asc()).rowsBetween(_UNBOUNDED, -1)
+    later = Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(_UNBOUNDED, -1)
+    carries = []
+    for c in columns:
+        if forward:
+            carries.append(F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_fwd_carry_{c}"))
+        if backward:
+            carries.append(F.last(f"_first_{c}", ignorenulls=True).over(later).alias(f"_bwd_carry_{c}"))
+    carried = ends.select(*keys, "_chunk", *carries)
+    joined = local.drop(*summary_cols).join(carried, [*keys, "_chunk"], "inner")
+
+    def filled(c: str) -> Column:
+        candidates = []
+        if forward:
+            candidates += [F.col(f"_fwd_{c}"), F.col(f"_fwd_carry_{c}")]
+        if backward:
+            candidates += [F.col(f"_bwd_{c}"), F.col(f"_bwd_carry_{c}")]
+        return F.coalesce(*candidates).alias(c)
+
+    return joined.select(*[filled(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ("engine_id",),

@@ -59,14 +59,22 @@ def _brute_fill(rows, forward=True):
     return out
 
 
-@pytest.mark.parametrize("direction", ["forward", "backward"])
+def _brute(rows, direction):
+    if direction == "both":
+        once = _brute_fill(rows, forward=True)
+        return _brute_fill([(k, o, once[(k, o)]) for k, o, _ in rows], forward=False)
+    return _brute_fill(rows, forward=direction == "forward")
+
+
+@pytest.mark.parametrize("direction", ["forward", "backward", "both"])
 def test_chunked_fill_equals_brute_force(spark, direction):
     rng = random.Random(7)
-    rows = [(f"k{rng.randrange(4)}", i, rng.choice([None, None, float(i)])) for i in range(400)]
+    rows = [(f"k{rng.randrange(4)}", i, rng.choice([None, None, None, float(i)])) for i in range(400)]
+    rows += [("lead", i, None if i < 390 else 1.0) for i in range(380, 395)]
     df = spark.createDataFrame(rows, "k STRING, o BIGINT, v DOUBLE").repartition(5)
     out = fill_nulls(df, ["v"], ["k"], ["o"], id_block_chunk("o", 16), direction)
     got = {(r["k"], r["o"]): r["v"] for r in out.collect()}
-    assert got == _brute_fill(rows, forward=direction == "forward")
+    assert got == _brute(rows, direction)
     # Filling twice equals filling once.
     again = fill_nulls(out, ["v"], ["k"], ["o"], id_block_chunk("o", 16), direction)
     assert {(r["k"], r["o"]): r["v"] for r in again.collect()} == got
@@ -157,7 +165,7 @@ def test_neuron_score_and_step(spark):
     assert zero.first()["h"] == 0 and zero.first()["m"] == 0
 
 
-@pytest.mark.parametrize("direction", ["forward", "backward"])
+@pytest.mark.parametrize("direction", ["forward", "backward", "both"])
 def test_fill_in_sliced_days_equals_brute_force(spark, direction):
     rng = random.Random(11)
     rows = [(f"k{rng.randrange(2)}", rng.randrange(3 * 86400), rng.choice([None, None, float(i)]))
@@ -168,8 +176,7 @@ def test_fill_in_sliced_days_equals_brute_force(spark, direction):
     chunked = balanced_day_chunks(df, ["k"], "ts", target_rows=7)
     assert chunked.select("k", "_chunk").distinct().count() > 12
     out = fill_nulls(chunked, ["v"], ["k"], ["ts"], None, direction)
-    assert {(r["k"], r["o"]): r["v"] for r in out.collect()} == \
-        _brute_fill(rows, forward=direction == "forward")
+    assert {(r["k"], r["o"]): r["v"] for r in out.collect()} == _brute(rows, direction)
     numbered = number_rows(chunked, ["k"], ["ts"], None, "n").collect()
     expected = {}
     for key in {r[0] for r in rows}:
