@@ -29,9 +29,13 @@ MONITORING_START = "2024-03-08 00:00:00"
 DEFAULT_MARGIN = 0.1
 
 
-def load_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``limits`` table with numeric edges; bad decimal text fails the job."""
-    return typed_limits(read_limits_text(spark, table_path(data_dir, "limits")))
+def load_limits(spark: SparkSession, data_dir: str, limits_path: str | None = None) -> DataFrame:
+    """The limits with numeric edges; bad decimal text fails the job.
+
+    ``limits_path`` names another limits table (same columns) to judge the
+    readings against; by default the folder's own ``limits`` table is used.
+    """
+    return typed_limits(read_limits_text(spark, limits_path or table_path(data_dir, "limits")))
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,8 @@ def write_result(df: DataFrame, output: str | None, partition_by: Iterable[str]
 
 
 def fleet_health_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
-                        margin: float = DEFAULT_MARGIN, output: str | None = None) -> DataFrame:
+                        margin: float = DEFAULT_MARGIN, output: str | None = None,
+                        limits_path: str | None = None) -> DataFrame:
     """Every rostered or reporting engine rated green, yellow, red or no_data.
 
     An engine's colour is its worst channel since ``start``; rostered engines
@@ -61,40 +66,47 @@ def fleet_health_report(spark: SparkSession, data_dir: str, start: str = MONITOR
     of the number after ``engine_``.
     """
     since = parse_start_time(start)
-    result = health.fleet_health(load_readings(spark, data_dir), load_limits(spark, data_dir),
+    limits = load_limits(spark, data_dir, limits_path)
+    result = health.fleet_health(load_readings(spark, data_dir), limits,
                                  load_engines(spark, data_dir), since, margin, "worst")
     return write_result(result, output)
 
 
 def fleet_health_last_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
-                             margin: float = DEFAULT_MARGIN) -> DataFrame:
+                             margin: float = DEFAULT_MARGIN,
+                             limits_path: str | None = None) -> DataFrame:
     """Fleet status where the channel checked last decides each engine's colour."""
     since = parse_start_time(start)
-    return health.fleet_health(load_readings(spark, data_dir), load_limits(spark, data_dir),
-                               None, since, margin, "last")
+    limits = load_limits(spark, data_dir, limits_path)
+    return health.fleet_health(load_readings(spark, data_dir), limits, None, since, margin, "last")
 
 
 def engine_health_report(spark: SparkSession, data_dir: str, engine: str = "engine_1",
                          start: str = MONITORING_START,
-                         margin: float = DEFAULT_MARGIN) -> DataFrame:
+                         margin: float = DEFAULT_MARGIN,
+                         limits_path: str | None = None) -> DataFrame:
     """One engine's limited channels: extremes, colour and breached sides."""
-    return health.engine_health(load_readings(spark, data_dir), load_limits(spark, data_dir),
-                                engine, parse_start_time(start), margin)
+    limits = load_limits(spark, data_dir, limits_path)
+    return health.engine_health(load_readings(spark, data_dir), limits, engine,
+                                parse_start_time(start), margin)
 
 
 def fleet_alerts_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = None,
+                        limits_path: str | None = None) -> DataFrame:
     """Alert table with readable messages, one row per breached limit side."""
-    result = health.fleet_alerts(load_readings(spark, data_dir), load_limits(spark, data_dir),
-                                 parse_start_time(start))
+    limits = load_limits(spark, data_dir, limits_path)
+    result = health.fleet_alerts(load_readings(spark, data_dir), limits, parse_start_time(start))
     return write_result(result, output)
 
 
 def channel_status_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
-                          margin: float = DEFAULT_MARGIN) -> DataFrame:
+                          margin: float = DEFAULT_MARGIN,
+                          limits_path: str | None = None) -> DataFrame:
     """Colour of every engine's limited channel since ``start``."""
-    return health.channel_status(load_readings(spark, data_dir), load_limits(spark, data_dir),
-                                 parse_start_time(start), margin)
+    limits = load_limits(spark, data_dir, limits_path)
+    return health.channel_status(load_readings(spark, data_dir), limits, parse_start_time(start),
+                                 margin)
 
 
 def threshold_alerts_report(spark: SparkSession, data_dir: str,

@@ -117,3 +117,21 @@ def test_aircraft_roll_up_ranks_no_data_lowest(spark):
     out = {r["aircraft_id"]: r for r in health.aircraft_health(status, fleet).collect()}
     assert out["AC-0"]["status"] == "red" and out["AC-0"]["n_no_data"] == 1
     assert out["AC-1"]["status"] == "no_data" and out["AC-1"]["n_engines"] == 2
+
+
+def test_limits_can_come_from_another_table(spark, data_root):
+    from aerowatch.plans import monitoring
+    from aerowatch.session import fresh_folder
+
+    data_dir = str(data_root / "sf0.001")
+    # Made-up limits so wide that every channel is green.
+    wide = limits_from_rows(spark, [("voltage", "-1000", "100000", 1),
+                                    ("rotor_speed_rpm", "-1000", "100000", 2),
+                                    ("thrust_newton", "-1000", "100000", 3),
+                                    ("temperature_celsius", "-1000", "100000", 4)])
+    path = fresh_folder(spark, "test-limits")
+    wide.write.parquet(path)
+    status = monitoring.fleet_health_report(spark, data_dir, limits_path=path).collect()
+    assert {r["status"] for r in status} <= {"green", "no_data"}
+    assert {r["status"] for r in monitoring.fleet_health_report(spark, data_dir).collect()} != \
+        {r["status"] for r in status}
