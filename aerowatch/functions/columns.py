@@ -1,23 +1,16 @@
 """Column expressions shared by the operators.
 
 Everything here builds native Spark expressions, so rules stay inside
-whole-stage code generation. The one exception is ``shortest_decimal_text``,
-an Arrow-batched pandas function used only on small result tables (alerts
-and profiles), because the JVM's own double-to-text conversion is not always
-the shortest round-trip form.
+whole-stage code generation; no Python runs per row.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from datetime import datetime
-from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Colour names by severity: 0 green, 1 yellow, 2 red. -1 marks an engine
 # without usable data.
@@ -86,35 +79,52 @@ def engine_number(engine_id: Column) -> Column:
     return F.when(digits != "", digits.cast("bigint"))
 
 
-def shortest_decimal_text(column: Column | str) -> Column:
-    """Plain decimal text of a double: the shortest digits that read back as
-    the same value, with at least one digit after the point (``0.0``,
-    ``105.0``, ``11.5``, ``10000000.0``).
+def with_decimal_text(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Adds ``target``: plain decimal text of the double ``source``, the
+    shortest digits that read back as the same value, with at least one digit
+    after the point (``0.0``, ``105.0``, ``11.5``, ``10000000.0``).
 
-    The JVM's own double-to-text conversion is not always the shortest
-    round-trip form, so this runs as an Arrow-batched pandas function. It is
-    meant for small result tables (alerts, profiles), not for raw readings.
+    Candidates with 1 to 17 significant digits are formatted in scientific
+    notation and the first that casts back to the same double is kept; its
+    digits are then laid out without an exponent. Whole numbers from 2^53 to
+    2^63 are rounded exactly as integers instead. Beyond 2^63 the text always
+    reads back, but where two candidates of the same length read back either
+    may be chosen. The steps are separate projections so each intermediate is
+    computed once per row; it is meant for small result tables.
     """
-    c = F.col(column) if isinstance(column, str) else column
-
-    # Defined here, with its imports inside, so it ships to the Python
-    # workers by value and needs no installed package there.
-    def plain_decimal_texts(values: pd.Series) -> pd.Series:
-        import math
-        from decimal import Decimal
-
-        import pandas
-
-        def one(x):
-            if x is None or math.isnan(x):
-                return None
-            if math.isinf(x):
-                return "Infinity" if x > 0 else "-Infinity"
-            # repr gives the shortest digits that read back as the same
-            # double; Decimal re-expresses them without an exponent.
-            text = format(Decimal(repr(float(x))), "f")
-            return text if "." in text else text + ".0"
-
-        return pandas.Series([one(v) for v in values], index=values.index, dtype=object)
-
-    return F.pandas_udf(plain_decimal_texts, T.StringType())(c)
+    c = F.col(source)
+    size = F.abs(c)
+    candidates = [F.format_string(f"%.{digits - 1}e", size) for digits in range(1, 18)]
+    layout = r"^([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
+    whole = F.when((size >= F.lit(2.0 ** 53)) & (size < F.lit(2.0 ** 63)),
+                   size.cast("bigint").cast("decimal(20,0)"))
+    step1 = df.withColumns({
+        "_dt_scientific": F.coalesce(*[F.when(t.try_cast("double") == size, t)
+                                       for t in candidates]),
+        "_dt_whole": whole,
+    })
+    step2 = step1.withColumns({
+        "_dt_digits": F.concat(F.regexp_extract("_dt_scientific", layout, 1),
+                               F.regexp_extract("_dt_scientific", layout, 2)),
+        "_dt_point": F.regexp_extract("_dt_scientific", layout, 3).try_cast("int") + 1,
+        # The coarsest power of ten whose nearest multiple reads back wins.
+        "_dt_exact": F.coalesce(*[F.when(F.round("_dt_whole", -k).cast("double") == size,
+                                         F.round("_dt_whole", -k).cast("string"))
+                                  for k in range(19, -1, -1)]),
+    })
+    digits, point = F.col("_dt_digits"), F.col("_dt_point")
+    n = F.length(digits)
+    plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+             .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."),
+                                 F.substr(digits, point + 1, n - point))))
+    body = F.when(F.col("_dt_whole").isNotNull(), F.concat(F.col("_dt_exact"), F.lit(".0"))) \
+            .otherwise(plain)
+    sign = F.when(c.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    text = (F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string"))
+            .when(c == F.lit(float("inf")), F.lit("Infinity"))
+            .when(c == F.lit(float("-inf")), F.lit("-Infinity"))
+            .when(size == 0, F.concat(sign, F.lit("0.0")))
+            .otherwise(F.concat(sign, body)))
+    return step2.withColumn(target, text).drop(
+        "_dt_scientific", "_dt_whole", "_dt_digits", "_dt_point", "_dt_exact")

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from aerowatch.functions.columns import (
     engine_number,
     severity,
-    shortest_decimal_text,
     status_name,
+    with_decimal_text,
 )
 from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.operators.readings import latest_copy, select_readings, usable_readings
@@ -163,18 +163,20 @@ def threshold_alerts(extremes: DataFrame, keys: Sequence[str] = ENGINE_KEYS) ->
 
 
 def alert_message(engine_id: F.Column, reading_type: F.Column, side: F.Column,
-                  value: F.Column) -> F.Column:
+                  value_text: F.Column) -> F.Column:
     """``Alert for ENGINE: CHANNEL readings LOWER|HIGHER than threshold: value``."""
     direction = F.when(side == "low", F.lit(" readings LOWER than threshold: ")) \
                  .otherwise(F.lit(" readings HIGHER than threshold: "))
     return F.concat(F.lit("Alert for "), F.upper(engine_id), F.lit(": "),
-                    F.upper(reading_type), direction, shortest_decimal_text(value))
+                    F.upper(reading_type), direction, value_text)
 
 
 def with_alert_messages(alerts: DataFrame) -> DataFrame:
     """Adds the readable ``message`` column to an alert table."""
-    return alerts.withColumn("message", alert_message(
-        F.col("engine_id"), F.col("reading_type"), F.col("side"), F.col("value")))
+    texts = with_decimal_text(alerts, "value", "_value_text")
+    return texts.withColumn("message", alert_message(
+        F.col("engine_id"), F.col("reading_type"), F.col("side"), F.col("_value_text"))) \
+        .drop("_value_text")
 
 
 def fleet_alerts(readings: DataFrame, limits: DataFrame, since=None) -> DataFrame:

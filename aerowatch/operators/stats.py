@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerowatch.functions.columns import shortest_decimal_text, usable_value
+from aerowatch.functions.columns import usable_value, with_decimal_text
 from aerowatch.operators.readings import latest_copy, usable_readings
 
 CHANNEL_KEYS = ("engine_id", "reading_type")
@@ -87,10 +87,8 @@ def readings_profile(readings: DataFrame) -> DataFrame:
     ]
     for c in PROFILE_TEXT:
         aggs += [F.count(c).alias(f"{c}_n"), F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
-    one = readings.agg(*aggs).withColumns({
-        "value_min_text": shortest_decimal_text(F.col("value_min")),
-        "value_max_text": shortest_decimal_text(F.col("value_max")),
-    })
+    one = with_decimal_text(with_decimal_text(readings.agg(*aggs), "value_min", "value_min_text"),
+                            "value_max", "value_max_text")
     null_double = F.lit(None).cast("double")
 
     def numeric(name: str, min_text: F.Column, max_text: F.Column) -> F.Column:
