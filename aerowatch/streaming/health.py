@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerowatch import schemas
 from aerowatch.functions.columns import ntz_literal, usable_value
 from aerowatch.operators import health
+from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.streaming.epochs import read_appended, read_latest, write_epoch
 
 __all__ = ["read_appended", "read_latest", "write_epoch"]
@@ -41,8 +42,8 @@ def _limited(stream: DataFrame, limits: DataFrame, since) -> DataFrame:
     rows = stream.where(usable_value("value"))
     if since is not None:
         rows = rows.where(F.col("timestamp") >= ntz_literal(since))
-    # Stream-static join with the small limits table, done map-side.
-    return rows.join(F.broadcast(limits), "reading_type", "inner")
+    # Stream-static join with the limits table, map-side once its size is checked.
+    return rows.join(bounded_broadcast(limits), "reading_type", "inner")
 
 
 def channel_extremes_stream(stream: DataFrame, limits: DataFrame, since=None) -> DataFrame:
