@@ -65,7 +65,6 @@ def hourly_channel_stats(readings: DataFrame) -> DataFrame:
     )
 
 
-PROFILE_NUMERIC = ("id", "value")
 PROFILE_TEXT = ("engine_id", "reading_type", "source_file")
 
 
