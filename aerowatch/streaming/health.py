@@ -124,12 +124,18 @@ def start_windowed_status(stream: DataFrame, limits: DataFrame, output: str, che
 
     Readings are grouped into one-hour event-time windows; a window is final
     once the watermark (the latest event time seen minus ``lateness``) passes
-    its end, and readings older than the watermark are dropped. Final
-    windows are appended, one folder per micro-batch.
+    its end, and final windows are appended, one folder per micro-batch.
+    A reading that arrives more than ``lateness`` after the end of its hour
+    (by ``received_at``) is dropped. Spark's watermark alone only promises to
+    keep data within the delay; this row rule makes the cut exact, and for a
+    stream in arrival order the watermark never passes an hour before every
+    reading the rule keeps has arrived.
     """
+    hour_end = F.window("timestamp", "1 hour").end
+    on_time = F.col("received_at") <= hour_end + F.expr(f"INTERVAL '{lateness}'")
     # Watermarks need a zoned event time; the zone-less time is read in the
     # session time zone and the hour is turned back into a zone-less time.
-    timed = stream.withColumn("_event_time", F.col("timestamp").cast("timestamp"))
+    timed = stream.where(on_time).withColumn("_event_time", F.col("timestamp").cast("timestamp"))
     windows = (_limited(timed.withWatermark("_event_time", lateness), limits, None)
                .groupBy(F.window("_event_time", "1 hour").alias("w"), "engine_id", "reading_type",
                         "check_order", "low", "high")

@@ -164,3 +164,20 @@ def test_spark_csv_reader_keeps_bad_lines_and_pads_short_rows(spark):
     labels = {r["id"]: r["failure"] for r in
               csv_files.read_csv_readings(spark, labelled_folder, labelled=True).collect()}
     assert labels[11] == 1 and labels[12] is None
+
+
+def test_windowed_status_drops_readings_behind_the_watermark(spark):
+    on_time = [(1, 0, "engine_1", "temperature_celsius", 45.0),
+               (2, 10, "engine_1", "temperature_celsius", 46.0)]
+    later = [(3, 300, "engine_1", "temperature_celsius", 45.0)]
+    # Made-up reading for hour 0 that arrives five hours after it was taken.
+    too_late = [(4, 30, "engine_1", "temperature_celsius", 200.0, "flt1_sensors.csv", 300)]
+    landing = _write_batches(spark, [on_time, later, too_late])
+    out = fresh_folder(spark, "test-hourly")
+    q = stream_health.start_windowed_status(stream_health.landing_stream(spark, f"{landing}/*"),
+                                            default_limits(spark), out,
+                                            fresh_folder(spark, "test-ckpt"), available_now=True)
+    q.awaitTermination()
+    hours = {r["hour"].hour: r["status"] for r in
+             stream_health.read_appended(spark, out, stream_health.HOURLY_STATUS_SCHEMA).collect()}
+    assert hours.get(0) == "green"
