@@ -181,3 +181,20 @@ def test_windowed_status_drops_readings_behind_the_watermark(spark):
     hours = {r["hour"].hour: r["status"] for r in
              stream_health.read_appended(spark, out, stream_health.HOURLY_STATUS_SCHEMA).collect()}
     assert hours.get(0) == "green"
+
+
+def test_merged_table_does_not_depend_on_batches(spark):
+    rows = [(i % 7 + (i % 3) * (1 << 20), i, f"engine_{i % 4}", "voltage", float(300 + i),
+             f"f{i}.csv", 10 + (i * 37) % 90) for i in range(40)]
+    all_rows = readings(spark, rows)
+    one = fresh_folder(spark, "test-one")
+    readings_table.merge_delivery(spark, one, "all", all_rows)
+    three = fresh_folder(spark, "test-three")
+    for k in range(3):
+        readings_table.merge_delivery(spark, three, f"part-{k}", readings(spark, rows[k::3]))
+
+    def content(table):
+        return sorted(tuple(r) for r in readings_table.read_table(spark, table).collect())
+
+    assert content(one) == content(three)
+    assert len(content(one)) == len({r[0] for r in rows})
