@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowatch.functions.columns import ntz_literal, usable_value
+from aerowatch.functions.columns import ntz_literal, parse_start_time, usable_value
 
 
 def select_readings(readings: DataFrame, engines: Iterable[str] | None = None,
@@ -28,6 +28,9 @@ def select_readings(readings: DataFrame, engines: Iterable[str] | None = None,
         out = out.where(F.col("engine_id").isin(list(engines)))
     if since is not None:
         out = out.where(F.col("timestamp") >= ntz_literal(since))
+        if "day" in readings.columns:
+            # Readings stored by day: skip the folders of earlier days.
+            out = out.where(F.col("day") >= F.lit(parse_start_time(since).date()))
     if channels is not None:
         out = out.where(F.col("reading_type").isin(list(channels)))
     return out
@@ -43,7 +46,7 @@ def usable_readings(readings: DataFrame, since: str | datetime | None = None) ->
     """Readings whose value is a number, optionally from ``since`` on."""
     out = readings.where(usable_value("value"))
     if since is not None:
-        out = out.where(F.col("timestamp") >= ntz_literal(since))
+        out = select_readings(out, since=since)
     return out
 
 

@@ -23,8 +23,15 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Monitoring readings: id, timestamp, engine, channel, value, delivery file, arrival."""
+def read_readings(spark: SparkSession, path: str, day_partitions: bool = False) -> DataFrame:
+    """Monitoring readings: id, timestamp, engine, channel, value, delivery file, arrival.
+
+    With ``day_partitions`` the table is stored in ``day=YYYY-MM-DD`` folders
+    (the calendar day of ``timestamp``); the ``day`` column is then read too,
+    and start-time filters also prune whole folders.
+    """
+    if day_partitions:
+        return _read(spark, path, schemas.READINGS + ", day DATE")
     return _read(spark, path, schemas.READINGS)
 
 

@@ -55,3 +55,22 @@ def test_a_channel_is_red_exactly_when_it_alerts(spark, data_root):
     alerting = {(r["engine_id"], r["reading_type"])
                 for r in health.threshold_alerts(health.channel_extremes(readings, limits)).collect()}
     assert red == alerting and red
+
+
+def test_day_partitioned_readings_prune_earlier_days(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from aerowatch.session import fresh_folder
+    from aerowatch.sources.tables import read_readings
+
+    data_dir = str(data_root / "sf0.001")
+    flat = monitoring.load_readings(spark, data_dir)
+    path = fresh_folder(spark, "test-by-day")
+    flat.withColumn("day", F.to_date("timestamp")).write.partitionBy("day").parquet(path)
+    by_day = read_readings(spark, path, day_partitions=True)
+    limits = monitoring.load_limits(spark, data_dir)
+    since = monitoring.MONITORING_START
+    got = health.fleet_health(by_day, limits, None, since).collect()
+    assert got == health.fleet_health(flat, limits, None, since).collect()
+    plan = _plan(health.fleet_health(by_day, limits, None, since))
+    assert re.search(r"PartitionFilters: \[[^\]]*day", plan)
