@@ -74,3 +74,12 @@ def test_day_partitioned_readings_prune_earlier_days(spark, data_root):
     assert got == health.fleet_health(flat, limits, None, since).collect()
     plan = _plan(health.fleet_health(by_day, limits, None, since))
     assert re.search(r"PartitionFilters: \[[^\]]*day", plan)
+
+
+@pytest.mark.parametrize("job", [reports.sensor_series_report, failure_model.backward_fill_report,
+                                 reports.channel_stats_report, monitoring.fleet_alerts_report,
+                                 reports.late_arrivals_report],
+                         ids=lambda j: j.__name__)
+def test_no_single_task_stage_over_rows(spark, data_root, job):
+    plan = _plan(job(spark, str(data_root / "sf0.001")))
+    assert "SinglePartition" not in plan
