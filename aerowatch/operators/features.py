@@ -92,7 +92,8 @@ def complete_snapshots(labelled: DataFrame, channels: Sequence[str] = FEATURE_CH
     return filled.where(complete)
 
 
-def monitoring_snapshots(readings: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS) -> DataFrame:
+def monitoring_snapshots(readings: DataFrame,
+                         channels: Sequence[str] = FEATURE_CHANNELS) -> DataFrame:
     """Complete, filled snapshots of monitoring readings, each reading id once."""
     usable = readings.where(usable_value("value") & F.col("reading_type").isin(list(channels)))
     rows = latest_copy(usable.select("id", "timestamp", "engine_id", "reading_type", "value",

@@ -144,9 +144,11 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
     carries = []
     for c in columns:
         if forward:
-            carries.append(F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_fwd_carry_{c}"))
+            carries.append(F.last(f"_last_{c}", ignorenulls=True).over(earlier)
+                           .alias(f"_fwd_carry_{c}"))
         if backward:
-            carries.append(F.last(f"_first_{c}", ignorenulls=True).over(later).alias(f"_bwd_carry_{c}"))
+            carries.append(F.last(f"_first_{c}", ignorenulls=True).over(later)
+                           .alias(f"_bwd_carry_{c}"))
     carried = ends.select(*keys, "_chunk", *carries)
     joined = local.drop(*summary_cols).join(carried, [*keys, "_chunk"], "inner")
 
@@ -161,14 +163,18 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
     return joined.select(*[filled(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def forward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ("engine_id",),
-                 order_by: Sequence[str] = ("timestamp",), chunk: Column | None = None) -> DataFrame:
+def forward_fill(df: DataFrame, columns: Sequence[str],
+                 partition_by: Sequence[str] = ("engine_id",),
+                 order_by: Sequence[str] = ("timestamp",),
+                 chunk: Column | None = None) -> DataFrame:
     """Nearest earlier non-null value per key, in balanced day chunks unless ``chunk`` is given."""
     return _fill(df, columns, partition_by, order_by, chunk, "forward")
 
 
-def backward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ("engine_id",),
-                  order_by: Sequence[str] = ("timestamp",), chunk: Column | None = None) -> DataFrame:
+def backward_fill(df: DataFrame, columns: Sequence[str],
+                  partition_by: Sequence[str] = ("engine_id",),
+                  order_by: Sequence[str] = ("timestamp",),
+                  chunk: Column | None = None) -> DataFrame:
     """Nearest later non-null value per key, in balanced day chunks unless ``chunk`` is given."""
     return _fill(df, columns, partition_by, order_by, chunk, "backward")
 

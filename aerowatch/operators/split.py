@@ -44,5 +44,6 @@ def split_rows(df: DataFrame, keys: Sequence[str], test_fraction: float = 0.2,
     in_bucket = Window.partitionBy("_bucket").orderBy("_h", *keys)
     ranked = hashed.withColumn("_rank", F.row_number().over(in_bucket)) \
                    .join(F.broadcast(starts), "_bucket", "inner")
-    split = F.when(F.col("_start") + F.col("_rank") <= F.lit(k), F.lit(TEST)).otherwise(F.lit(TRAIN))
+    in_test = F.col("_start") + F.col("_rank") <= F.lit(k)
+    split = F.when(in_test, F.lit(TEST)).otherwise(F.lit(TRAIN))
     return ranked.withColumn("split", split).drop("_h", "_bucket", "_rank", "_start")

@@ -18,7 +18,8 @@ from aerowatch.operators.readings import latest_copy, usable_readings
 CHANNEL_KEYS = ("engine_id", "reading_type")
 
 
-def distinct_usable(readings: DataFrame, columns=("engine_id", "reading_type", "value")) -> DataFrame:
+def distinct_usable(readings: DataFrame,
+                    columns=("engine_id", "reading_type", "value")) -> DataFrame:
     """Usable readings, one row per id (the latest copy), with ``columns``."""
     wanted = ["id", *[c for c in columns if c != "id"], "received_at"]
     return latest_copy(usable_readings(readings).select(*wanted))
@@ -79,7 +80,8 @@ def readings_profile(readings: DataFrame) -> DataFrame:
     value = F.when(usable_value("value"), F.col("value"))
     aggs = [
         F.count("id").alias("id_n"), F.avg("id").alias("id_mean"),
-        F.stddev_samp("id").alias("id_sd"), F.min("id").alias("id_min"), F.max("id").alias("id_max"),
+        F.stddev_samp("id").alias("id_sd"),
+        F.min("id").alias("id_min"), F.max("id").alias("id_max"),
         F.count(value).alias("value_n"), F.avg(value).alias("value_mean"),
         F.stddev_samp(value).alias("value_sd"), F.min(value).alias("value_min"),
         F.max(value).alias("value_max"),

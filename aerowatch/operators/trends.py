@@ -23,7 +23,8 @@ def channel_trend(readings: DataFrame) -> DataFrame:
     """
     rows = distinct_usable(readings, ("engine_id", "reading_type", "timestamp", "value"))
     day = F.to_date("timestamp")
-    hours = F.timestamp_diff("SECOND", day.cast("timestamp_ntz"), F.col("timestamp")) / F.lit(3600.0)
+    seconds = F.timestamp_diff("SECOND", day.cast("timestamp_ntz"), F.col("timestamp"))
+    hours = seconds / F.lit(3600.0)
     return rows.groupBy("engine_id", "reading_type", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean_value"),

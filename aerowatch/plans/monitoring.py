@@ -210,7 +210,8 @@ def daily_fleet_status_report(spark: SparkSession, data_dir: str, margin: float
 def flight_health_report(spark: SparkSession, data_dir: str,
                          margin: float = DEFAULT_MARGIN) -> DataFrame:
     """Each engine's colour within each delivered flight file."""
-    return health.flight_health(load_readings(spark, data_dir), load_limits(spark, data_dir), margin)
+    return health.flight_health(load_readings(spark, data_dir), load_limits(spark, data_dir),
+                                margin)
 
 
 def channel_status_all_time_report(spark: SparkSession, data_dir: str,

@@ -119,6 +119,7 @@ def engine_status_changes_report(spark: SparkSession, data_dir: str,
     return trends.status_changes(daily)
 
 
-def outlier_readings_report(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+def outlier_readings_report(spark: SparkSession, data_dir: str,
+                            threshold: float = 4.0) -> DataFrame:
     """Readings far from their engine and channel's own mean."""
     return trends.outlier_readings(load_readings(spark, data_dir), threshold)

@@ -63,7 +63,8 @@ def read_delivery_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
                             ["_path", "_block"], "inner")
     return numbered.select(
         F.col("_path_name").alias("file_name"),
-        (F.col("_before") + F.col("_seq") - F.col("_first_seq") + 1).cast("bigint").alias("line_no"),
+        (F.col("_before") + F.col("_seq") - F.col("_first_seq") + 1).cast("bigint")
+        .alias("line_no"),
         "line",
     )
 

@@ -42,9 +42,10 @@ def committed_epochs(spark: SparkSession, output: str) -> dict[int, str]:
         name = epoch_dir.getPath().getName()
         if not (epoch_dir.isDirectory() and name.startswith(f"{EPOCH}=")):
             continue
-        attempts = sorted(
-            a.getPath().toString() for a in fs.listStatus(epoch_dir.getPath())
-            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        done = [a for a in fs.listStatus(epoch_dir.getPath())
+                if a.isDirectory()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))]
+        attempts = sorted(a.getPath().toString() for a in done)
         if attempts:
             found[int(name.split("=", 1)[1])] = attempts[-1]
     return found
