@@ -198,3 +198,25 @@ def test_merged_table_does_not_depend_on_batches(spark):
 
     assert content(one) == content(three)
     assert len(content(one)) == len({r[0] for r in rows})
+
+
+def test_streamed_status_never_improves(spark):
+    from aerowatch.streaming.epochs import committed_epochs
+
+    batches = [[(1, 0, "engine_1", "voltage", 330.0), (2, 0, "engine_2", "rotor_speed_rpm", 3000.0)],
+               [(3, 1, "engine_1", "voltage", 318.0), (4, 1, "engine_2", "rotor_speed_rpm", 8200.0)],
+               [(5, 2, "engine_1", "voltage", 350.0), (6, 2, "engine_2", "rotor_speed_rpm", 5000.0)]]
+    landing = _write_batches(spark, batches)
+    out = fresh_folder(spark, "test-status")
+    stream_health.start_fleet_status(stream_health.landing_stream(spark, f"{landing}/*"),
+                                     default_limits(spark), out, fresh_folder(spark, "test-ckpt"),
+                                     since=T0, available_now=True).awaitTermination()
+    rank = {"green": 0, "yellow": 1, "red": 2}
+    epochs = committed_epochs(spark, out)
+    assert len(epochs) == 3
+    history = [{r["engine_id"]: rank[r["status"]] for r in
+                spark.read.schema(stream_health.FLEET_STATUS_SCHEMA).parquet(epochs[e]).collect()}
+               for e in sorted(epochs)]
+    for before, after in zip(history, history[1:]):
+        assert all(after[k] >= v for k, v in before.items())
+    assert history[-1] == {"engine_1": 2, "engine_2": 1}
