@@ -133,16 +133,20 @@ def start_windowed_status(stream: DataFrame, limits: DataFrame, output: str, che
     """
     hour_end = F.window("timestamp", "1 hour").end
     on_time = F.col("received_at") <= hour_end + F.expr(f"INTERVAL '{lateness}'")
-    # Watermarks need a zoned event time; the zone-less time is read in the
-    # session time zone and the hour is turned back into a zone-less time.
-    timed = stream.where(on_time).withColumn("_event_time", F.col("timestamp").cast("timestamp"))
+    # Watermarks need a zoned event time. The zone-less wall-clock time is
+    # mapped to the instant with the same UTC wall clock (through seconds
+    # since 1970), so hours line up whatever the session time zone is.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = F.timestamp_diff("SECOND", epoch, F.col("timestamp"))
+    timed = stream.where(on_time).withColumn("_event_time", F.timestamp_seconds(seconds))
     windows = (_limited(timed.withWatermark("_event_time", lateness), limits, None)
                .groupBy(F.window("_event_time", "1 hour").alias("w"), "engine_id", "reading_type",
                         "check_order", "low", "high")
                .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value")))
 
     def on_batch(channels: DataFrame, epoch_id: int) -> None:
-        hour = F.col("w.start").cast("timestamp_ntz")
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        hour = F.timestamp_add("SECOND", F.unix_seconds(F.col("w.start")), epoch)
         rated = health.rate_channels(channels.withColumn("hour", hour), margin)
         status = health.engine_status(rated, keys=("engine_id", "hour")).select(
             "engine_id", "hour", "status", "channels_seen")
