@@ -1,0 +1 @@
+"""Column expressions shared by the operators: usable values, colour rules, text, neuron."""

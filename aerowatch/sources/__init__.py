@@ -1,0 +1 @@
+"""Typed readers for the telemetry tables and the delivered CSV files."""
