@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from aerowatch.functions.columns import usable_value
 from aerowatch.operators.readings import latest_copy
 from aerowatch.operators.sequences import (
-    balanced_day_chunks,
     balanced_id_width,
+    fill_in_balanced_chunks,
     fill_nulls,
     id_block_chunk,
 )
@@ -64,9 +64,7 @@ def feature_columns(snapshots: DataFrame, channels: Sequence[str] = FEATURE_CHAN
 def fill_snapshots(snapshots: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,
                    direction: str = "both") -> DataFrame:
     """Per-engine gap fill in time order: forward, backward, or forward then backward."""
-    chunked = balanced_day_chunks(snapshots, ("engine_id",), "timestamp")
-    return fill_nulls(chunked, channels, ("engine_id",), ("timestamp",), None, direction) \
-        .drop("_chunk")
+    return fill_in_balanced_chunks(snapshots, channels, ("engine_id",), "timestamp", direction)
 
 
 def fill_by_id(rows: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,

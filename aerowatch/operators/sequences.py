@@ -78,16 +78,19 @@ def balanced_id_width(df: DataFrame, column: str = "id", smallest: int = 1 << 16
 
 
 def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
-                chunk: Column | None, name: str = "row_no") -> DataFrame:
+                chunk: Column | None, name: str = "row_no",
+                checkpoint_input: bool = True) -> DataFrame:
     """Number rows from 1 within ``partition_by`` in ``order_by`` order.
 
     ``chunk`` must rise with the order (for example the day of the ordering
     timestamp); ``None`` uses a ``_chunk`` column already on ``df``. Each
     chunk is numbered by its own window, then shifted by the row count of the
-    key's earlier chunks.
+    key's earlier chunks. ``checkpoint_input=False`` skips the checkpoint
+    when ``df`` is already cheap to read twice.
     """
     keys = list(partition_by)
-    chunked = materialize(df if chunk is None else df.withColumn("_chunk", chunk))
+    chunked = df if chunk is None else df.withColumn("_chunk", chunk)
+    chunked = materialize(chunked) if checkpoint_input else chunked
     local = chunked.withColumn(
         "_local_no", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order_by)))
     sizes = chunked.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
@@ -103,7 +106,7 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
 
 def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str],
                order_by: Sequence[str], chunk: Column | None,
-               direction: str = "forward") -> DataFrame:
+               direction: str = "forward", checkpoint_input: bool = True) -> DataFrame:
     """Replace nulls in ``columns`` with the nearest non-null value of the same key.
 
     ``direction='forward'`` takes the nearest earlier value in ``order_by``
@@ -112,13 +115,16 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
     (only a key's leading nulls), in one pass. Values never cross keys.
     ``chunk`` must rise with the order; ``None`` uses a ``_chunk`` column
     already on ``df``, which is kept. Filling twice equals filling once.
+    ``checkpoint_input=False`` skips the checkpoint when ``df`` is already
+    cheap to read twice.
     """
     if direction not in ("forward", "backward", "both"):
         raise ValueError("direction must be 'forward', 'backward' or 'both'")
     forward = direction in ("forward", "both")
     backward = direction in ("backward", "both")
     keys = list(partition_by)
-    chunked = materialize(df if chunk is None else df.withColumn("_chunk", chunk))
+    chunked = df if chunk is None else df.withColumn("_chunk", chunk)
+    chunked = materialize(chunked) if checkpoint_input else chunked
 
     up = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).asc() for c in order_by])
     down = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc() for c in order_by])
@@ -182,5 +188,25 @@ def backward_fill(df: DataFrame, columns: Sequence[str],
 def _fill(df, columns, partition_by, order_by, chunk, direction):
     if chunk is not None:
         return fill_nulls(df, columns, partition_by, order_by, chunk, direction)
-    chunked = balanced_day_chunks(df, partition_by, order_by[0])
-    return fill_nulls(chunked, columns, partition_by, order_by, None, direction).drop("_chunk")
+    return fill_in_balanced_chunks(df, columns, partition_by, order_by[0], direction)
+
+
+def fill_in_balanced_chunks(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str],
+                            timestamp: str = "timestamp", direction: str = "both") -> DataFrame:
+    """``fill_nulls`` in time order within (key, day) chunks cut by row count.
+
+    The input is checkpointed once, before the per-day counts are taken, so
+    an expensive input (a pivot, a de-duplication) is computed only once.
+    """
+    chunked = balanced_day_chunks(materialize(df), partition_by, timestamp)
+    return fill_nulls(chunked, columns, partition_by, (timestamp,), None, direction,
+                      checkpoint_input=False).drop("_chunk")
+
+
+def number_in_balanced_chunks(df: DataFrame, partition_by: Sequence[str],
+                              order_by: Sequence[Column | str], timestamp: str = "timestamp",
+                              name: str = "row_no") -> DataFrame:
+    """``number_rows`` within (key, day) chunks cut by row count; the input is
+    checkpointed once, before the per-day counts are taken."""
+    chunked = balanced_day_chunks(materialize(df), partition_by, timestamp)
+    return number_rows(chunked, partition_by, order_by, None, name, checkpoint_input=False)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowatch.operators.readings import select_readings
-from aerowatch.operators.sequences import balanced_day_chunks, number_rows
+from aerowatch.operators.sequences import number_in_balanced_chunks
 from aerowatch.operators.stats import distinct_usable
 
 
@@ -35,6 +35,6 @@ def sensor_series(readings: DataFrame) -> DataFrame:
     """
     points = distinct_usable(readings, ("engine_id", "reading_type", "timestamp", "value"))
     keys = ("engine_id", "reading_type")
-    numbered = number_rows(balanced_day_chunks(points, keys, "timestamp"), keys,
-                           ("timestamp", "id"), None, name="point_no")
+    numbered = number_in_balanced_chunks(points, keys, ("timestamp", "id"), "timestamp",
+                                         name="point_no")
     return numbered.select("engine_id", "reading_type", "point_no", "timestamp", "id", "value")
