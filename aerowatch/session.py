@@ -28,6 +28,8 @@ def build_session(app_name: str = "aerowatch", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoints of chunked inputs are removed once no DataFrame uses them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming de-duplication keeps every reading id; RocksDB keeps that
         # state on local disk instead of the executor heap.
         .config("spark.sql.streaming.stateStore.providerClass",
