@@ -220,3 +220,22 @@ def test_streamed_status_never_improves(spark):
     for before, after in zip(history, history[1:]):
         assert all(after[k] >= v for k, v in before.items())
     assert history[-1] == {"engine_1": 2, "engine_2": 1}
+
+
+def test_line_numbers_survive_files_split_into_many_blocks(spark):
+    # Made-up file of 500 numbered lines, read with 64-byte splits.
+    text = "\n".join(f"line {i:04d} " + "x" * (i % 7) for i in range(1, 501))
+    folder = _landing({"big_sensors.csv": text, "small_sensors.csv": "a\nb\nc"})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        lines = csv_files.read_delivery_lines(spark, folder)
+        rows = lines.collect()
+        partitions = lines.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"] == "big_sensors.csv")
+    assert partitions > 10
+    assert big == [(i, f"line {i:04d} " + "x" * (i % 7)) for i in range(1, 501)]
+    small = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"] == "small_sensors.csv")
+    assert small == [(1, "a"), (2, "b"), (3, "c")]
