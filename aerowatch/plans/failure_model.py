@@ -97,25 +97,37 @@ def standardize_on_train_report(spark: SparkSession, data_dir: str) -> DataFrame
         "engine_id", "timestamp", "split", "failure", *FEATURE_CHANNELS)
 
 
-def fit_on_all(spark: SparkSession, data_dir: str) -> tuple[FailureModel, DataFrame]:
-    """Scaler and model fitted on all complete snapshots (no split)."""
+ACCURACY_SCHEMA = "split STRING, n BIGINT, accuracy DOUBLE"
+
+
+def _fit_all(spark: SparkSession, data_dir: str) -> tuple[FailureModel, DataFrame, DataFrame]:
     snaps = labelled_snapshots(spark, data_dir)
     stats = fit_scaler(snaps)
     scaled = standardize(snaps, stats)
-    model = fit_logistic(scaled, c=C)
-    return FailureModel(stats, model), scaled
+    return FailureModel(stats, fit_logistic(scaled, c=C)), snaps, scaled
+
+
+def fit_on_all(spark: SparkSession, data_dir: str) -> FailureModel:
+    """Scaler and model fitted on all complete snapshots (no split)."""
+    fitted, snaps, _ = _fit_all(spark, data_dir)
+    snaps.unpersist()
+    return fitted
 
 
 def logistic_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the model fitted on all standardised complete snapshots."""
-    fitted, _ = fit_on_all(spark, data_dir)
-    return fitted.model.to_frame(spark)
+    return fit_on_all(spark, data_dir).model.to_frame(spark)
 
 
 def model_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of that model on the snapshots it was fitted on."""
-    fitted, scaled = fit_on_all(spark, data_dir)
-    return accuracy(predict(scaled, fitted.model))
+    """Accuracy of that model on the snapshots it was fitted on.
+
+    The one-row report is computed before the cached snapshots are released.
+    """
+    fitted, snaps, scaled = _fit_all(spark, data_dir)
+    rows = accuracy(predict(scaled, fitted.model)).collect()
+    snaps.unpersist()
+    return spark.createDataFrame(rows, ACCURACY_SCHEMA)
 
 
 def train_failure_model(snapshots: DataFrame, keys=("engine_id", "timestamp"),
@@ -136,8 +148,11 @@ def train_failure_model(snapshots: DataFrame, keys=("engine_id", "timestamp"),
         raise ValueError("scale_on must be 'train' or 'all'")
     model = fit_logistic(standardize(train, stats), c=c)
     fitted = FailureModel(stats, model)
-    report = accuracy(fitted.transform(split), by="split")
-    return fitted, report
+    # The report has one row per split; it is computed before the cached
+    # split is released.
+    rows = accuracy(fitted.transform(split), by="split").collect()
+    split.unpersist()
+    return fitted, snapshots.sparkSession.createDataFrame(rows, ACCURACY_SCHEMA)
 
 
 def failure_model_training(spark: SparkSession, data_dir: str,
@@ -147,7 +162,9 @@ def failure_model_training(spark: SparkSession, data_dir: str,
     With ``model_output`` the scaler statistics and coefficients are stored
     there for later scoring.
     """
-    fitted, report = train_failure_model(labelled_snapshots(spark, data_dir))
+    snapshots = labelled_snapshots(spark, data_dir)
+    fitted, report = train_failure_model(snapshots)
+    snapshots.unpersist()
     if model_output:
         fitted.save(spark, model_output)
     return report
@@ -159,6 +176,7 @@ def failure_model_by_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = features.fill_by_id(features.pivot_by_reading(load_labelled(spark, data_dir)))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     _, report = train_failure_model(rows, keys=("id",), scale_on="all")
+    rows.unpersist()
     return report
 
 
@@ -174,7 +192,7 @@ def failure_prediction(spark: SparkSession, data_dir: str,
     if model is None and model_path:
         model = FailureModel.load(spark, model_path)
     if model is None:
-        model, _ = fit_on_all(spark, data_dir)
+        model = fit_on_all(spark, data_dir)
     snaps = features.monitoring_snapshots(load_readings(spark, data_dir))
     return model.transform(snaps).select("engine_id", "timestamp", "probability", "prediction")
 

@@ -78,7 +78,7 @@ def test_stored_model_round_trips_and_scores_without_refit(spark, data_root):
     from aerowatch.session import fresh_folder
 
     data_dir = str(data_root / "sf0.001")
-    fitted, _ = failure_model.fit_on_all(spark, data_dir)
+    fitted = failure_model.fit_on_all(spark, data_dir)
     path = fresh_folder(spark, "test-model")
     fitted.save(spark, path)
     loaded = failure_model.FailureModel.load(spark, path)
