@@ -2,13 +2,13 @@
 
 The training input is the labelled readings, pivoted to one snapshot per
 engine and time, gap-filled per engine and reduced to complete snapshots.
-The snapshots are persisted once, since counting, scaling, splitting and
-the optimiser's passes all read them.
+The snapshots are checkpointed once into the shared checkpoint folder,
+since counting, scaling, splitting and the optimiser's passes all read them;
+a lost executor then re-reads them instead of recomputing the pivot.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from aerowatch.operators.scaling import fit_scaler, scaler_statistics, standardi
 from aerowatch.operators.split import split_rows
 from aerowatch.plans.monitoring import load_readings
 from aerowatch.schemas import FEATURE_CHANNELS
+from aerowatch.session import materialize
 from aerowatch.sources.tables import read_labelled_readings, read_weight_sets, table_path
 
 SPLIT_SEED = 42
@@ -31,9 +32,8 @@ def load_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete labelled snapshots, persisted for repeated use."""
-    return features.complete_snapshots(load_labelled(spark, data_dir)) \
-                   .persist(StorageLevel.MEMORY_AND_DISK)
+    """Complete labelled snapshots, checkpointed for repeated use."""
+    return materialize(features.complete_snapshots(load_labelled(spark, data_dir)))
 
 
 def pivot_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +90,12 @@ def train_test_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_on_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots z-scored with statistics fitted on the training split only."""
     snaps = labelled_snapshots(spark, data_dir)
-    split = split_rows(snaps, ("engine_id", "timestamp"), TEST_FRACTION, SPLIT_SEED) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    split = materialize(split_rows(snaps, ("engine_id", "timestamp"), TEST_FRACTION, SPLIT_SEED))
     stats = fit_scaler(split.where(F.col("split") == "train"))
     return standardize(split, stats).select(
         "engine_id", "timestamp", "split", "failure", *FEATURE_CHANNELS)
 
 
-ACCURACY_SCHEMA = "split STRING, n BIGINT, accuracy DOUBLE"
-
-
 def _fit_all(spark: SparkSession, data_dir: str) -> tuple[FailureModel, DataFrame, DataFrame]:
     snaps = labelled_snapshots(spark, data_dir)
     stats = fit_scaler(snaps)
@@ -109,8 +105,7 @@ def _fit_all(spark: SparkSession, data_dir: str) -> tuple[FailureModel, DataFram
 
 def fit_on_all(spark: SparkSession, data_dir: str) -> FailureModel:
     """Scaler and model fitted on all complete snapshots (no split)."""
-    fitted, snaps, _ = _fit_all(spark, data_dir)
-    snaps.unpersist()
+    fitted, _, _ = _fit_all(spark, data_dir)
     return fitted
 
 
@@ -120,14 +115,9 @@ def logistic_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of that model on the snapshots it was fitted on.
-
-    The one-row report is computed before the cached snapshots are released.
-    """
-    fitted, snaps, scaled = _fit_all(spark, data_dir)
-    rows = accuracy(predict(scaled, fitted.model)).collect()
-    snaps.unpersist()
-    return spark.createDataFrame(rows, ACCURACY_SCHEMA)
+    """Accuracy of that model on the snapshots it was fitted on."""
+    fitted, _, scaled = _fit_all(spark, data_dir)
+    return accuracy(predict(scaled, fitted.model))
 
 
 def train_failure_model(snapshots: DataFrame, keys=("engine_id", "timestamp"),
@@ -140,7 +130,7 @@ def train_failure_model(snapshots: DataFrame, keys=("engine_id", "timestamp"),
     """
     if scale_on == "all":
         stats = fit_scaler(snapshots)
-    split = split_rows(snapshots, keys, test_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = materialize(split_rows(snapshots, keys, test_fraction, seed))
     train = split.where(F.col("split") == "train")
     if scale_on == "train":
         stats = fit_scaler(train)
@@ -148,11 +138,8 @@ def train_failure_model(snapshots: DataFrame, keys=("engine_id", "timestamp"),
         raise ValueError("scale_on must be 'train' or 'all'")
     model = fit_logistic(standardize(train, stats), c=c)
     fitted = FailureModel(stats, model)
-    # The report has one row per split; it is computed before the cached
-    # split is released.
-    rows = accuracy(fitted.transform(split), by="split").collect()
-    split.unpersist()
-    return fitted, snapshots.sparkSession.createDataFrame(rows, ACCURACY_SCHEMA)
+    report = accuracy(fitted.transform(split), by="split")
+    return fitted, report
 
 
 def failure_model_training(spark: SparkSession, data_dir: str,
@@ -162,9 +149,7 @@ def failure_model_training(spark: SparkSession, data_dir: str,
     With ``model_output`` the scaler statistics and coefficients are stored
     there for later scoring.
     """
-    snapshots = labelled_snapshots(spark, data_dir)
-    fitted, report = train_failure_model(snapshots)
-    snapshots.unpersist()
+    fitted, report = train_failure_model(labelled_snapshots(spark, data_dir))
     if model_output:
         fitted.save(spark, model_output)
     return report
@@ -174,9 +159,7 @@ def failure_model_by_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading-grain variant of the model: one row per labelled reading,
     fills across all rows in id order, scaling on all rows, split keyed by id."""
     rows = features.fill_by_id(features.pivot_by_reading(load_labelled(spark, data_dir)))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    _, report = train_failure_model(rows, keys=("id",), scale_on="all")
-    rows.unpersist()
+    _, report = train_failure_model(materialize(rows), keys=("id",), scale_on="all")
     return report
 
 
