@@ -135,3 +135,13 @@ def test_limits_can_come_from_another_table(spark, data_root):
     assert {r["status"] for r in status} <= {"green", "no_data"}
     assert {r["status"] for r in monitoring.fleet_health_report(spark, data_dir).collect()} != \
         {r["status"] for r in status}
+
+
+def test_first_breach_takes_the_most_extreme_value_at_the_first_time(spark):
+    rows = [(1, 5, "engine_1", "temperature_celsius", 5.0), (2, 5, "engine_1", "temperature_celsius", 3.0),
+            (3, 9, "engine_1", "temperature_celsius", 1.0), (4, 7, "engine_1", "temperature_celsius", 95.0),
+            (5, 7, "engine_1", "temperature_celsius", 99.0), (6, 8, "engine_1", "temperature_celsius", 120.0)]
+    breaches = health.breaching_readings(readings(spark, rows), default_limits(spark))
+    got = {r["side"]: (r["first_ts"].minute, r["first_value"], r["n_breaches"])
+           for r in health.first_breach(breaches).collect()}
+    assert got == {"low": (5, 3.0, 3), "high": (7, 99.0, 3)}
