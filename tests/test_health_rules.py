@@ -145,3 +145,14 @@ def test_first_breach_takes_the_most_extreme_value_at_the_first_time(spark):
     got = {r["side"]: (r["first_ts"].minute, r["first_value"], r["n_breaches"])
            for r in health.first_breach(breaches).collect()}
     assert got == {"low": (5, 3.0, 3), "high": (7, 99.0, 3)}
+
+
+def test_late_arrivals_count_each_id_at_its_first_arrival(spark):
+    from aerowatch.operators.quality import late_arrivals
+
+    rows = [(1, 0, "engine_1", "voltage", 320.0, "a.csv", 30),
+            (1, 0, "engine_1", "voltage", 320.0, "b.csv", 300),  # re-sent five hours later
+            (2, 1, "engine_1", "voltage", 321.0, "a.csv", 61),
+            (3, 2, "engine_1", "voltage", 322.0, "a.csv", 60)]
+    [row] = late_arrivals(readings(spark, rows)).collect()
+    assert (row["n"], row["n_late"], row["max_delay_seconds"]) == (3, 1, 3660)
