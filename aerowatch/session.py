@@ -64,14 +64,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
 
     Operators that read their input in two branches (a per-chunk summary and
     a join back to the rows) use this so the input is computed once, and the
-    lineage is cut: a lost executor re-reads the checkpoint instead of
-    recomputing the upstream shuffles.
+    lineage is cut: a lost executor re-reads the files instead of recomputing
+    the upstream shuffles. Each later read takes only the columns it needs.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    folder = fresh_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
