@@ -44,6 +44,8 @@ SIGNATURE = pa.struct([("size", pa.int64()), ("sum_a", pa.int64()), ("sum_b", pa
                        ("spare", pa.int64()), ("sample", pa.list_(pa.int64()))])
 SIGNATURE_SQL = "struct<size: bigint, sum_a: bigint, sum_b: bigint, spare: bigint, sample: array<bigint>>"
 POSTINGS = "range int, ids binary, shingles binary"
+COUNTED = pa.schema([("dealt", pa.int32()), ("ids", pa.binary()), ("shingles", pa.binary()), ("sets", pa.binary())])
+COUNTED_SQL = "dealt int, ids binary, shingles binary, sets binary"
 SHARED = pa.schema([("doc_id", pa.int64()), ("shared", pa.list_(
     pa.struct([("sets", pa.int64()), ("shingle", pa.int64())])))])
 SHARED_SQL = "doc_id bigint, shared array<struct<sets: bigint, shingle: bigint>>"
@@ -102,37 +104,55 @@ def _lists(parts: list[np.ndarray], flat) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
+def _deal(by: np.ndarray, parts: int, *columns: np.ndarray) -> tuple[list[int], list[list[bytes]]]:
+    """Deal columns to ``parts`` by a hash of ``by``; gives the parts that get any, and their bytes."""
+    part = ((mix(by.view(np.uint64)) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    held = [k for k in range(parts) if cuts[k] < cuts[k + 1]]
+    return held, [[c[order[cuts[k]:cuts[k + 1]]].tobytes() for k in held] for c in columns]
+
+
+def _undeal(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in columns]
+
+
 def _postings(ranges: int):
-    """Deal the shingles of a batch of samples to ranges of the hash."""
+    """Deal the shingles of a batch of samples to ranges of their hash."""
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("sample")
             shingles = lists.flatten().to_numpy(zero_copy_only=False)
             ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False),
                             np.asarray(lists.value_lengths().fill_null(0)))
-            part = ((mix(shingles.view(np.uint64)) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(ranges + 1))
-            held = [k for k in range(ranges) if cuts[k] < cuts[k + 1]]
+            held, (ids, shingles) = _deal(shingles, ranges, ids, shingles)
             yield pa.RecordBatch.from_pydict({
-                "range": pa.array(held, pa.int32()),
-                "ids": pa.array([ids[order[cuts[k]:cuts[k + 1]]].tobytes() for k in held], pa.binary()),
-                "shingles": pa.array([shingles[order[cuts[k]:cuts[k + 1]]].tobytes() for k in held], pa.binary())})
+                "range": pa.array(held, pa.int32()), "ids": pa.array(ids, pa.binary()),
+                "shingles": pa.array(shingles, pa.binary())})
     return postings
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Per document, the shingles of one hash range that other samples hold too."""
-    ids, shingles = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("ids", "shingles"))
-    _, token, sets = np.unique(shingles, return_inverse=True, return_counts=True)
-    sets = sets[token]
-    kept = np.flatnonzero(sets > 1)
-    kept = kept[np.argsort(ids[kept], kind="stable")]
-    owners, counts = np.unique(ids[kept], return_counts=True)
-    pairs = pa.StructArray.from_arrays([pa.array(sets[kept], pa.int64()), pa.array(shingles[kept])],
+def _count(ranges: int):
+    """Keep the shingles of one range that several samples hold, and deal them out by document."""
+    def count(table: pa.Table) -> pa.Table:
+        ids, shingles = _undeal(table, "ids", "shingles")
+        _, token, sets = np.unique(shingles, return_inverse=True, return_counts=True)
+        sets = sets[token]
+        kept = sets > 1
+        held, columns = _deal(ids[kept], ranges, ids[kept], shingles[kept], sets[kept])
+        return pa.table([pa.array(held, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], schema=COUNTED)
+    return count
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """The shared shingles of each document, with the number of sets that hold each."""
+    ids, shingles, sets = _undeal(table, "ids", "shingles", "sets")
+    order = np.argsort(ids, kind="stable")
+    owners, counts = np.unique(ids, return_counts=True)
+    pairs = pa.StructArray.from_arrays([pa.array(sets[order]), pa.array(shingles[order])],
                                        fields=list(SHARED.field("shared").type.value_type))
     ends = pa.array(np.cumsum([0, *counts], dtype=np.int32))
-    return pa.table([pa.array(owners, pa.int64()), pa.ListArray.from_arrays(ends, pairs)], schema=SHARED)
+    return pa.table([pa.array(owners), pa.ListArray.from_arrays(ends, pairs)], schema=SHARED)
 
 
 def meeting_sets(signed: DataFrame) -> DataFrame:
@@ -142,9 +162,10 @@ def meeting_sets(signed: DataFrame) -> DataFrame:
     and ``size``.
     """
     total = signed.agg(F.sum(F.size("sample"))).first()[0] or 0
-    postings = signed.select("doc_id", "sample").mapInArrow(_postings(1 + total // RANGE_SHINGLES), POSTINGS)
-    rare = (postings.groupBy("range").applyInArrow(_shared, SHARED_SQL)
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("shared")).alias("shared"))
+    ranges = 1 + total // RANGE_SHINGLES
+    rare = (signed.select("doc_id", "sample").mapInArrow(_postings(ranges), POSTINGS)
+            .groupBy("range").applyInArrow(_count(ranges), COUNTED_SQL)
+            .groupBy("dealt").applyInArrow(_by_document, SHARED_SQL)
             .join(signed.select("doc_id", "size", "spare", F.size("sample").alias("n")), "doc_id")
             .withColumn("first", F.expr("spare + 1 - (n - size(shared))")).where("first > 0"))
     rare = materialize(rare.select("doc_id", "size", F.expr("slice(array_sort(shared), 1, int(first) + 1)")

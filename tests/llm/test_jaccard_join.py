@@ -72,13 +72,14 @@ def test_empty_table_has_no_groups(spark):
 def test_samples_of_linked_sets_agree(threshold):
     rng = random.Random(threshold)
     for _ in range(2000):
-        n = rng.randrange(2, 60)
-        a = set(rng.sample(range(10_000), n))
-        b = set(rng.sample(sorted(a), n - rng.randrange(0, 1 + n // 8))) | set(rng.sample(range(10_000), rng.randrange(3)))
-        if 100 * len(a & b) >= threshold * len(a | b):
-            (la, sa), (lb, sb) = (jaccard_join.sample_sizes(len(s), threshold) for s in (a, b))
-            common = len(set(sorted(a)[:la]) & set(sorted(b)[:lb]))
-            assert common >= la - sa and common >= lb - sb or common >= min(la - sa, lb - sb) >= min(2, len(a & b))
+        a = rng.sample(range(10_000), rng.randrange(2, 60))
+        b = a[rng.randrange(0, 1 + len(a) // 8):] + rng.sample(range(10_000), rng.randrange(3))
+        both = len({*a} & {*b})
+        if 100 * both >= threshold * len({*a, *b}):
+            (la, lacking_a), (lb, lacking_b) = (jaccard_join.sample_sizes(len({*s}), threshold) for s in (a, b))
+            common = len({*sorted({*a})[:la]} & {*sorted({*b})[:lb]})
+            assert common >= max(la - lacking_a if len(a) <= len(b) else 1, 1)
+            assert common >= min(la - lacking_a, lb - lacking_b)
 
 
 def test_components_of_a_path_and_a_star(spark):
