@@ -34,5 +34,5 @@ def new_file(folder: str, name: str) -> Iterator:
 def list_files(folder: str, suffix: str) -> list[str]:
     """Paths of the complete files below a folder, in the order of their names."""
     system, path = locate(folder)
-    found = system.get_file_info(fs.FileSelector(path, recursive=True))
+    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
     return sorted(f.path for f in found if f.path.endswith(suffix) and not f.base_name.startswith("."))

@@ -111,7 +111,9 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         return [FilePartition(p) for end in (".warc", ".warc.gz") for p in list_files(self.folder, end)]
 
-    def read(self, partition: FilePartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: FilePartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # there are no archives
+            return
         system, _ = locate(self.folder)
         with system.open_input_file(partition.path) as raw:
             stream = io.BufferedReader(raw, 1 << 20)
