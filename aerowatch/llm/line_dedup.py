@@ -41,14 +41,13 @@ def probe_keys(line: Column, edits: int) -> Column:
         for shift in range(max(-i, less - edits + i), min(i, less + edits - i) + 1)])
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the edit distance of two strings is at most ``edits``.
+def within_edits(chars_a: Column, chars_b: Column, edits: int) -> Column:
+    """Whether the edit distance of two arrays of characters is at most ``edits``.
 
     State ``d`` has a bit for each diagonal within the band that ``d`` edits can
     reach. One step reads a character of ``a`` for all diagonals at once.
     """
     far = (1 << (2 * edits + 1)) - 1
-    chars_a, chars_b = F.split(a, ""), F.split(b, "")
 
     def step(states: Column, i: Column) -> Column:
         equal = reduce(Column.bitwiseOR, [
@@ -62,9 +61,9 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return F.array(*after)
 
     start = F.array(*[F.lit(((2 << d) - 1) << edits & far) for d in range(edits + 1)])
-    longer = F.char_length(b) - F.char_length(a)
-    last = F.when(F.char_length(a) == 0, start).otherwise(
-        F.aggregate(F.sequence(F.lit(0), F.greatest(F.lit(0), F.char_length(a) - 1)), start, step))[edits]
+    longer = F.size(chars_b) - F.size(chars_a)
+    last = F.when(F.size(chars_a) == 0, start).otherwise(
+        F.aggregate(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(chars_a) - 1)), start, step))[edits]
     bit = F.element_at(F.array(*[F.lit(1 << k) for k in range(2 * edits + 1)]),
                        F.least(F.greatest(longer, F.lit(-edits)), F.lit(edits)) + edits + 1)
     return (F.abs(longer) <= edits) & (last.bitwiseAND(bit) != 0)
@@ -102,10 +101,11 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> Data
         F.when(a_first, F.col("id_a")).otherwise(F.col("id_b")).alias("early"),
         F.when(a_first, F.col("id_b")).otherwise(F.col("id_a")).alias("late")).distinct())
     met = bounded_broadcast(pairs.select(F.explode(F.array("early", "late")).alias("id")).distinct())
-    texts = materialize(lines.join(met, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line")))
+    texts = materialize(lines.join(met, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
+                        .select("id", F.split("line", "").alias("chars")))  # stored, as every step reads them
     near = materialize(
-        pairs.join(texts.toDF("early", "early_line"), "early").join(texts.toDF("late", "late_line"), "late")
-        .where(within_edits(F.col("early_line"), F.col("late_line"), edits)).select("late").distinct())
+        pairs.join(texts.toDF("early", "early_chars"), "early").join(texts.toDF("late", "late_chars"), "late")
+        .where(within_edits(F.col("early_chars"), F.col("late_chars"), edits)).select("late").distinct())
 
     told = bounded_broadcast(materialize(
         distinct.join(near.select(F.col("late").alias("id"), F.lit(True).alias("near")), "id", "left")
