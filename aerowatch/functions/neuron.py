@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most weight sets scored in one pass; sets are model parameters, not data.
-MAX_WEIGHT_SETS = 1_000
+from aerowatch.operators.joins import bounded_broadcast
 
 
 def linear_score(inputs: Column, weights: Column, bias: Column) -> Column:
@@ -36,18 +35,13 @@ def step_classify(score: Column) -> Column:
             .otherwise(F.lit(0))).cast("int")
 
 
-def weight_set_rows(weight_sets: DataFrame, names: Sequence[str] | None = None) -> list:
-    """The weight sets as (name, weights, bias) tuples, checked to be few."""
-    rows = weight_sets
-    if names is not None:
-        rows = rows.where(F.col("weight_set").isin(list(names)))
-    found = rows.select("weight_set", "weights", "bias").limit(MAX_WEIGHT_SETS + 1).collect()
-    if len(found) > MAX_WEIGHT_SETS:
-        raise ValueError(f"more than {MAX_WEIGHT_SETS} weight sets; score them in batches")
-    if names is not None:
-        missing = set(names) - {r["weight_set"] for r in found}
-        if missing:
-            raise ValueError(f"unknown weight sets: {sorted(missing)}")
+def weight_set_rows(weight_sets: DataFrame, names: Sequence[str]) -> list:
+    """The named weight sets as (name, weights, bias) tuples."""
+    found = (weight_sets.where(F.col("weight_set").isin(list(names)))
+             .select("weight_set", "weights", "bias").collect())
+    missing = set(names) - {r["weight_set"] for r in found}
+    if missing:
+        raise ValueError(f"unknown weight sets: {sorted(missing)}")
     return [(r["weight_set"], list(r["weights"]), float(r["bias"])) for r in found]
 
 
@@ -61,15 +55,13 @@ def score_with(df: DataFrame, inputs: str, weights: Sequence[float], bias: float
                                                F.lit(float(bias))))
 
 
-def score_all_sets(df: DataFrame, inputs: str, sets: list) -> DataFrame:
+def score_all_sets(df: DataFrame, inputs: str, weight_sets: DataFrame) -> DataFrame:
     """One output row per input row and weight set, with ``weight_set`` and ``score``.
 
-    The weight sets are literals in the expression, so this is a map-side
-    expansion: no join and no shuffle.
+    Every vector meets every set. A weight-set table of proven size is
+    broadcast, so the pairs are made where the vectors are read.
     """
-    entries = [F.struct(F.lit(name).alias("weight_set"),
-                        linear_score(F.col(inputs), _array_literal(w), F.lit(float(b)))
-                        .alias("score"))
-               for name, w, b in sets]
+    sets = weight_sets.select("weight_set", F.col("weights").alias("_weights"), F.col("bias").alias("_bias"))
     others = [c for c in df.columns if c != inputs]
-    return df.select(*others, F.inline(F.array(*entries)))
+    return df.crossJoin(bounded_broadcast(sets)).select(
+        *others, "weight_set", linear_score(F.col(inputs), F.col("_weights"), F.col("_bias")).alias("score"))

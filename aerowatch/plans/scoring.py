@@ -15,14 +15,14 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input_vectors(spark, table_path(data_dir, "input_vectors"))
 
 
-def _sets(spark: SparkSession, data_dir: str, names=None) -> list:
-    return weight_set_rows(read_weight_sets(spark, table_path(data_dir, "weight_sets")), names)
+def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_weight_sets(spark, table_path(data_dir, "weight_sets"))
 
 
 def neuron_scoring(spark: SparkSession, data_dir: str,
                    weight_set: str = DEFAULT_WEIGHT_SET) -> DataFrame:
     """Score and step output (1 = healthy) of every vector under one weight set."""
-    [(_, weights, bias)] = _sets(spark, data_dir, [weight_set])
+    [(_, weights, bias)] = weight_set_rows(_sets(spark, data_dir), [weight_set])
     scored = score_with(_vectors(spark, data_dir), "inputs", weights, bias)
     return scored.select("vector_id", "engine_id", "score",
                          step_classify(F.col("score")).alias("healthy"))
