@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerowatch.operators.joins import bounded_broadcast
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _strict_double(column: str) -> F.Column:

@@ -47,12 +47,13 @@ def load_engines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_result(df: DataFrame, output: str | None, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Write ``df`` to a new Parquet location when ``output`` is given."""
+    """Write ``df`` to a new Parquet location when ``output`` is given, and return what was written."""
     if output:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(output)
+        return df.sparkSession.read.schema(df.schema).parquet(output).select(*df.columns)
     return df
 
 

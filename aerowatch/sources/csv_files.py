@@ -24,13 +24,12 @@ from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.sources.tables import read_csv_lines, table_path
 
 LABELLED_SUFFIX = "_labelled.csv"
-READINGS_HEADER = "id,timestamp,engine_id,reading_type,value"
-LABELLED_HEADER = READINGS_HEADER + ",failure"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# \z is the end of the text; $ would also match before a final line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # year-month-day hour:minute:second; every field but the year may be unpadded.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Per-block line counts up to this many blocks are broadcast back to the lines.
 BLOCK_TABLE_BROADCAST_ROWS = 1_000_000
@@ -38,6 +37,15 @@ BLOCK_TABLE_BROADCAST_ROWS = 1_000_000
 VALID, HEADER, BLANK = "valid", "header", "blank"
 
 
+def plain_path(path: Column) -> Column:
+    """A path as it is on storage; Spark reports file names URL-encoded, but for the plus sign."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def base_name(path: Column) -> Column:
+    return F.regexp_extract(plain_path(path), r"([^/]+)\z", 1)
+
+
 def read_delivery_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of delivered text files: file_name, line_no (from 1), line.
 
@@ -46,7 +54,7 @@ def read_delivery_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     """
     raw = spark.read.schema("value STRING").option("lineSep", "\n").text(paths)
     located = raw.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("_path_name"),
+        base_name(F.input_file_name()).alias("_path_name"),
         F.input_file_name().alias("_path"),
         F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
@@ -89,7 +97,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     decimal number; ``bad_failure`` when a sixth field is not 0, 1 or empty.
     Fields are taken as written, without trimming.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(text, ",", -1)
     n = F.size(fields)
     labelled = is_labelled_file(F.col("file_name"))
@@ -155,6 +163,7 @@ def ingest_delivery_files(spark: SparkSession, paths: str | list[str], labelled:
         quarantine.write.mode("errorifexists").parquet(quarantine_output)
     if output:
         valid.write.mode("errorifexists").parquet(output)
+        return spark.read.schema(valid.schema).parquet(output)
     return valid
 
 
@@ -191,4 +200,4 @@ def read_csv_readings(spark: SparkSession, paths: str | list[str], labelled: boo
         reader = reader.schema(columns + ", bad_line STRING") \
                        .option("columnNameOfCorruptRecord", "bad_line")
     rows = reader.csv(paths)
-    return rows.withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    return rows.withColumn("file_name", base_name(F.input_file_name()))

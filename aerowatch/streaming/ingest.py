@@ -33,7 +33,7 @@ def start_csv_ingest(spark: SparkSession, landing: str, output: str, quarantine:
     """Watch ``landing`` and ingest every new delivery file once."""
     arrivals = (spark.readStream.schema("value STRING").option("lineSep", "\n")
                 .option("maxFilesPerTrigger", files_per_batch).text(landing)
-                .select(F.input_file_name().alias("path")))
+                .select(csv_files.plain_path(F.input_file_name()).alias("path")))
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         paths = [r["path"] for r in batch.select("path").distinct().collect()]
