@@ -113,23 +113,21 @@ def start_channel_extremes(stream: DataFrame, output: str, checkpoint: str,
     return _start(extremes, on_batch, checkpoint, available_now)
 
 
-HOURLY_STATUS_SCHEMA = ("engine_id STRING, hour TIMESTAMP_NTZ, status STRING, "
-                        "channels_seen INT")
+HOURLY_EXTREMES_SCHEMA = ("engine_id STRING, hour TIMESTAMP_NTZ, reading_type STRING, check_order INT, "
+                          "low DOUBLE, high DOUBLE, min_value DOUBLE, max_value DOUBLE")
 
 
 def start_windowed_status(stream: DataFrame, limits: DataFrame, output: str, checkpoint: str,
-                          lateness: str = "2 hours", margin: float = 0.1,
-                          available_now: bool = False) -> StreamingQuery:
-    """Hourly engine colours with an event-time watermark.
-
-    Readings are grouped into one-hour event-time windows; a window is final
-    once the watermark (the latest event time seen minus ``lateness``) passes
-    its end, and final windows are appended, one folder per micro-batch.
-    A reading that arrives more than ``lateness`` after the end of its hour
-    (by ``received_at``) is dropped. Spark's watermark alone only promises to
-    keep data within the delay; this row rule makes the cut exact, and for a
-    stream in arrival order the watermark never passes an hour before every
-    reading the rule keeps has arrived.
+                          lateness: str = "2 hours", available_now: bool = False) -> StreamingQuery:
+    """Hourly channel extremes with an event-time watermark; ``read_windowed_status`` rates them.
+
+    Readings are grouped into one-hour event-time windows. Every micro-batch
+    writes the extremes of the hours it changed, so an hour can be read while
+    it is still open. A reading that arrives more than ``lateness`` after the
+    end of its hour (by ``received_at``) is dropped. Spark's watermark alone
+    only promises to keep data within the delay; this row rule makes the cut
+    exact, and for a stream in arrival order the watermark never passes an
+    hour before every reading the rule keeps has arrived.
     """
     hour_end = F.window("timestamp", "1 hour").end
     on_time = F.col("received_at") <= hour_end + F.expr(f"INTERVAL '{lateness}'")
@@ -147,12 +145,18 @@ def start_windowed_status(stream: DataFrame, limits: DataFrame, output: str, che
     def on_batch(channels: DataFrame, epoch_id: int) -> None:
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         hour = F.timestamp_add("SECOND", F.unix_seconds(F.col("w.start")), epoch)
-        rated = health.rate_channels(channels.withColumn("hour", hour), margin)
-        status = health.engine_status(rated, keys=("engine_id", "hour")).select(
-            "engine_id", "hour", "status", "channels_seen")
-        write_epoch(status, output, epoch_id)
+        write_epoch(channels.withColumn("hour", hour).drop("w"), output, epoch_id)
 
-    writer = (windows.writeStream.outputMode("append")
+    writer = (windows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(on_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_windowed_status(spark: SparkSession, output: str, margin: float = 0.1) -> DataFrame:
+    """Colour of every engine and hour so far: engine_id, hour, status, channels_seen."""
+    changes = read_appended(spark, output, HOURLY_EXTREMES_SCHEMA)
+    channels = changes.groupBy("engine_id", "hour", "reading_type", "check_order", "low", "high").agg(
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+    return health.engine_status(health.rate_channels(channels, margin), keys=("engine_id", "hour")).select(
+        "engine_id", "hour", "status", "channels_seen")

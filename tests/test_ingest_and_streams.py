@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from aerowatch import schemas
+from aerowatch.functions.neuron import score_all_sets
 from aerowatch.operators import health
 from aerowatch.plans import readings_table
 from aerowatch.session import fresh_folder
@@ -155,6 +156,36 @@ def test_schemas_parse(spark):
         assert spark.createDataFrame([], ddl).columns
 
 
+def test_only_one_trailing_carriage_return_is_stripped(spark):
+    # Made-up lines with carriage returns in places where they do not belong.
+    lines = ["header", "1,2024-03-05 08:07:00,e,voltage,1\r", "1,2024-03-05 08:07:00,e,voltage,1\r\r", "\r\r",
+             "1\r,2024-03-05 08:07:00,e,voltage,1", "1,2024-03-05 08:07:00\r,e,voltage,1"]
+    rows = spark.createDataFrame([("f.csv", i, x) for i, x in enumerate(lines, 1)],
+                                 "file_name string, line_no long, line string")
+    kinds = {r["line_no"]: r["kind"] for r in csv_files.classify_lines(rows).collect()}
+    assert kinds == {1: "header", 2: "valid", 3: "bad_value", 4: "field_count", 5: "bad_id", 6: "bad_timestamp"}
+
+
+def test_file_names_are_taken_as_they_are(spark):
+    folder = _landing({"flt 1+a%.csv": PLAIN})
+    lines = csv_files.read_delivery_lines(spark, folder)
+    assert {r["file_name"] for r in lines.collect()} == {"flt 1+a%.csv"}
+    out, bad = fresh_folder(spark, "test-names"), fresh_folder(spark, "test-names-bad")
+    stream_ingest.start_csv_ingest(spark, folder, out, bad, fresh_folder(spark, "test-ckpt"),
+                                   available_now=True).awaitTermination()
+    assert stream_health.read_appended(spark, out, stream_ingest.VALID_SCHEMA).count() == 3
+
+
+def test_every_vector_meets_every_weight_set(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 2.0]), (2, None)], "vector_id long, inputs array<double>")
+    sets = spark.createDataFrame([(f"w{k}", [1.0, float(k)], 0.5) for k in range(1001)],
+                                 "weight_set string, weights array<double>, bias double")
+    rows = score_all_sets(vectors, "inputs", sets).collect()
+    assert len(rows) == 2002
+    assert {r["weight_set"]: r["score"] for r in rows if r["vector_id"] == 1} == {
+        f"w{k}": 1.5 + 2 * k for k in range(1001)}
+
+
 def test_spark_csv_reader_keeps_bad_lines_and_pads_short_rows(spark):
     folder = _landing({"flt1_sensors.csv": PLAIN})
     rows = {r["id"]: r for r in csv_files.read_csv_readings(spark, folder).collect() if r["id"]}
@@ -179,8 +210,8 @@ def test_windowed_status_drops_readings_behind_the_watermark(spark):
                                             fresh_folder(spark, "test-ckpt"), available_now=True)
     q.awaitTermination()
     hours = {r["hour"].hour: r["status"] for r in
-             stream_health.read_appended(spark, out, stream_health.HOURLY_STATUS_SCHEMA).collect()}
-    assert hours.get(0) == "green"
+             stream_health.read_windowed_status(spark, out).collect()}
+    assert hours == {T0.hour: "green", T0.hour + 5: "green"}
 
 
 def test_merged_table_does_not_depend_on_batches(spark):
