@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.session import materialize
 
 _UNBOUNDED = Window.unboundedPreceding
@@ -49,8 +50,8 @@ def balanced_day_chunks(df: DataFrame, partition_by: Sequence[str], timestamp: s
     A key's day with ``n`` rows is cut into ``ceil(n / target_rows)`` slices,
     so one chunk holds about ``target_rows`` rows however much a single
     engine reports. Chunk numbers rise with time within a key. The per-day
-    row counts form a small table (keys x days); adaptive execution
-    broadcasts it when it is small and splits skewed partitions otherwise.
+    row counts form a small table (keys x days), broadcast while it is
+    small, so busy days are cut up before any shuffle on their key.
     """
     keys = list(partition_by)
     day = F.to_date(timestamp)
@@ -59,7 +60,7 @@ def balanced_day_chunks(df: DataFrame, partition_by: Sequence[str], timestamp: s
     seconds = F.timestamp_diff("SECOND", F.col("_day").cast("timestamp_ntz"), F.col(timestamp))
     piece = F.least(F.floor(seconds * F.col("_slices") / F.lit(86400)), F.col("_slices") - 1)
     day_number = F.datediff(F.col("_day"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    return (df.withColumn("_day", day).join(slices, [*keys, "_day"], "inner")
+    return (df.withColumn("_day", day).join(bounded_broadcast(slices), [*keys, "_day"], "inner")
             .withColumn("_chunk", day_number * F.lit(_SLICES_PER_DAY) + piece)
             .drop("_day", "_slices"))
 

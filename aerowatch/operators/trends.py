@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.operators.stats import distinct_usable
 
 
@@ -54,9 +55,9 @@ def outlier_readings(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
     rows = distinct_usable(readings, ("engine_id", "reading_type", "timestamp", "value"))
     stats = rows.groupBy("engine_id", "reading_type").agg(
         F.avg("value").alias("mean_value"), F.stddev_pop("value").alias("_sd"))
-    # One statistics row per engine and channel; joined by key, so a busy
-    # engine's rows are spread by the adaptive skew-join split if needed.
-    joined = rows.join(stats, ["engine_id", "reading_type"], "inner")
+    # One statistics row per engine and channel: broadcast while they are few,
+    # so a busy engine's readings are not gathered on its key.
+    joined = rows.join(bounded_broadcast(stats), ["engine_id", "reading_type"], "inner")
     z = (F.col("value") - F.col("mean_value")) / F.col("_sd")
     return (joined.where(F.col("_sd") > 0).withColumn("z_score", z)
             .where(F.abs(F.col("z_score")) >= F.lit(threshold))
