@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.session import materialize
 
-# One edit changes the number of characters of any kind by one at most, so lines
-# whose numbers differ more need no comparison. These kinds are common in Latin script.
-KINDS = ("aeiou", "nrst")
+# One edit changes how often a letter occurs by one at most, so lines whose counts
+# differ more need no comparison. These letters are common in Latin script.
+COUNTED = ("e", "n", "t", "i")
 
 
 def _segment(line: Column, length: Column, i: int, edits: int, shift: int = 0) -> Column:
@@ -92,19 +92,19 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> Data
     """
     docs = docs.select("doc_id", "text")
     lines = text_lines(docs)
-    kinds = [F.char_length(F.translate("line", kind, "")) for kind in KINDS]
+    counts = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(x), F.lit(""))) for x in COUNTED]
     long = F.char_length("line") >= min_chars
     distinct = materialize(
         lines.withColumn("keys", F.when(long, F.struct(
             index_keys(F.col("line"), edits).alias("index"), probe_keys(F.col("line"), edits).alias("probe"),
-            F.array(*kinds).alias("kinds"))))
+            F.array(*counts).alias("counts"))))
         .groupBy("id").agg(F.min("place").alias("first"), F.any_value("keys").alias("keys"), F.count("*").alias("n")))
 
     index = distinct.select(F.col("id").alias("id_a"), F.col("first").alias("first_a"),
-                            F.col("keys.kinds").alias("kinds_a"), F.explode("keys.index").alias("key_a"))
+                            F.col("keys.counts").alias("counts_a"), F.explode("keys.index").alias("key_a"))
     probe = distinct.select(F.col("id").alias("id_b"), F.col("first").alias("first_b"),
-                            F.col("keys.kinds").alias("kinds_b"), F.explode("keys.probe").alias("key_b"))
-    alike = [F.abs(F.col("kinds_a")[k] - F.col("kinds_b")[k]) <= edits for k in range(len(KINDS))]
+                            F.col("keys.counts").alias("counts_b"), F.explode("keys.probe").alias("key_b"))
+    alike = [F.abs(F.col("counts_a")[k] - F.col("counts_b")[k]) <= edits for k in range(len(COUNTED))]
     meet = reduce(Column.__and__, alike, (F.col("key_a") == F.col("key_b")) & (F.col("id_a") != F.col("id_b")))
     a_first = F.col("first_a") < F.col("first_b")
     pairs = materialize(index.join(probe, meet).select(
