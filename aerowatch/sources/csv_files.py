@@ -12,7 +12,11 @@ number, raw text and the first rule it breaks.
 Line numbers come from the scan itself: every split of a file is a block
 with a known start offset, lines within a block keep their order, and a
 small table of per-block line counts shifts each block's numbering. No file
-is ever read by a single task unless it is a single block.
+is ever read by a single task unless it is a single block. The files are read
+once; numbering, checks and both outputs work on stored copies of the lines.
+
+A delivery is a file named as delivered, or a folder ``file_name=<name>`` that
+holds its lines in one file, which is how Spark writes many deliveries at once.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerowatch.operators.joins import bounded_broadcast
+from aerowatch.session import materialize
 from aerowatch.sources.tables import read_csv_lines, table_path
 
 LABELLED_SUFFIX = "_labelled.csv"
@@ -42,24 +47,29 @@ def plain_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def base_name(path: Column) -> Column:
-    return F.regexp_extract(plain_path(path), r"([^/]+)\z", 1)
+def delivery_name(path: Column) -> Column:
+    """The delivered file's name: that of its ``file_name=`` folder, or else its own."""
+    plain = plain_path(path)
+    folder = F.regexp_extract(plain, r"/file_name=([^/]+)/[^/]+\z", 1)
+    return (F.when(folder != "", plain_path(folder))
+            .otherwise(F.regexp_extract(plain, r"([^/]+)\z", 1)))
 
 
 def read_delivery_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of delivered text files: file_name, line_no (from 1), line.
 
     Lines are split on ``\\n`` only, so a trailing carriage return stays in
-    the line for the validation to strip. ``file_name`` is the file's base name.
+    the line for the validation to strip.
     """
     raw = spark.read.schema("value STRING").option("lineSep", "\n").text(paths)
-    located = raw.select(
-        base_name(F.input_file_name()).alias("_path_name"),
+    # Stored once, so that both uses below see the same blocks and numbers.
+    located = materialize(raw.select(
+        delivery_name(F.input_file_name()).alias("_path_name"),
         F.input_file_name().alias("_path"),
         F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
-    )
+    ))
     blocks = located.groupBy("_path", "_block").agg(
         F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_lines"))
     per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(
@@ -67,7 +77,7 @@ def read_delivery_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     blocks = blocks.select(
         "_path", "_block", "_first_seq",
         F.coalesce(F.sum("_lines").over(per_file), F.lit(0)).alias("_before"))
-    numbered = located.join(bounded_broadcast(blocks, BLOCK_TABLE_BROADCAST_ROWS),
+    numbered = located.join(bounded_broadcast(materialize(blocks), BLOCK_TABLE_BROADCAST_ROWS),
                             ["_path", "_block"], "inner")
     return numbered.select(
         F.col("_path_name").alias("file_name"),
@@ -143,10 +153,13 @@ def split_valid(classified: DataFrame, labelled: bool) -> tuple[DataFrame, DataF
 
 
 def ingest_lines(lines: DataFrame, labelled: bool) -> tuple[DataFrame, DataFrame]:
-    """Validate and type delivered lines of one kind of file (readings or labelled)."""
+    """Validate and type delivered lines of one kind of file (readings or labelled).
+
+    The classified lines are stored once; the valid rows and the quarantine read them there.
+    """
     wanted = is_labelled_file(F.col("file_name"))
     chosen = lines.where(wanted if labelled else ~wanted)
-    return split_valid(classify_lines(chosen), labelled)
+    return split_valid(materialize(classify_lines(chosen)), labelled)
 
 
 def ingest_delivery_files(spark: SparkSession, paths: str | list[str], labelled: bool = False,
@@ -200,4 +213,4 @@ def read_csv_readings(spark: SparkSession, paths: str | list[str], labelled: boo
         reader = reader.schema(columns + ", bad_line STRING") \
                        .option("columnNameOfCorruptRecord", "bad_line")
     rows = reader.csv(paths)
-    return rows.withColumn("file_name", base_name(F.input_file_name()))
+    return rows.withColumn("file_name", delivery_name(F.input_file_name()))

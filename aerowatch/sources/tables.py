@@ -9,7 +9,6 @@ a Parquet file or folder, or a data folder plus a table name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerowatch import schemas
 
@@ -68,11 +67,3 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def limits_from_rows(spark: SparkSession, rows=schemas.DEFAULT_LIMITS) -> DataFrame:
     """A limits table (decimal text) from literal rows, by default the standard limits."""
     return spark.createDataFrame(list(rows), schemas.LIMITS_TEXT)
-
-
-def labelled_from_readings(readings: DataFrame) -> DataFrame:
-    """Readings in the labelled layout with an unknown label, for scoring."""
-    return readings.select(
-        "id", "timestamp", "engine_id", "reading_type", "value",
-        F.lit(None).cast("int").alias("failure"),
-    )

@@ -11,7 +11,6 @@ epoch of the two output tables (see ``epochs``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowatch.sources import csv_files
@@ -21,6 +20,8 @@ VALID_SCHEMA = ("file_name STRING, line_no BIGINT, id BIGINT, timestamp TIMESTAM
                 "engine_id STRING, reading_type STRING, value DOUBLE")
 QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRING"
 
+FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 # Most files handed to one micro-batch; their paths are the only thing the
 # batch function brings to the driver.
 FILES_PER_BATCH = 16
@@ -31,9 +32,9 @@ def start_csv_ingest(spark: SparkSession, landing: str, output: str, quarantine:
                      files_per_batch: int = FILES_PER_BATCH,
                      available_now: bool = False) -> StreamingQuery:
     """Watch ``landing`` and ingest every new delivery file once."""
-    arrivals = (spark.readStream.schema("value STRING").option("lineSep", "\n")
-                .option("maxFilesPerTrigger", files_per_batch).text(landing)
-                .select(csv_files.plain_path(F.input_file_name()).alias("path")))
+    # Only the paths are selected, so the files' contents are not read here.
+    arrivals = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+                .option("maxFilesPerTrigger", files_per_batch).load(landing).select("path"))
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         paths = [r["path"] for r in batch.select("path").distinct().collect()]
