@@ -6,10 +6,11 @@ split into blocks of ids, and a merge rewrites only the blocks the delivery
 touches, as a new version of those blocks:
 
     <table>/data/version=<seq>-<attempt>/id_block=<b>/...
-    <table>/_deliveries/<seq>-<delivery>/   (commit marker: blocks and version)
+    <table>/_deliveries/<seq>-<delivery>-<attempt>/   (the version of every block)
 
-Files are only ever added. A delivery counts as merged once its marker is
-written; readers take, for every block, the newest committed version. A
+Files are only ever added. A delivery counts as merged once its list of
+block versions is written; readers take the newest list alone, so reading
+costs the same however many deliveries came before. A
 restart skips deliveries that have a marker, a merge cut short leaves only
 an uncommitted version that no reader sees, and repeating a delivery changes
 nothing.
@@ -18,16 +19,18 @@ nothing.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerowatch import schemas
+from aerowatch.streaming.epochs import folders, is_committed
 
 ID_BLOCK_WIDTH = 1 << 20
 READING_COLUMNS = ("id", "timestamp", "engine_id", "reading_type", "value", "source_file",
                    "received_at")
-MARKER_SCHEMA = "seq BIGINT, delivery STRING, version STRING, id_block BIGINT"
+VERSIONS_SCHEMA = "id_block BIGINT, version STRING"
 
 
 def id_block(width: int = ID_BLOCK_WIDTH) -> F.Column:
@@ -50,43 +53,40 @@ def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank", "_kept"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _commits(spark: SparkSession, table: str) -> list[str]:
+    """Folders of the lists of block versions, oldest first; their names hold the deliveries."""
+    return sorted(folders(spark, f"{table.rstrip('/')}/_deliveries"))
 
 
-def _markers(spark: SparkSession, table: str) -> list:
-    """The commit markers: one small row per merged delivery and touched block.
+def _delivery_of(commit: str) -> str:
+    return unquote(commit.split("-")[1])
 
-    Markers are table metadata (a few rows per delivery), not readings, so
-    they are read to the driver to plan the next merge.
-    """
-    path = f"{table.rstrip('/')}/_deliveries"
-    if not _exists(spark, path):
-        return []
-    return spark.read.schema(MARKER_SCHEMA).json(f"{path}/*").collect()
 
+def delivered(spark: SparkSession, table: str, delivery: str) -> bool:
+    """Whether ``delivery`` has already been merged into ``table``."""
+    deliveries = f"{table.rstrip('/')}/_deliveries"
+    return any(_delivery_of(c) == delivery and is_committed(spark, f"{deliveries}/{c}")
+               for c in _commits(spark, table))
 
-def _current_versions(markers: list) -> dict[int, tuple[int, str]]:
-    """Block to (seq, version) of its newest committed version."""
-    current: dict[int, tuple[int, str]] = {}
-    for m in markers:
-        if m["id_block"] is not None and m["seq"] > current.get(m["id_block"], (-1, ""))[0]:
-            current[m["id_block"]] = (m["seq"], m["version"])
-    return current
 
+def _current_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """Block to its newest committed version, from the newest completed list.
 
-def delivered(spark: SparkSession, table: str, delivery: str) -> bool:
-    """Whether ``delivery`` has already been merged into ``table``."""
-    return any(m["delivery"] == delivery for m in _markers(spark, table))
+    One entry per block of ids: table metadata that grows with the table's
+    id range (a million ids an entry), not with the deliveries.
+    """
+    for commit in reversed(_commits(spark, table)):
+        path = f"{table.rstrip('/')}/_deliveries/{commit}"
+        if is_committed(spark, path):
+            rows = spark.read.schema(VERSIONS_SCHEMA).json(path).collect()
+            return {r["id_block"]: r["version"] for r in rows}
+    return {}
 
 
-def _stored(spark: SparkSession, table: str, versions: dict[int, tuple[int, str]]) -> DataFrame:
+def _stored(spark: SparkSession, table: str, versions: dict[int, str]) -> DataFrame:
     """Rows of the given block versions, read straight from their folders."""
     data = f"{table.rstrip('/')}/data"
-    paths = [f"{data}/version={v}/id_block={b}" for b, (_, v) in sorted(versions.items())]
+    paths = [f"{data}/version={v}/id_block={b}" for b, v in sorted(versions.items())]
     if not paths:
         return spark.createDataFrame([], schemas.READINGS)
     return spark.read.schema(schemas.READINGS).option("basePath", data).parquet(*paths) \
@@ -95,28 +95,30 @@ def _stored(spark: SparkSession, table: str, versions: dict[int, tuple[int, str]
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The current readings table: every block at its newest committed version."""
-    return _stored(spark, table, _current_versions(_markers(spark, table)))
+    return _stored(spark, table, _current_versions(spark, table))
 
 
 def merge_delivery(spark: SparkSession, table: str, delivery: str, rows: DataFrame,
                    width: int = ID_BLOCK_WIDTH) -> bool:
     """Merge one delivery into ``table``; returns False when it was already merged."""
-    markers = _markers(spark, table)
-    if any(m["delivery"] == delivery for m in markers):
+    if delivered(spark, table, delivery):
         return False
-    seq = max((m["seq"] for m in markers), default=0) + 1
-    version = f"{seq:012d}-{uuid.uuid4().hex}"
+    seq = max((int(c.split("-")[0]) for c in _commits(spark, table)), default=0) + 1
+    attempt = uuid.uuid4().hex
+    version = f"{seq:012d}-{attempt}"
     incoming = rows.select(*READING_COLUMNS).withColumn("id_block", id_block(width))
     # Touched blocks are bounded by the id range of one delivery.
     touched = sorted(r["id_block"] for r in incoming.select("id_block").distinct().collect())
-    current = _current_versions(markers)
+    current = _current_versions(spark, table)
     existing = _stored(spark, table, {b: current[b] for b in touched if b in current})
     merged = merge_latest(existing, incoming.drop("id_block")) \
         .withColumn("id_block", id_block(width)).withColumn("version", F.lit(version))
     if touched:
-        merged.write.mode("append").partitionBy("version", "id_block") \
+        # One task writes each block, so a block is one file and not one per task.
+        merged.repartition("id_block").write.mode("append").partitionBy("version", "id_block") \
               .parquet(f"{table.rstrip('/')}/data")
-    marker_rows = [(seq, delivery, version, b) for b in touched] or [(seq, delivery, version, None)]
-    spark.createDataFrame(marker_rows, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists") \
-         .json(f"{table.rstrip('/')}/_deliveries/{seq:012d}-{uuid.uuid4().hex}")
+    versions = sorted({**current, **dict.fromkeys(touched, version)}.items())
+    name = quote(delivery, safe="").replace("-", "%2D")
+    spark.createDataFrame(versions, VERSIONS_SCHEMA).coalesce(1).write.mode("errorifexists") \
+         .json(f"{table.rstrip('/')}/_deliveries/{seq:012d}-{name}-{attempt}")
     return True
