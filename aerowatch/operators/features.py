@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from aerowatch.functions.columns import usable_value
 from aerowatch.operators.readings import latest_copy
 from aerowatch.operators.sequences import (
-    balanced_id_width,
+    balanced_range_chunks,
     fill_in_balanced_chunks,
     fill_nulls,
-    id_block_chunk,
 )
 from aerowatch.schemas import FEATURE_CHANNELS
 
@@ -67,17 +66,16 @@ def fill_snapshots(snapshots: DataFrame, channels: Sequence[str] = FEATURE_CHANN
     return fill_in_balanced_chunks(snapshots, channels, ("engine_id",), "timestamp", direction)
 
 
-def fill_by_id(rows: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,
-               block: int | None = None) -> DataFrame:
+def fill_by_id(rows: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS) -> DataFrame:
     """Ungrouped fill over all rows in id order: forward, then backward.
 
     Values cross from one engine to the next, as in a fill over one frame
-    sorted by id. The id order is cut into blocks of ``block`` ids (by
-    default about the square root of the id range); only one summary row per
-    block is carried across blocks.
+    sorted by id. The id order is cut into ranges of about equal row counts;
+    only one summary row per range is carried across them.
     """
-    chunk = id_block_chunk("id", block or balanced_id_width(rows))
-    return fill_nulls(rows, channels, (), ("id",), chunk, "both")
+    chunked = balanced_range_chunks(rows, ("id",))
+    return fill_nulls(chunked, channels, (), ("id",), None, "both",
+                      checkpoint_input=False).drop("_chunk")
 
 
 def complete_snapshots(labelled: DataFrame, channels: Sequence[str] = FEATURE_CHANNELS,

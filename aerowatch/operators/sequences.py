@@ -65,17 +65,21 @@ def balanced_day_chunks(df: DataFrame, partition_by: Sequence[str], timestamp: s
             .drop("_day", "_slices"))
 
 
-def balanced_id_width(df: DataFrame, column: str = "id", smallest: int = 1 << 16) -> int:
-    """A block width of about the square root of the id range (a power of two).
-
-    Blocks then hold about as many rows as there are blocks, which keeps both
-    the per-block windows and the single carry across blocks small.
+def balanced_range_chunks(df: DataFrame, order_by: Sequence[str],
+                          target_rows: int = CHUNK_TARGET_ROWS) -> DataFrame:
+    """Adds ``_chunk``: consecutive ranges of the ``order_by`` order with about equal row counts.
+
+    Range partitioning samples the values themselves, so a gap or a few far
+    outlying ids cannot crowd the other rows into one chunk. There are at
+    least as many chunks as shuffle partitions when the rows allow it. The
+    result is materialized, which fixes each row's chunk.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if row["lo"] is None:
-        return smallest
-    span = max(1, int(row["hi"]) - int(row["lo"]) + 1)
-    return max(smallest, 1 << math.ceil(math.log2(math.isqrt(span) + 1)))
+    rows = materialize(df)
+    n_rows = rows.count()
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = max(1, math.ceil(n_rows / target_rows), min(partitions, n_rows))
+    return materialize(rows.repartitionByRange(chunks, *order_by)
+                       .withColumn("_chunk", F.spark_partition_id()))
 
 
 def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
@@ -115,7 +119,7 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
     ``'both'`` a forward fill followed by a backward fill of what is left
     (only a key's leading nulls), in one pass. Values never cross keys.
     ``chunk`` must rise with the order; ``None`` uses a ``_chunk`` column
-    already on ``df``, which is kept. Filling twice equals filling once.
+    already on ``df``. Filling twice equals filling once.
     ``checkpoint_input=False`` skips the checkpoint when ``df`` is already
     cheap to read twice.
     """
@@ -129,23 +133,25 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
 
     up = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).asc() for c in order_by])
     down = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc() for c in order_by])
-    whole = up.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+    # A single column keeps the summary in a hash aggregate; a struct needs a sort.
+    position = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
     local_cols, summary_cols = {}, {}
     for c in columns:
         if forward:
             # Nearest earlier value inside the chunk, and the chunk's last value.
             local_cols[f"_fwd_{c}"] = F.last(c, ignorenulls=True).over(
                 up.rowsBetween(_UNBOUNDED, Window.currentRow))
-            summary_cols[f"_last_{c}"] = F.last(c, ignorenulls=True).over(whole)
+            summary_cols[f"_last_{c}"] = F.max_by(c, F.when(F.col(c).isNotNull(), position))
         if backward:
             # Nearest later value inside the chunk, and the chunk's first value.
             local_cols[f"_bwd_{c}"] = F.last(c, ignorenulls=True).over(
                 down.rowsBetween(_UNBOUNDED, Window.currentRow))
-            summary_cols[f"_first_{c}"] = F.first(c, ignorenulls=True).over(whole)
-    local = chunked.withColumns({**local_cols, **summary_cols})
+            summary_cols[f"_first_{c}"] = F.min_by(c, F.when(F.col(c).isNotNull(), position))
+    local = chunked.withColumns(local_cols)
 
-    # One row per key and chunk: the values each chunk hands to its neighbours.
-    ends = local.groupBy(*keys, "_chunk").agg(*[F.first(n).alias(n) for n in summary_cols])
+    # One row per key and chunk: the values each chunk hands to its neighbours,
+    # reduced within each task before the shuffle.
+    ends = chunked.groupBy(*keys, "_chunk").agg(*[v.alias(n) for n, v in summary_cols.items()])
     earlier = Window.partitionBy(*keys).orderBy(F.col("_chunk").asc()).rowsBetween(_UNBOUNDED, -1)
     later = Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(_UNBOUNDED, -1)
     carries = []
@@ -157,7 +163,7 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str
             carries.append(F.last(f"_first_{c}", ignorenulls=True).over(later)
                            .alias(f"_bwd_carry_{c}"))
     carried = ends.select(*keys, "_chunk", *carries)
-    joined = local.drop(*summary_cols).join(carried, [*keys, "_chunk"], "inner")
+    joined = local.join(carried, [*keys, "_chunk"], "inner")
 
     def filled(c: str) -> Column:
         candidates = []

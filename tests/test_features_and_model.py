@@ -183,3 +183,16 @@ def test_fill_in_sliced_days_equals_brute_force(spark, direction):
         expected.update({(key, o): i for i, (_, o, _) in
                          enumerate(sorted(r for r in rows if r[0] == key), 1)})
     assert {(r["k"], r["o"]): r["n"] for r in numbered} == expected
+
+
+def test_an_outlying_id_does_not_crowd_the_others_into_one_chunk(spark):
+    from aerowatch.operators.sequences import balanced_range_chunks
+
+    # Made-up ids: a hundred close together and one very far away.
+    ids = [*range(100), 10**15]
+    rows = spark.createDataFrame([(i, float(i) if i % 10 == 0 else None) for i in ids], "id long, v double")
+    chunked = balanced_range_chunks(rows, ("id",), target_rows=20)
+    sizes = [r["count"] for r in chunked.groupBy("_chunk").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) <= 50
+    filled = fill_nulls(chunked, ["v"], [], ["id"], None, "both", checkpoint_input=False)
+    assert {r["id"]: r["v"] for r in filled.collect()} == {i: float(min(i, 10**15) // 10 * 10) for i in ids}
