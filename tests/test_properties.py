@@ -31,15 +31,17 @@ def test_fleet_status_ignores_row_order_and_partitioning(spark, data_root):
         health.fleet_health(readings.coalesce(1), limits, roster, since).collect()
 
 
-def test_every_distinct_reading_lands_in_exactly_one_table(spark, data_root):
+def test_every_reading_lands_in_exactly_one_table(spark, data_root):
     from aerowatch.operators.quality import split_quarantine
 
     data_dir = str(data_root / "odd")
     readings = monitoring.load_readings(spark, data_dir)
     clean, quarantine = split_quarantine(readings, monitoring.load_engines(spark, data_dir))
-    distinct = readings.dropDuplicates()
-    assert clean.count() + quarantine.count() == distinct.count()
-    # Clean rows are exactly the distinct rows that pass every check.
-    assert clean.exceptAll(distinct).count() == 0
+    # Clean rows are stored rows, copies included; the rest are quarantined, each distinct row once.
+    assert clean.exceptAll(readings).count() == 0
+    rest = readings.exceptAll(clean)
+    assert clean.count() + rest.count() == readings.count()
+    assert clean.intersect(rest).count() == 0
+    assert quarantine.count() == rest.dropDuplicates().count() > 0
     assert clean.where(F.col("value").isNull() | F.isnan("value")).count() == 0
     assert quarantine.groupBy("id", "received_at").count().where("count > 1").count() == 0
