@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 # Colour names by severity: 0 green, 1 yellow, 2 red. -1 marks an engine
 # without usable data.
 GREEN, YELLOW, RED, NO_DATA = "green", "yellow", "red", "no_data"
-SEVERITY_BY_STATUS = {NO_DATA: -1, GREEN: 0, YELLOW: 1, RED: 2}
 
 _START_PATTERN = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$")
 

@@ -7,6 +7,8 @@ to another time.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +27,19 @@ def sample_times(readings: DataFrame, since=None) -> DataFrame:
     return rows.groupBy("engine_id", "timestamp").agg(F.count_distinct("id").alias("n_rows"))
 
 
-def sensor_series(readings: DataFrame) -> DataFrame:
+def sensor_series(readings: DataFrame, engines: Iterable[str] | None = None, since=None,
+                  channels: Iterable[str] | None = None) -> DataFrame:
     """Time-ordered points per engine and channel, numbered from 1.
 
     One point per distinct usable reading id (its latest copy), ordered by
     timestamp then id. Numbering is chunked by day (busy days cut into time
     slices) so a busy engine's series is numbered by many tasks in parallel.
+    ``engines``, ``since`` (inclusive) and ``channels`` choose the readings
+    before anything is de-duplicated or numbered, so they reach the scan.
     Output: engine_id, reading_type, point_no, timestamp, id, value.
     """
-    points = distinct_usable(readings, ("engine_id", "reading_type", "timestamp", "value"))
+    chosen = select_readings(readings, engines, since, channels)
+    points = distinct_usable(chosen, ("engine_id", "reading_type", "timestamp", "value"))
     keys = ("engine_id", "reading_type")
     numbered = number_in_balanced_chunks(points, keys, ("timestamp", "id"), "timestamp",
                                          name="point_no")

@@ -3,7 +3,8 @@
     python -m aerowatch.plans.cli fleet_health --data /data/fleet --output /data/out/fleet_health
     python -m aerowatch.plans.cli engine_health --data /data/fleet --set engine=engine_7 --show 20
 
-``--set name=value`` passes a job parameter (start time, engine, margin ...).
+``--set name=value`` passes a job parameter (start time, engine, margin ...);
+lists such as ``engines`` are separated by commas.
 With ``--output`` the result is written as Parquet to that new location; with
 ``--show`` the first rows are printed instead.
 """
@@ -58,8 +59,10 @@ def _parameters(job, pairs: list[str]) -> dict:
         name, _, value = pair.partition("=")
         if name not in accepted:
             raise SystemExit(f"unknown parameter {name!r}; accepted: {', '.join(accepted)}")
-        default = accepted[name].default
-        params[name] = float(value) if isinstance(default, float) else value
+        if "Iterable" in str(accepted[name].annotation):
+            params[name] = value.split(",")
+        else:
+            params[name] = float(value) if isinstance(accepted[name].default, float) else value
     return params
 
 

@@ -47,7 +47,7 @@ def load_engines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_result(df: DataFrame, output: str | None, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Write ``df`` to a new Parquet location when ``output`` is given, and return what was written."""
+    """Write ``df`` to a new Parquet location, if one is given, and return what was written."""
     if output:
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -111,51 +111,62 @@ def channel_status_report(spark: SparkSession, data_dir: str, start: str = MONIT
 
 
 def threshold_alerts_report(spark: SparkSession, data_dir: str,
-                            start: str = MONITORING_START) -> DataFrame:
+                            start: str = MONITORING_START,
+                            limits_path: str | None = None) -> DataFrame:
     """Breached limit sides per engine and channel, with extreme value and limit."""
-    ext = health.channel_extremes(load_readings(spark, data_dir), load_limits(spark, data_dir),
+    ext = health.channel_extremes(load_readings(spark, data_dir),
+                                  load_limits(spark, data_dir, limits_path),
                                   since=parse_start_time(start))
     return health.threshold_alerts(ext)
 
 
-def alert_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_messages_report(spark: SparkSession, data_dir: str,
+                          limits_path: str | None = None) -> DataFrame:
     """Alert text for every breached limit side over the whole time span."""
-    alerts = health.fleet_alerts(load_readings(spark, data_dir), load_limits(spark, data_dir))
+    alerts = health.fleet_alerts(load_readings(spark, data_dir),
+                                 load_limits(spark, data_dir, limits_path))
     return alerts.select("engine_id", "reading_type", "side", "value", "message")
 
 
 def engine_status_last_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
-                              margin: float = DEFAULT_MARGIN) -> DataFrame:
+                              margin: float = DEFAULT_MARGIN,
+                              limits_path: str | None = None) -> DataFrame:
     """Engine colour decided by its usable channel with the highest check order."""
-    channels = health.channel_status(load_readings(spark, data_dir), load_limits(spark, data_dir),
+    channels = health.channel_status(load_readings(spark, data_dir),
+                                     load_limits(spark, data_dir, limits_path),
                                      parse_start_time(start), margin)
     return health.engine_status(channels, policy="last").select("engine_id", "status")
 
 
 def engine_status_worst_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
-                               margin: float = DEFAULT_MARGIN) -> DataFrame:
+                               margin: float = DEFAULT_MARGIN,
+                               limits_path: str | None = None) -> DataFrame:
     """Engine colour as the worst of its channels."""
-    channels = health.channel_status(load_readings(spark, data_dir), load_limits(spark, data_dir),
+    channels = health.channel_status(load_readings(spark, data_dir),
+                                     load_limits(spark, data_dir, limits_path),
                                      parse_start_time(start), margin)
     return health.engine_status(channels, policy="worst").select("engine_id", "status")
 
 
-def limits_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def limits_table(spark: SparkSession, data_dir: str,
+                 limits_path: str | None = None) -> DataFrame:
     """The typed limits table."""
-    return load_limits(spark, data_dir)
+    return load_limits(spark, data_dir, limits_path)
 
 
 def warning_bands_report(spark: SparkSession, data_dir: str,
-                         margin: float = DEFAULT_MARGIN) -> DataFrame:
+                         margin: float = DEFAULT_MARGIN,
+                         limits_path: str | None = None) -> DataFrame:
     """Warning edges per channel and whether a green reading is possible."""
-    return warning_bands(load_limits(spark, data_dir), margin)
+    return warning_bands(load_limits(spark, data_dir, limits_path), margin)
 
 
-def attached_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def attached_thresholds(spark: SparkSession, data_dir: str,
+                        limits_path: str | None = None) -> DataFrame:
     """Every reading of a limited channel with its limits."""
     readings = load_readings(spark, data_dir).select(
         "id", "engine_id", "reading_type", "timestamp", "value")
-    return attach_thresholds(readings, load_limits(spark, data_dir)).select(
+    return attach_thresholds(readings, load_limits(spark, data_dir, limits_path)).select(
         "id", "engine_id", "reading_type", "timestamp", "value", "low", "high", "check_order")
 
 
@@ -174,65 +185,80 @@ def channel_values_report(spark: SparkSession, data_dir: str,
 
 
 def fleet_status_counts_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
-                               margin: float = DEFAULT_MARGIN) -> DataFrame:
+                               margin: float = DEFAULT_MARGIN,
+                               limits_path: str | None = None) -> DataFrame:
     """How many engines are red, yellow, green or without data."""
-    status = health.fleet_status(load_readings(spark, data_dir), load_limits(spark, data_dir),
+    status = health.fleet_status(load_readings(spark, data_dir),
+                                 load_limits(spark, data_dir, limits_path),
                                  load_engines(spark, data_dir), parse_start_time(start), margin)
     return health.fleet_status_counts(status)
 
 
 def aircraft_health_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
-                           margin: float = DEFAULT_MARGIN) -> DataFrame:
+                           margin: float = DEFAULT_MARGIN,
+                           limits_path: str | None = None) -> DataFrame:
     """Each aircraft's colour: the worst among its engines."""
     roster = load_engines(spark, data_dir)
-    status = health.fleet_status(load_readings(spark, data_dir), load_limits(spark, data_dir),
+    status = health.fleet_status(load_readings(spark, data_dir),
+                                 load_limits(spark, data_dir, limits_path),
                                  roster, parse_start_time(start), margin)
     return health.aircraft_health(status, roster)
 
 
 def status_by_engine_model_report(spark: SparkSession, data_dir: str,
                                   start: str = MONITORING_START,
-                                  margin: float = DEFAULT_MARGIN) -> DataFrame:
+                                  margin: float = DEFAULT_MARGIN,
+                                  limits_path: str | None = None) -> DataFrame:
     """Fleet colours per engine type, with shares."""
     roster = load_engines(spark, data_dir)
-    status = health.fleet_status(load_readings(spark, data_dir), load_limits(spark, data_dir),
+    status = health.fleet_status(load_readings(spark, data_dir),
+                                 load_limits(spark, data_dir, limits_path),
                                  roster, parse_start_time(start), margin)
     return health.status_by_engine_model(status, roster)
 
 
 def daily_fleet_status_report(spark: SparkSession, data_dir: str, margin: float = DEFAULT_MARGIN,
-                              output: str | None = None) -> DataFrame:
+                              output: str | None = None,
+                              limits_path: str | None = None) -> DataFrame:
     """Status history: each engine's colour per day from that day's readings."""
     result = health.daily_fleet_status(load_readings(spark, data_dir),
-                                       load_limits(spark, data_dir), margin)
+                                       load_limits(spark, data_dir, limits_path), margin)
     return write_result(result, output, partition_by=("day",))
 
 
 def flight_health_report(spark: SparkSession, data_dir: str,
-                         margin: float = DEFAULT_MARGIN) -> DataFrame:
+                         margin: float = DEFAULT_MARGIN,
+                         limits_path: str | None = None) -> DataFrame:
     """Each engine's colour within each delivered flight file."""
-    return health.flight_health(load_readings(spark, data_dir), load_limits(spark, data_dir),
+    return health.flight_health(load_readings(spark, data_dir),
+                                load_limits(spark, data_dir, limits_path),
                                 margin)
 
 
 def channel_status_all_time_report(spark: SparkSession, data_dir: str,
-                                   margin: float = DEFAULT_MARGIN) -> DataFrame:
+                                   margin: float = DEFAULT_MARGIN,
+                                   limits_path: str | None = None) -> DataFrame:
     """Channel colours over the whole span with the share of breaching readings."""
     return health.channel_status_all_time(load_readings(spark, data_dir),
-                                          load_limits(spark, data_dir), margin)
+                                          load_limits(spark, data_dir, limits_path), margin)
 
 
-def breaching_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def breaching_readings_report(spark: SparkSession, data_dir: str,
+                              limits_path: str | None = None) -> DataFrame:
     """Every distinct reading on or beyond its channel's limits."""
-    return health.breaching_readings(load_readings(spark, data_dir), load_limits(spark, data_dir))
+    return health.breaching_readings(load_readings(spark, data_dir),
+                                     load_limits(spark, data_dir, limits_path))
 
 
-def first_breach_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_breach_report(spark: SparkSession, data_dir: str,
+                        limits_path: str | None = None) -> DataFrame:
     """First crossing of each channel limit per engine, and the number of crossings."""
-    return health.first_breach(breaching_readings_report(spark, data_dir))
+    return health.first_breach(breaching_readings_report(spark, data_dir, limits_path))
 
 
 def alert_counts_by_channel_report(spark: SparkSession, data_dir: str,
-                                   start: str = MONITORING_START) -> DataFrame:
+                                   start: str = MONITORING_START,
+                                   limits_path: str | None = None) -> DataFrame:
     """Engines alerting per channel and side since ``start``."""
-    return health.alert_counts_by_channel(threshold_alerts_report(spark, data_dir, start))
+    alerts = threshold_alerts_report(spark, data_dir, start, limits_path)
+    return health.alert_counts_by_channel(alerts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowatch.functions.columns import parse_start_time
@@ -62,9 +64,12 @@ def sample_times_report(spark: SparkSession, data_dir: str,
     return series.sample_times(load_readings(spark, data_dir), parse_start_time(start))
 
 
-def sensor_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time-ordered, numbered series per engine and channel."""
-    return series.sensor_series(load_readings(spark, data_dir))
+def sensor_series_report(spark: SparkSession, data_dir: str,
+                         engines: Iterable[str] | None = None, start: str | None = None,
+                         channels: Iterable[str] | None = None) -> DataFrame:
+    """Time-ordered, numbered series per engine and channel, of all readings or the chosen ones."""
+    return series.sensor_series(load_readings(spark, data_dir), engines,
+                                parse_start_time(start) if start else None, channels)
 
 
 def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +117,11 @@ def channel_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engine_status_changes_report(spark: SparkSession, data_dir: str,
-                                 margin: float = 0.1) -> DataFrame:
+                                 margin: float = 0.1,
+                                 limits_path: str | None = None) -> DataFrame:
     """Days on which an engine's daily colour changed."""
-    daily = health.daily_fleet_status(load_readings(spark, data_dir), load_limits(spark, data_dir),
-                                      margin)
+    daily = health.daily_fleet_status(load_readings(spark, data_dir),
+                                      load_limits(spark, data_dir, limits_path), margin)
     return trends.status_changes(daily)
 
 
