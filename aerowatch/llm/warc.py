@@ -66,12 +66,18 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0) -> int:
     first = bounded_broadcast(materialize(
         pages.where(large).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
         .where("n > 1").drop("n")))
+    # Only rows that repeat a page_id have to be numbered; all others are written where they are read.
+    repeated = bounded_broadcast(materialize(
+        pages.groupBy("page_id").count().where("count > 1").select(F.col("page_id").alias("repeated"))))
+    repeats = F.col("page_id").eqNullSafe(F.col("repeated"))
     by_page = Window.partitionBy("page_id").orderBy("sha1", "url")
     by_payload = Window.partitionBy("page_id", "sha1").orderBy("url")
-    stored = F.col("first").isNull() | ((F.col("first") == F.col("page_id")) & (F.row_number().over(by_payload) == 1))
-    rows = (pages.join(first, "sha1", "left")
-            .withColumn("copy", F.row_number().over(by_page)).withColumn("stored", stored)
-            .select("page_id", "copy", "url", "html", "sha1", F.when(~F.col("stored"), F.col("first")).alias("first")))
+    numbered = (pages.join(repeated, repeats, "left_anti").withColumns({"copy": F.lit(1), "of_payload": F.lit(1)})
+                .unionByName(pages.join(repeated, repeats, "left_semi").withColumns(
+                    {"copy": F.row_number().over(by_page), "of_payload": F.row_number().over(by_payload)})))
+    stored = F.col("first").isNull() | ((F.col("first") == F.col("page_id")) & (F.col("of_payload") == 1))
+    rows = (numbered.join(first, "sha1", "left")
+            .select("page_id", "copy", "url", "html", "sha1", F.when(~stored, F.col("first")).alias("first")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, written = next(batches, None), 0
