@@ -274,6 +274,45 @@ def fleet_status_counts(status: DataFrame) -> DataFrame:
     return status.groupBy("status").agg(F.count(F.lit(1)).alias("n_engines"))
 
 
+def compare_limits(readings: DataFrame, limits: DataFrame, proposed: DataFrame, since=None,
+                   margin: float = 0.1) -> DataFrame:
+    """Every engine's worst colour under the current limits and under proposed ones.
+
+    Extremes do not depend on limits, so the readings are reduced once and the
+    few extremes are rated under both sets. An engine with usable readings in
+    one set only is ``no_data`` in the other.
+    Output: engine_id, status, proposed_status.
+    """
+    columns = ("reading_type", "low", "high")
+    both = (limits.select(*columns, F.lit(False).alias("proposed"))
+            .union(proposed.select(*columns, F.lit(True))))
+    extremes = (usable_readings(readings, since)
+                .join(bounded_broadcast(both.select("reading_type").distinct()), "reading_type", "left_semi")
+                .groupBy("engine_id", "reading_type")
+                .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+    rated = rate_channels(extremes.join(bounded_broadcast(both), "reading_type"), margin)
+    return rated.groupBy("engine_id").agg(
+        status_name(F.max(F.when(~F.col("proposed"), F.col("severity")))).alias("status"),
+        status_name(F.max(F.when(F.col("proposed"), F.col("severity")))).alias("proposed_status"))
+
+
+def limits_vs_failures(labelled: DataFrame, limits: DataFrame, margin: float = 0.1) -> DataFrame:
+    """Labelled snapshots counted by failure label and by the worst colour of their own values.
+
+    A snapshot is an engine and time with a labelled, usable reading of a
+    limited channel; its label is the highest among them.
+    Output: failure, status, n_snapshots.
+    """
+    rows = (usable_readings(labelled).where("failure is not null")
+            .select("engine_id", "timestamp", "reading_type", "failure",
+                    F.col("value").alias("min_value"), F.col("value").alias("max_value"))
+            .join(bounded_broadcast(limits), "reading_type"))
+    snapshots = rate_channels(rows, margin).groupBy("engine_id", "timestamp").agg(
+        F.max("failure").alias("failure"), F.max("severity").alias("severity"))
+    return snapshots.groupBy("failure", status_name(F.col("severity")).alias("status")).agg(
+        F.count(F.lit(1)).alias("n_snapshots"))
+
+
 def aircraft_health(status: DataFrame, roster: DataFrame) -> DataFrame:
     """Roll engine colours up to aircraft: the worst colour among its engines.
 

@@ -12,10 +12,18 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerowatch.operators.readings import select_readings
+from aerowatch.operators.readings import select_readings, usable_readings
 from aerowatch.operators.sequences import number_in_balanced_chunks
 from aerowatch.operators.stats import distinct_usable
 
+# Channels with a trend plot, in panel order, and their names in its title.
+PLOT_NAMES = {
+    "voltage": "Voltage",
+    "rotor_speed_rpm": "Rotor Speed (RPM)",
+    "thrust_newton": "Thrust (Newton)",
+    "temperature_celsius": "Temperature (Celsius)",
+}
+
 
 def sample_times(readings: DataFrame, since=None) -> DataFrame:
     """Distinct times each engine reported anything, with the ids reported then.
@@ -44,3 +52,19 @@ def sensor_series(readings: DataFrame, engines: Iterable[str] | None = None, sin
     numbered = number_in_balanced_chunks(points, keys, ("timestamp", "id"), "timestamp",
                                          name="point_no")
     return numbered.select("engine_id", "reading_type", "point_no", "timestamp", "id", "value")
+
+
+def engine_plot_data(readings: DataFrame, engine: str, since=None) -> DataFrame:
+    """The points of one engine's trend plots, by panel and then in time order.
+
+    Repeated rows give one point; different values at one time give one each.
+    Output: panel (from 1), title, timestamp, value.
+    """
+    points = usable_readings(select_readings(readings, [engine], since, PLOT_NAMES))
+    channel = F.col("reading_type")
+    panel, label = F.lit(None).cast("int"), F.lit(None).cast("string")
+    for number, (name, words) in enumerate(PLOT_NAMES.items(), start=1):
+        panel, label = F.when(channel == name, number).otherwise(panel), F.when(channel == name, words).otherwise(label)
+    title = F.concat(label, F.lit(" Readings : "), F.upper("engine_id"))
+    return (points.select(panel.alias("panel"), title.alias("title"), "timestamp", "value")
+            .distinct().orderBy("panel", "timestamp", "value"))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowatch.functions.columns import usable_value, with_decimal_text
+from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.operators.readings import latest_copy, usable_readings
+from aerowatch.operators.sequences import balanced_range_chunks, number_rows
 
 CHANNEL_KEYS = ("engine_id", "reading_type")
 
@@ -25,6 +27,22 @@ def distinct_usable(readings: DataFrame,
     return latest_copy(usable_readings(readings).select(*wanted))
 
 
+def exact_medians(rows: DataFrame, keys: tuple[str, ...], value: str, name: str) -> DataFrame:
+    """The exact median of ``value`` per ``keys``, as column ``name``.
+
+    An exact median aggregate would hold all of a key's values in one task.
+    Here the rows are range-partitioned by value and numbered, and only each
+    key's middle one or two are kept. ``rows`` needs an ``id``, which spreads
+    rows of equal value.
+    """
+    chunked = balanced_range_chunks(rows.select(*keys, value, "id"), [*keys, value, "id"])
+    numbered = number_rows(chunked, keys, [value], None, name="rank", checkpoint_input=False)
+    sizes = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    middle = F.col("rank").between(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)
+    return (numbered.join(bounded_broadcast(sizes), list(keys)).where(middle)
+            .groupBy(*keys).agg(F.avg(value).alias(name)))
+
+
 def channel_stats(readings: DataFrame) -> DataFrame:
     """Count, lowest, highest and mean usable value per engine and channel."""
     return distinct_usable(readings).groupBy(*CHANNEL_KEYS).agg(

@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerowatch.functions.columns import usable_value
 from aerowatch.operators.joins import bounded_broadcast
-from aerowatch.operators.stats import distinct_usable
+from aerowatch.operators.readings import latest_copy, select_readings, usable_readings
+from aerowatch.operators.stats import CHANNEL_KEYS, distinct_usable, exact_medians
+from aerowatch.session import materialize
+
+# Median absolute deviations of normally distributed values, times this, are standard deviations.
+MAD_SCALE = 1.4826
 
 
 def channel_trend(readings: DataFrame) -> DataFrame:
@@ -63,3 +69,46 @@ def outlier_readings(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
             .where(F.abs(F.col("z_score")) >= F.lit(threshold))
             .select("id", "engine_id", "reading_type", "timestamp", "value", "mean_value",
                     "z_score"))
+
+
+def outlier_readings_robust(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """Readings far from their engine and channel's median, which a few extremes cannot drag.
+
+    The distance is at least ``threshold`` times the scaled median absolute
+    deviation; where that is 0, every value off the median is an outlier. Each
+    id's latest copy counts, if its value is usable. Medians are exact.
+    Output: id, engine_id, reading_type, timestamp, value, median, mad.
+    """
+    rows = materialize(latest_copy(readings.select("id", *CHANNEL_KEYS, "timestamp", "value", "received_at"))
+                       .where(usable_value()).drop("received_at"))
+    medians = materialize(exact_medians(rows, CHANNEL_KEYS, "value", "median"))
+    apart = (rows.join(bounded_broadcast(medians), list(CHANNEL_KEYS))
+             .withColumn("distance", F.abs(F.col("value") - F.col("median"))))
+    deviations = materialize(exact_medians(apart, CHANNEL_KEYS, "distance", "mad"))
+    return (apart.join(bounded_broadcast(deviations), list(CHANNEL_KEYS))
+            .where((F.col("value") != F.col("median"))
+                   & (F.col("distance") >= F.lit(threshold * MAD_SCALE) * F.col("mad")))
+            .select("id", *CHANNEL_KEYS, "timestamp", "value", "median", "mad"))
+
+
+def model_input_drift(labelled: DataFrame, readings: DataFrame, channels: tuple[str, ...]) -> DataFrame:
+    """Level and spread of each model feature in the labelled and in the monitoring readings.
+
+    ``shift`` is the change of the mean in old standard deviations, null when
+    all old values are equal. Identical copies of a monitoring reading count
+    once.
+    Output: reading_type, old_n, old_mean, old_stddev, new_n, new_mean, new_stddev, shift.
+    """
+    def summary(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy("reading_type").agg(
+            F.count("value").alias(f"{prefix}_n"), F.avg("value").alias(f"{prefix}_mean"),
+            F.stddev_pop("value").alias(f"{prefix}_stddev"),
+            (F.min("value") < F.max("value")).alias(f"{prefix}_varies"))
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return usable_readings(select_readings(rows, channels=channels))
+
+    old = summary(usable(labelled).where("failure is not null"), "old")
+    new = summary(usable(readings).select("id", "engine_id", "timestamp", "reading_type", "value").distinct(), "new")
+    shift = F.when(F.col("old_varies"), (F.col("new_mean") - F.col("old_mean")) / F.col("old_stddev"))
+    return old.join(new, "reading_type").withColumn("shift", shift).drop("old_varies", "new_varies")

@@ -45,6 +45,14 @@ JOBS = {
     "channel_trend": reports.channel_trend_report,
     "engine_status_changes": reports.engine_status_changes_report,
     "outlier_readings": reports.outlier_readings_report,
+    "breach_episodes": monitoring.breach_episodes_report,
+    "failure_detection_delay": monitoring.failure_detection_delay_report,
+    "fleet_health_window": monitoring.fleet_health_window_report,
+    "limits_vs_failures": monitoring.limits_vs_failures_report,
+    "outlier_readings_robust": reports.outlier_readings_robust_report,
+    "model_input_drift": reports.model_input_drift_report,
+    "engine_plot_data": reports.engine_plot_data_report,
+    "csv_schema_inference": csv_files.csv_schema_inference_report,
     "csv_line_validation": csv_files.csv_line_validation_report,
     "failure_model_training": failure_model.failure_model_training,
     "failure_prediction": failure_model.failure_prediction,

@@ -8,16 +8,18 @@ that new location, which is how a scheduled run publishes its tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerowatch.functions.columns import parse_start_time
-from aerowatch.operators import health
+from aerowatch.functions.columns import ntz_literal, parse_start_time
+from aerowatch.operators import episodes, health
 from aerowatch.operators.readings import channel_values, select_readings
 from aerowatch.operators.thresholds import attach_thresholds, typed_limits, warning_bands
 from aerowatch.sources.tables import (
     read_engines,
+    read_labelled_readings,
     read_limits_text,
     read_readings,
     table_path,
@@ -27,6 +29,13 @@ from aerowatch.sources.tables import (
 MONITORING_START = "2024-03-08 00:00:00"
 # Warning edges lie this share inside each limit.
 DEFAULT_MARGIN = 0.1
+# Wider limits under discussion, as (low, high), to preview against the current ones.
+PROPOSED_LIMITS = {
+    "voltage": (280, 375),
+    "rotor_speed_rpm": (1000, 9000),
+    "thrust_newton": (50, 200),
+    "temperature_celsius": (8, 85),
+}
 
 
 def load_limits(spark: SparkSession, data_dir: str, limits_path: str | None = None) -> DataFrame:
@@ -73,6 +82,49 @@ def fleet_health_report(spark: SparkSession, data_dir: str, start: str = MONITOR
     return write_result(result, output)
 
 
+def fleet_health_window_report(spark: SparkSession, data_dir: str, start: str = "2024-03-12 18:00:00",
+                               end: str = "2024-03-14 06:00:00", margin: float = DEFAULT_MARGIN,
+                               limits_path: str | None = None) -> DataFrame:
+    """Fleet status from the readings taken between ``start`` and ``end``, both included."""
+    since, until = parse_start_time(start), parse_start_time(end)
+    readings = load_readings(spark, data_dir).where(F.col("timestamp") <= ntz_literal(until))
+    return health.fleet_health(readings, load_limits(spark, data_dir, limits_path),
+                               load_engines(spark, data_dir), since, margin)
+
+
+def limits_change_preview_report(spark: SparkSession, data_dir: str,
+                                 proposed: Mapping[str, tuple[float, float]] = PROPOSED_LIMITS,
+                                 start: str = MONITORING_START, margin: float = DEFAULT_MARGIN,
+                                 limits_path: str | None = None) -> DataFrame:
+    """Every engine's colour under the current limits and under ``proposed`` (channel: low, high)."""
+    rows = [(channel, float(low), float(high)) for channel, (low, high) in proposed.items()]
+    return health.compare_limits(
+        load_readings(spark, data_dir), load_limits(spark, data_dir, limits_path),
+        spark.createDataFrame(rows, "reading_type string, low double, high double"),
+        parse_start_time(start), margin)
+
+
+def limits_vs_failures_report(spark: SparkSession, data_dir: str, margin: float = DEFAULT_MARGIN,
+                              limits_path: str | None = None) -> DataFrame:
+    """Labelled snapshots by failure label and colour: missed failures and false alarms."""
+    labelled = read_labelled_readings(spark, table_path(data_dir, "labelled_readings"))
+    return health.limits_vs_failures(labelled, load_limits(spark, data_dir, limits_path), margin)
+
+
+def breach_episodes_report(spark: SparkSession, data_dir: str,
+                           limits_path: str | None = None) -> DataFrame:
+    """Incident log: stretches in which an engine's channel stayed on or beyond a limit."""
+    return episodes.breach_episodes(load_readings(spark, data_dir),
+                                    load_limits(spark, data_dir, limits_path))
+
+
+def failure_detection_delay_report(spark: SparkSession, data_dir: str,
+                                   limits_path: str | None = None) -> DataFrame:
+    """Whether the limits caught each labelled failure, and how long after its onset."""
+    labelled = read_labelled_readings(spark, table_path(data_dir, "labelled_readings"))
+    return episodes.failure_detection_delay(labelled, load_limits(spark, data_dir, limits_path))
+
+
 def fleet_health_last_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
                              margin: float = DEFAULT_MARGIN,
                              limits_path: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from aerowatch.plans.monitoring import (
     load_readings,
     write_result,
 )
+from aerowatch.schemas import FEATURE_CHANNELS
 from aerowatch.sources.tables import read_labelled_readings, table_path
 
 
@@ -129,3 +130,21 @@ def outlier_readings_report(spark: SparkSession, data_dir: str,
                             threshold: float = 4.0) -> DataFrame:
     """Readings far from their engine and channel's own mean."""
     return trends.outlier_readings(load_readings(spark, data_dir), threshold)
+
+
+def outlier_readings_robust_report(spark: SparkSession, data_dir: str,
+                                   threshold: float = 4.0) -> DataFrame:
+    """Readings far from their engine and channel's median."""
+    return trends.outlier_readings_robust(load_readings(spark, data_dir), threshold)
+
+
+def model_input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature has moved since the labelled flights."""
+    labelled = read_labelled_readings(spark, table_path(data_dir, "labelled_readings"))
+    return trends.model_input_drift(labelled, load_readings(spark, data_dir), FEATURE_CHANNELS)
+
+
+def engine_plot_data_report(spark: SparkSession, data_dir: str, engine: str = "engine_1",
+                            start: str = MONITORING_START) -> DataFrame:
+    """The points behind one engine's trend plots since ``start``."""
+    return series.engine_plot_data(load_readings(spark, data_dir), engine, parse_start_time(start))

@@ -95,6 +95,14 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+def delivered_time(text: Column) -> Column:
+    """The time a field states, or null if it is malformed or no real date and time."""
+    year, month, day, hour, minute, second = (
+        F.regexp_extract(text, TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7))
+    return F.when(text.rlike(TIMESTAMP_TEXT) & (hour <= 23) & (minute <= 59) & (second <= 59),
+                  F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``kind`` (header, blank, valid or the first broken rule) and typed fields.
 
@@ -113,11 +121,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     labelled = is_labelled_file(F.col("file_name"))
     id_text, ts_text, value_text, failure_text = (_field(fields, 0), _field(fields, 1),
                                                  _field(fields, 4), _field(fields, 5))
-    parts = [F.regexp_extract(ts_text, TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    timestamp = F.when(
-        ts_text.rlike(TIMESTAMP_TEXT) & (hour <= 23) & (minute <= 59) & (second <= 59),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    timestamp = delivered_time(ts_text)
     id_value = F.when(id_text.rlike(INTEGER_TEXT), id_text.try_cast("bigint"))
     value = F.when(value_text.rlike(DECIMAL_TEXT), value_text.try_cast("double"))
     field_count_ok = F.when(labelled, n.isin(5, 6)).otherwise(n == 5)
@@ -191,6 +195,41 @@ def csv_line_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_lines(lines).select("file_name", "line_no", "kind")
 
 
+def infer_columns(lines: DataFrame) -> DataFrame:
+    """Type of every column of every delivered file, from all its values.
+
+    ``inferred_type`` is the first of integer, decimal, timestamp and text that
+    every value fits; a column without values is text. ``n_missing`` counts the
+    lines in which the field is absent or empty. Fields beyond the header's are
+    ignored, blank lines are skipped, and a file without a header gives no rows.
+    Output: file_name, position (from 1), column_name, inferred_type, n_missing.
+    """
+    fields = (lines.withColumn("text", F.regexp_replace("line", r"\r\z", "")).where("text != ''")
+              .select("file_name", "line_no", F.posexplode(F.split("text", ",", -1)).alias("at", "field")))
+    value = F.nullif(F.col("field"), F.lit(""))
+    found = fields.where("line_no != 1").groupBy("file_name", "at").agg(
+        F.count(F.lit(1)).alias("n_fields"), F.count(value).alias("n_values"),
+        F.every(value.rlike(INTEGER_TEXT)).alias("integer"),
+        F.every(value.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")).alias("decimal"),
+        F.every(F.when(value.isNotNull(), delivered_time(value).isNotNull())).alias("timestamp"))
+    kind = F.lit("text")
+    for name in ("timestamp", "decimal", "integer"):
+        kind = F.when(F.col(name), name).otherwise(kind)
+    # Every line has a first field, so the fullest column tells a file's lines.
+    n_lines = F.max("n_fields").over(Window.partitionBy("file_name"))
+    return (fields.where("line_no = 1").join(found, ["file_name", "at"], "left")
+            .select("file_name", (F.col("at") + 1).alias("position"), F.col("field").alias("column_name"),
+                    kind.alias("inferred_type"),
+                    (F.coalesce(n_lines, F.lit(0)) - F.coalesce("n_values", F.lit(0))).alias("n_missing")))
+
+
+def csv_schema_inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column types of every stored delivery file, to see which depart from the expected schema."""
+    lines = read_csv_lines(spark, table_path(data_dir, "csv_lines")).dropDuplicates(
+        ["file_name", "line_no"])
+    return infer_columns(lines)
+
+
 def read_csv_readings(spark: SparkSession, paths: str | list[str], labelled: bool = False,
                       infer_schema: bool = False) -> DataFrame:
     """Delivered CSV files through Spark's own CSV reader, header skipped.
