@@ -27,7 +27,7 @@ LANDMARKS_PER_LANGUAGE = 32
 RIDGE = 1e-3
 # Texts scored in one matrix product, and characters coded at once.
 BATCH_TEXTS = 256
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
 UNKNOWN = "und"
 # Symbols are 1 for a gap, 2 to 27 for a-z, and 100 shared by all other letters;
 # as none is 0, codes of n-grams of different lengths differ.
