@@ -1,10 +1,15 @@
-"""Find lines that repeat an earlier line of the corpus, exactly or but for a few characters.
+"""Find lines that repeat an earlier line of the corpus, exactly or but for a few characters or words.
 
 Lines within ``edits`` edits of each other agree on a whole segment if one of
 them is cut into ``edits + 1`` segments. So every distinct line is indexed by
 its segments and its length, and probes the index with those of its substrings
 that can be a segment of a line at most ``edits`` shorter. Lines that meet are
 compared with a bit-parallel edit distance over the diagonals within the band.
+
+Lines may also differ in a share of their words, so the edits allowed rise with
+their length. Two such lines have a run of words in common whose least length is
+known. In every window of that length both pick the word sequence with the least
+hash, so they meet at one at least, and are compared in full.
 All of it is made of Spark SQL expressions.
 """
 
@@ -12,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowatch.operators.joins import bounded_broadcast
@@ -22,6 +27,11 @@ from aerowatch.session import materialize
 # differ more need no comparison. These letters are common in Latin script.
 COUNTED = ("e", "n", "t", "i")
 
+# Lines with at least so many allowed word edits are indexed alike.
+TOP_CLASS = 4
+# Stands for any place of a word sequence; places before it are told apart.
+LAST_PLACE = (1 << 16) - 1
+
 
 def _segment(line: Column, length: Column, i: int, edits: int, shift: int = 0) -> Column:
     """Hash of what stands in ``line`` where a line of ``length`` has its segment ``i``."""
@@ -73,6 +83,87 @@ def within_edits(chars_a: Column, chars_b: Column, edits: int) -> Column:
     return (F.abs(longer) <= edits) & (last.bitwiseAND(bit) != 0)
 
 
+def word_codes(line: Column) -> Column:
+    """The words between the spaces of a line, each as one four-byte character made of its hash."""
+    return F.unhex(F.array_join(F.transform(
+        F.split(line, " "), lambda w: F.hex(F.lit(0xF1000000) + F.xxhash64(w).bitwiseAND(F.lit(0xFFFFFF)))), ""))
+
+
+def shared_run(edits: int, words_per_edit: int) -> int:
+    """Words in a row that two lines have in common at least, if the shorter one allows ``edits`` or more."""
+    return -(-edits * (words_per_edit - 1) // (edits + 1))
+
+
+def picked_sequences(codes: Column, words_per_edit: int) -> Column:
+    """Picked word sequences of a line, for its own class and that of the shortest line it can match.
+
+    Each is a number with the sequence's hash in the upper 48 bits and its place in the others.
+    A line that repeats a sequence has each once, at any place.
+    """
+    n = (F.octet_length(codes) / 4).cast("int")
+    edits = F.floor(n / words_per_edit)
+    shortest = F.floor((n - edits) / words_per_edit)
+    k = F.least(edits, F.lit(TOP_CLASS))
+
+    def picked(k: int) -> Column:
+        run = shared_run(k, words_per_edit)
+        window = (run + 1) // 3  # sequences among which the one with the least hash is picked
+        width = run - window + 1
+        hashes = F.transform(F.sequence(F.lit(0), n - width), lambda i: F.xxhash64(
+            F.lit(k), F.substring(codes, i * 4 + 1, F.lit(4 * width))).bitwiseAND(F.lit(~LAST_PLACE))
+            .bitwiseOR(F.least(i, F.lit(LAST_PLACE)).cast("bigint")))
+        # In an array of its own, so that the hashes are computed once and not for every window.
+        return F.transform(F.array(hashes), lambda h: F.array_distinct(F.transform(
+            F.sequence(F.lit(1), n - run + 1), lambda i: F.array_min(F.slice(h, i, window)))))[0]
+
+    found = F.concat(*[F.when((k == c) | (F.least(shortest, F.lit(TOP_CLASS)) == c), picked(c))
+                       .otherwise(F.array().cast("array<bigint>")) for c in range(1, TOP_CLASS + 1)])
+    both = F.transform(F.array(found), lambda x: F.struct(x.alias("placed"), F.array_distinct(
+        F.transform(x, lambda p: p.bitwiseOR(F.lit(LAST_PLACE)))).alias("once")))
+    return F.transform(both, lambda x: F.when(F.size(x["once"]) < F.size(x["placed"]), x["once"]).otherwise(x["placed"]))[0]
+
+
+def changed_in_words(distinct: DataFrame, words_per_edit: int) -> DataFrame:
+    """``id`` of every line that differs from an earlier one in at most one of ``words_per_edit`` words.
+
+    ``distinct`` has ``id``, ``first`` and ``codes`` of every distinct line. A
+    line is compared with the first line at each of its keys, and only if none
+    of these is near with the others, so that many copies of one line cost
+    little more than their number.
+    """
+    keyed = (distinct.where(F.octet_length("codes") >= 4 * words_per_edit)
+             .select("first", (F.octet_length("codes") / 4).cast("int").alias("n"),
+                     F.explode(picked_sequences(F.col("codes"), words_per_edit)).alias("picked"))
+             .select(F.shiftright("picked", 16).alias("key"), F.struct(
+                 "first.*", "n", F.col("picked").bitwiseAND(F.lit(LAST_PLACE)).cast("int").alias("at")).alias("line")))
+    by_key = Window.partitionBy("key")
+    shared = materialize(keyed.withColumn("head", F.min("line").over(by_key)).withColumn("tail", F.max("line").over(by_key))
+                         .where("head != tail").select("key", "line", "head"))
+
+    def place(line: str) -> Column:
+        return F.struct(F.col(line)["doc_id"].alias("doc_id"), F.col(line)["line_no"].alias("line_no"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """Of pairs of lines ``early`` and ``late``, the late ones that are near."""
+        allowed = F.floor(F.least("early.n", "late.n") / words_per_edit)
+        met = materialize(pairs.where((place("early") < place("late")) & (F.abs(F.col("early.n") - F.col("late.n")) <= allowed)
+                                      & ((F.abs(F.col("early.at") - F.col("late.at")) <= allowed)
+                                         | (F.greatest("early.at", "late.at") == LAST_PLACE)))
+                          .select(place("early").alias("early"), place("late").alias("late"), allowed.cast("int").alias("allowed"))
+                          .distinct())
+        codes = distinct.select("first", "id", F.col("codes").cast("string").alias("codes"))
+        return materialize(
+            met.join(codes.select(F.col("first").alias("early"), F.col("codes").alias("a")), "early")
+            .join(codes.select(F.col("first").alias("late"), F.col("codes").alias("b"), "id"), "late")
+            .where(F.expr("levenshtein(a, b, allowed) >= 0")).select("late", "id").distinct())
+
+    with_first = near(shared.select(F.col("head").alias("early"), F.col("line").alias("late")))
+    others = (shared.where(place("line") != place("head")).withColumn("late", place("line"))
+              .join(with_first.select("late"), "late", "left_anti").select("key", F.col("line").alias("late")))
+    earlier = shared.where(place("line") != place("head")).select("key", F.col("line").alias("early"))
+    return with_first.select("id").union(near(earlier.join(others, "key")).select("id")).distinct()
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character: its place, text and 128-bit id."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -81,12 +172,14 @@ def text_lines(docs: DataFrame) -> DataFrame:
                     F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("id")))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, words_per_edit: int = 10) -> DataFrame:
     """``doc_id``, ``n_lines`` and ``repeated``: the numbers of its lines that repeat an earlier one.
 
     Earlier is by ``doc_id``, then by line. Lines are numbered from 0 at every
     line feed; blank ones never count. Lines of fewer than ``min_chars``
     characters must be equal, longer ones may differ in ``edits`` characters.
+    Lines may also differ in one word (changed, added or left out) for every
+    ``words_per_edit`` (4 or more) words of the shorter one.
     ``docs`` needs ``doc_id`` and ``text``. Null and blank texts have no lines;
     rows that repeat a ``doc_id`` are taken for one document.
     """
@@ -97,8 +190,9 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> Data
     distinct = materialize(
         lines.withColumn("keys", F.when(long, F.struct(
             index_keys(F.col("line"), edits).alias("index"), probe_keys(F.col("line"), edits).alias("probe"),
-            F.array(*counts).alias("counts"))))
-        .groupBy("id").agg(F.min("place").alias("first"), F.any_value("keys").alias("keys"), F.count("*").alias("n")))
+            F.array(*counts).alias("counts")))).withColumn("codes", word_codes(F.col("line")))
+        .groupBy("id").agg(F.min("place").alias("first"), F.any_value("keys").alias("keys"),
+                           F.any_value("codes").alias("codes"), F.count("*").alias("n")))
 
     index = distinct.select(F.col("id").alias("id_a"), F.col("first").alias("first_a"),
                             F.col("keys.counts").alias("counts_a"), F.explode("keys.index").alias("key_a"))
@@ -115,10 +209,11 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20) -> Data
                         .select("id", F.split("line", "").alias("chars")))  # stored, as every step reads them
     near = materialize(
         pairs.join(texts.toDF("early", "early_chars"), "early").join(texts.toDF("late", "late_chars"), "late")
-        .where(within_edits(F.col("early_chars"), F.col("late_chars"), edits)).select("late").distinct())
+        .where(within_edits(F.col("early_chars"), F.col("late_chars"), edits)).select(F.col("late").alias("id")).distinct())
+    near = materialize(near.union(changed_in_words(distinct, words_per_edit)).distinct())
 
     told = bounded_broadcast(materialize(
-        distinct.join(near.select(F.col("late").alias("id"), F.lit(True).alias("near")), "id", "left")
+        distinct.join(near.select("id", F.lit(True).alias("near")), "id", "left")
         .where("n > 1 or near").select("id", "first", F.coalesce("near", F.lit(False)).alias("near"))))
     by_doc = (lines.select("id", "place").join(told, "id", "left")
               .select("place.*", F.coalesce(F.col("near") | (F.col("place") != F.col("first")), F.lit(False)).alias("again"))

@@ -106,7 +106,7 @@ def warc_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of every document that repeat an earlier line of the corpus, but for one character at most."""
+    """The lines of every document that repeat an earlier line, but for one character or one word in ten at most."""
     return line_dedup.repeated_lines(table(spark, data_dir, "documents")).withColumn("n_repeated", F.size("repeated"))
 
 

@@ -172,6 +172,32 @@ def test_repeated_lines_equal_brute_force(spark, edits):
             x for k, x in enumerate(texts[row["doc_id"]].split("\n")) if k not in again))
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    line = "Flight 512 left the gate at noon with all of its doors shut and both engines on time"
+    texts = [line, line.replace("512", "90731"), line.replace("gate", "hangar").replace("noon", "midnight"),
+             " ".join([line] * 3), " ".join([line, line.replace("gate", "hangar"), line.replace("noon ", "")])]
+    found = line_dedup.repeated_lines(table(spark, texts)).where("size(repeated) > 0")
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 4]
+
+
+@pytest.mark.parametrize("words_per_edit", [4, 7])
+def test_changed_words_equal_brute_force(spark, words_per_edit):
+    rng = random.Random(words_per_edit)
+    lines = []
+    for _ in range(12):
+        line = rng.choices(["one", "two", "é", "four", "five", ""], k=rng.randrange(3, 50))
+        for _ in range(12):
+            lines.append(["x", *line, "x"])
+            for _ in range(rng.randrange(5)):
+                k = rng.randrange(len(line) + 1)
+                line = line[:k] + rng.choice([[], ["new"], ["two"]]) + line[k + rng.randrange(2):]
+    rng.shuffle(lines)
+    found = line_dedup.repeated_lines(table(spark, [" ".join(x) for x in lines]), min_chars=1000, words_per_edit=words_per_edit)
+    expected = [i for i, line in enumerate(lines) if any(
+        distance(line, x) <= min(len(line), len(x)) // words_per_edit for x in lines[:i])]
+    assert sorted(r["doc_id"] for r in found.where("size(repeated) > 0").collect()) == expected
+
+
 def test_empty_tables_stay_empty(spark):
     empty, benchmark = table(spark, []), spark.createDataFrame([], "item_id long, text string")
     assert quality_rules.quality_counts(empty).count() == 0
