@@ -87,17 +87,24 @@ class LanguageModel:
         columns[self.vocabulary] = np.arange(len(self.vocabulary))
         return columns
 
-    def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Score of each language for each text, and whether the text has a letter."""
+    def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score of each language for each text, whether the text has a letter, and the share of its n-grams in any landmark."""
         held = np.zeros((len(texts), len(self.vocabulary) + 1), dtype=np.float32)
         letters = np.zeros(len(texts), dtype=bool)
+        strange = np.empty(0, np.int64)  # row and code of the distinct n-grams in no landmark
         for rows, symbols, codes in coded(texts):
             letters[rows[symbols != GAP]] = True
             for size in (1, 2, 3):
-                held[rows, self.columns[codes & (BASE ** size - 1)]] = 1
+                grams = codes & (BASE ** size - 1)
+                columns = self.columns[grams]
+                held[rows, columns] = 1
+                new = columns == len(self.vocabulary)
+                strange = np.union1d(strange, rows[new] * BASE ** 3 + grams[new])
         held = held[:, :-1]
+        known = held.sum(axis=1)
+        known /= np.maximum(1, known + np.bincount(strange // BASE ** 3, minlength=len(texts)))
         norms = np.sqrt(np.maximum(1, held.sum(axis=1, keepdims=True)))
-        return (held @ self.landmarks / norms) @ self.coefficients, letters
+        return (held @ self.landmarks / norms) @ self.coefficients, letters, known
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
@@ -139,11 +146,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, vocabulary, landmarks, coefficients.astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_known: float = 0.0) -> DataFrame:
     """``docs`` with a struct column ``language`` (replaced if it exists): ``lang`` and ``score``.
 
     ``score`` runs from 0 to 1. A text that is null or has no letter is ``und``
-    with score 0, as is every text when the model knows no language.
+    with score 0, as is every text when the model knows no language, and one of
+    whose distinct n-grams less than the share ``min_known`` occurs in the landmarks.
     """
     @F.arrow_udf("struct<lang: string, score: double>")
     def language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -151,8 +159,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, values = [], []
             for at in range(0, len(column), BATCH_TEXTS):
                 texts = [t or "" for t in column.slice(at, BATCH_TEXTS).to_pylist()]
-                scores, letters = model.scores(texts)
-                known = letters & bool(model.languages)
+                scores, letters, familiar = model.scores(texts)
+                known = letters & bool(model.languages) & (familiar >= min_known)
                 best = scores.argmax(axis=1) if model.languages else np.zeros(len(texts), int)
                 names += [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
                 values += [min(1.0, max(0.0, (float(s[b]) + 1) / 2)) if k else 0.0

@@ -13,16 +13,16 @@ from aerowatch.llm import decontaminate, jaccard_join, language_id, queries, sha
 from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.session import materialize
 
-# Texts whose best language scores lower are in none of the known ones.
-MIN_LANGUAGE_SCORE = 0.3
+# Texts of whose n-grams a smaller share occurs in the landmarks are in no known language.
+# Held-out labelled texts have 0.89 at least; Finnish, Turkish and Polish have 0.5 to 0.7.
+MIN_KNOWN_NGRAMS = 0.8
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, null texts and texts in no language that the labels name."""
     model = language_id.fit_languages(docs)
-    found = F.col("language")
-    return (language_id.identify_languages(docs, model)
-            .where((found["lang"] != language_id.UNKNOWN) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    return (language_id.identify_languages(docs, model, MIN_KNOWN_NGRAMS)
+            .where(F.col("language.lang") != language_id.UNKNOWN)
             .select(*docs.columns))
 
 

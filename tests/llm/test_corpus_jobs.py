@@ -167,6 +167,22 @@ def test_header_filters_reach_the_archive_reader(spark, tmp_path):
     assert warc.read_warc(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_texts_in_other_languages_are_dropped(spark, data_root):
+    import corpus_pipeline
+
+    given = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")).where("lang is not null and text rlike '[a-z]{3}'")
+    rng = random.Random(8)
+    foreign = ["Все люди рождаются свободными и равными в своем достоинстве и правах", "人人生而自由,在尊严和权利上一律平等",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan",
+               "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar",
+               "".join(rng.choices("abcdefghijklmnopqrstuvwxyz   ", k=300))]
+    others = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(foreign)], "doc_id long, text string")
+    docs = given.unionByName(others, allowMissingColumns=True)
+    kept = [r["doc_id"] for r in corpus_pipeline.in_known_language(spark, docs, "").select("doc_id").collect()]
+    assert min(kept) >= 0 and len(kept) >= 0.98 * given.count()
+
+
 def test_pipeline_keeps_columns_and_shards_what_is_left(spark, data_root):
     import corpus_pipeline
 
