@@ -15,11 +15,14 @@ SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
-# Target shares of the languages within each domain, and of the domains.
+# Target shares of the languages within each domain, and of the domains. Texts without a
+# language or in any other share one small part, however many they are.
+OTHER_LANGUAGES = "other"
+LANGUAGE_SHARES = {"en": 0.49, "de": 0.196, "fr": 0.196, "es": 0.098, OTHER_LANGUAGES: 0.02}
 MIX_WEIGHTS = {
     ("core",): 0.6, ("long_tail",): 0.4,
     **{(domain, lang): share for domain in ("core", "long_tail")
-       for lang, share in (("en", 0.5), ("de", 0.2), ("fr", 0.2), ("es", 0.1))},
+       for lang, share in LANGUAGE_SHARES.items()},
 }
 MIX_BUDGET = 0.8
 # Sources of the core domain; all others are the long tail.
@@ -86,7 +89,8 @@ def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """Documents drawn to the target shares of domains, languages and sources."""
     domain = F.when(F.col("source").isin(CORE_SOURCES), "core").otherwise("long_tail")
-    return mixing.mix_to_weights(docs, [domain, F.col("lang"), F.col("source")], MIX_WEIGHTS, MIX_BUDGET)
+    language = F.when(F.col("lang").isin(list(LANGUAGE_SHARES)), F.col("lang")).otherwise(OTHER_LANGUAGES)
+    return mixing.mix_to_weights(docs, [domain, language, F.col("source")], MIX_WEIGHTS, MIX_BUDGET)
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo
 from tokenizers import Tokenizer
 
-from aerowatch.llm import chat_format, mixing, shards, token_files, warc
+from aerowatch.llm import chat_format, mixing, queries, shards, token_files, warc
 from aerowatch.llm.files import list_files, new_file
 from odd_texts import ODD_TEXTS
 
@@ -133,6 +133,15 @@ def test_mixture_meets_budgets_with_a_seeded_prefix(spark):
     assert mixing.mix_to_weights(docs.limit(0), [F.col("lang")], {}).count() == 0
 
 
+def test_unlabelled_texts_get_a_small_share(spark):
+    langs = ["en", "de", None, "en", "de", "xx"]
+    docs = spark.createDataFrame([(i, "word", langs[i % 6], f"src{i % 2 * 20}") for i in range(6000)],
+                                 "doc_id long, text string, lang string, source string")
+    drawn = [r["lang"] for r in queries.mixed(docs).collect()]
+    assert sum(lang not in ("en", "de") for lang in drawn) < 0.04 * len(drawn)
+    assert drawn.count("en") > 2 * drawn.count("de")
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://example.org/{i}\r\nX: y", t) for i, t in enumerate(ODD_TEXTS + ["WARC/1.1\r\n\r\n" * 3, "x" * 300_000])]
     pages += [(0, "again", None), (50, None, "word")]
