@@ -126,22 +126,22 @@ class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins across white space.
 
     Most words of a corpus come again and again, so their ids are remembered.
-    Texts that hold a special token are encoded whole.
+    Texts that hold a special token, in any case, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().translate(LOWER) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words, whole = [], {}
         for k, text in enumerate(texts):
-            data = text.encode()
+            data = text.encode().translate(LOWER)
             if any(s in data for s in self.special):
                 whole[k] = self.tokenizer.encode(text, add_special_tokens=False).ids
                 data = b""
-            words.append(STOP.sub(rb" \1", data.translate(LOWER)).split())
+            words.append(STOP.sub(rb" \1", data).split())
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         new = list(set().union(*words).difference(self.known))

@@ -61,7 +61,7 @@ def test_blocks_round_trip():
 def test_token_files_hold_the_tokenizers_ids(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_BYTES", 300)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ODD_TEXTS + ["It's a Test. Don't, 'S x.. y., É. ΑΣ. İ", "a <|endoftext|> b", "long " * 40_000, "é . ́"]
+    texts = ODD_TEXTS + ["It's a Test. Don't, 'S x.. y., É. ΑΣ. İ", "a <|endoftext|> b", "a <|ENDOFTEXT|> b <|EndOfText|>", "long " * 40_000, "é . ́"]
     docs = spark.createDataFrame([(90 - i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1)], "doc_id long, text string, ids int")
     counts = token_files.write_token_files(docs, f"file:{tmp_path}/ids", path, end_id=2)
     rows = sorted(token_files.read_token_files(spark, f"file:{tmp_path}/ids", counts).collect())
