@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowatch.llm import (chat_format, decontaminate, jaccard_join, language_id, line_dedup, mixing, quality_rules,
-                           shards, token_files, warc)
+from aerowatch.llm import (chat_format, decontaminate, jaccard_join, language_id, line_dedup, merkle, mixing,
+                           quality_rules, shards, token_files, warc)
 from aerowatch.session import fresh_folder, materialize
 
 SHARDS = 40
@@ -117,3 +117,22 @@ def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations with their roles repaired, rendered for training."""
     return chat_format.format_chats(table(spark, data_dir, "conversations"))
+
+
+def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certify all documents, and check them after the text of every fifth has been lower-cased."""
+    docs = table(spark, data_dir, "documents")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lower).otherwise(F.col("text"))
+    parts = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    manifest = merkle.build_manifest(docs.select(
+        "source", F.col("doc_id").alias("key"), merkle.row_digest(*parts, F.col("text")).alias("leaf"),
+        merkle.row_digest(*parts, changed).alias("presented")))
+
+    def text(digest: str) -> Column:
+        return F.lower(F.hex(digest))
+
+    return merkle.check_rows(manifest).select(
+        F.col("key").alias("doc_id"), text("leaf").alias("leaf"), text("subroot").alias("subroot"),
+        F.lit((manifest.root() or b"").hex()).alias("root"), text("proof_digest").alias("proof_sha256"),
+        text("folded").alias("folded_root"), "verified")
