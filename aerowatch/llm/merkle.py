@@ -20,16 +20,15 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerowatch.llm.numbering import numbered
 from aerowatch.session import materialize
 
 FAN = 16
 # Levels of nodes in a full block, the leaves among them.
 BLOCK_LEVELS = 4
-# Rows numbered by one task.
-RUN_ROWS = 1 << 18
 DIGEST = 32
 
 STEPS = pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())]))
@@ -120,19 +119,6 @@ def row_digest(*columns: Column) -> Column:
         F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with ``place``, gapless from 0 within each ``tree`` by ``order``, and ``total``, the rows of the tree."""
-    runs = materialize(rows.repartitionByRange(1 + rows.count() // RUN_ROWS, "tree", *order)
-                       .withColumn("run", F.spark_partition_id()))
-    earlier = Window.partitionBy("tree").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (runs.groupBy("tree", "run").agg(F.count("*").alias("n"))
-               .select("tree", "run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
-                       F.sum("n").over(Window.partitionBy("tree")).alias("total")))
-    within = Window.partitionBy("tree", "run").orderBy(*order)
-    return (runs.withColumn("number", F.row_number().over(within)).join(offsets, ["tree", "run"])
-            .withColumn("place", F.col("offset") + F.col("number") - 1).drop("run", "number", "offset"))
-
-
 def _block_of(place: str) -> Column:
     return F.floor(F.col(place) / block_leaves()).alias("block")
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowatch.llm import (chat_format, decontaminate, jaccard_join, language_id, line_dedup, merkle, mixing,
-                           quality_rules, shards, token_files, warc)
+from aerowatch.llm import (chat_format, decontaminate, divergence, jaccard_join, language_id, line_dedup, merkle,
+                           mixing, quality_rules, shards, token_files, warc)
 from aerowatch.session import fresh_folder, materialize
 
 SHARDS = 40
@@ -136,3 +136,8 @@ def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), text("leaf").alias("leaf"), text("subroot").alias("subroot"),
         F.lit((manifest.root() or b"").hex()).alias("root"), text("proof_digest").alias("proof_sha256"),
         text("folded").alias("folded_root"), "verified")
+
+
+def divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and by which terms."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))

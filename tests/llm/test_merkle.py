@@ -8,7 +8,7 @@ from hashlib import sha256
 
 import numpy as np
 
-from aerowatch.llm import merkle, queries
+from aerowatch.llm import merkle, numbering, queries
 from odd_texts import ODD_TEXTS
 
 
@@ -63,7 +63,7 @@ def test_every_node_has_one_place_near_its_children():
 
 
 def test_report_equals_a_plain_tree(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merkle, "RUN_ROWS", 1000)
+    monkeypatch.setattr(numbering, "RUN_ROWS", 1000)
     rng = random.Random(1)
     sources = ["a"] * 4200 + [f"s{k}" for k in range(20)] + [None, "", "é", "Z"]
     rows = [(k, s, rng.choice([None, "en", ""]), rng.choice([None, 0, -3]), rng.choice([*ODD_TEXTS, "Capital Letters"]))
