@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowatch.llm import (chat_format, decontaminate, divergence, jaccard_join, language_id, line_dedup, merkle,
-                           mixing, quality_rules, shards, token_files, warc)
+                           mixing, neighbours, quality_rules, shards, token_files, warc)
 from aerowatch.session import fresh_folder, materialize
 
 SHARDS = 40
@@ -141,3 +141,8 @@ def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the sources of each language are in their words, and by which terms."""
     return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
