@@ -85,7 +85,7 @@ def _build(table: pa.Table) -> pa.Table:
     """The transducer of one block of the vocabulary."""
     table = table.sort_by("place")
     made = build_transducer(table["term"].cast(pa.binary()).to_pylist())
-    return pa.table({"first": [table["place"][0].as_py()], "start": [made.start],
+    return pa.table({"first": [table["place"][0].as_py()], "start": [made.start], "size": [made.size],
                      **{c: [getattr(made, c).tobytes()] for c in ("keys", "targets", "skipped", "final")}})
 
 
@@ -96,16 +96,16 @@ def transducers(terms: DataFrame) -> Iterator[tuple[int, Transducer]]:
     blocks = (terms.groupBy(chunk.alias("chunk")).agg(F.sum(F.octet_length("term")).alias("bytes"))
               .select("chunk", F.floor(F.coalesce(F.sum("bytes").over(earlier), F.lit(0)) / VOCABULARY_BYTES).alias("block")))
     made = materialize(terms.withColumn("chunk", chunk).join(blocks, "chunk").select("block", "place", "term")
-                       .groupBy("block").applyInArrow(_build, "first bigint, start bigint, keys binary, targets binary, "
+                       .groupBy("block").applyInArrow(_build, "first bigint, start bigint, size bigint, keys binary, targets binary, "
                                                               "skipped binary, final binary"))
     for row in made.toLocalIterator():
         yield row["first"], Transducer(*(np.frombuffer(row[c], np.int64) for c in ("keys", "targets", "skipped")),
-                                       np.frombuffer(row["final"], bool), row["start"])
+                                       np.frombuffer(row["final"], bool), row["start"], row["size"])
 
 
 def count_terms(docs: DataFrame, transducer: Transducer) -> DataFrame:
     """``lang``, ``source``, ``ordinal`` and partial counts ``n`` of all terms of the transducer."""
-    terms = max(1, int(transducer.skipped.max(initial=0)) + len(transducer.final))  # above every ordinal
+    size = max(1, transducer.size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,15 +116,15 @@ def count_terms(docs: DataFrame, transducer: Transducer) -> DataFrame:
             for first, last, data, owner, starts, ends in terms_of(batch.column("text").cast(pa.binary()).to_pylist()):
                 ordinal = transducer.ordinals(data, starts, ends)
                 known = ordinal >= 0
-                found.append(np.unique(group[first:last][owner[known]] * terms + ordinal[known], return_counts=True))
+                found.append(np.unique(group[first:last][owner[known]] * size + ordinal[known], return_counts=True))
             if not found:
                 continue
             keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
             n = np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(langs, pa.string()).take(pa.array(keys // terms // len(sources))),
-                pa.array(sources, pa.string()).take(pa.array(keys // terms % len(sources))),
-                pa.array(keys % terms), pa.array(n)], ["lang", "source", "ordinal", "n"])
+                pa.array(langs, pa.string()).take(pa.array(keys // size // len(sources))),
+                pa.array(sources, pa.string()).take(pa.array(keys // size % len(sources))),
+                pa.array(keys % size), pa.array(n)], ["lang", "source", "ordinal", "n"])
     return docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, ordinal bigint, n bigint")
 
 

@@ -21,6 +21,7 @@ class Transducer:
     skipped: np.ndarray  # terms that come before those behind the transition
     final: np.ndarray  # whether a term ends at the state
     start: int
+    size: int  # number of terms
 
     def ordinals(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Ordinal of each term ``data[start:end]``; -1 for terms outside the vocabulary."""
@@ -79,4 +80,4 @@ def build_transducer(terms: Iterable[bytes]) -> Transducer:
             rows.append((state << 8 | byte, target, before))
             before += terms_below[target]
     table = np.array(sorted(rows), np.int64).reshape(-1, 3)
-    return Transducer(*table.T.copy(), np.array([key[0] for key in states], bool), start)
+    return Transducer(*table.T.copy(), np.array([key[0] for key in states], bool), start, terms_below[start])

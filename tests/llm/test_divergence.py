@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aerowatch.llm import divergence, queries
 from aerowatch.llm.transducer import build_transducer
@@ -57,6 +58,17 @@ def test_report_equals_plain_counting(spark, tmp_path, monkeypatch, vocabulary_b
     assert {tuple(r) for r in found} == expected(rows) and len(found) == len(expected(rows))
 
 
+def test_many_terms_with_equal_ends(spark):
+    letters = "abcdefgh"
+    terms = [a + b + c for a in letters for b in letters for c in letters]  # 512 terms, few states
+    rows = [(" ".join(terms), lang, source) for lang in ("de", "en") for source in ("a", "b") for _ in range(15)]
+    counted = divergence.count_terms(spark.createDataFrame(rows, "text string, lang string, source string"),
+                                     build_transducer([t.encode() for t in terms]))
+    found = {(r["lang"], r["source"], r["ordinal"]): r["n"] for r in counted.groupBy("lang", "source", "ordinal")
+             .agg(F.sum("n").alias("n")).collect()}
+    assert found == {(lang, source, k): 15 for lang in ("de", "en") for source in ("a", "b") for k in range(512)}
+
+
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], "text string, lang string, source string")).isEmpty()
 
@@ -70,6 +82,7 @@ def test_transducer_numbers_terms_and_shares_ends():
     data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
     place = {t: k for k, t in enumerate(terms)}
     found = made.ordinals(data, ends - [len(t) for t in texts], ends)
+    assert made.size == len(terms)
     assert found.tolist() == [place.get(t, -1) for t in texts]
     ends_of = lambda prefix: frozenset(t[len(prefix):] for t in terms if t.startswith(prefix))
     assert len(made.final) == len({ends_of(t[:k]) for t in terms for k in range(len(t) + 1)})  # none could be merged
