@@ -7,9 +7,11 @@ that can be a segment of a line at most ``edits`` shorter. Lines that meet are
 compared with a bit-parallel edit distance over the diagonals within the band.
 
 Lines may also differ in a share of their words, so the edits allowed rise with
-their length. Two such lines have a run of words in common whose least length is
-known. In every window of that length both pick the word sequence with the least
-hash, so they meet at one at least, and are compared in full.
+their length. As many edits cut a line into one segment more, and the longest of
+these has a known least length. Segments move when words are added, so instead
+of probing every shift, both lines sample their word sequences alike and meet at
+one within that segment. Lines that meet, and whose words have similar parities,
+are compared with a bit-parallel edit distance over whole words.
 All of it is made of Spark SQL expressions.
 """
 
@@ -31,6 +33,12 @@ COUNTED = ("e", "n", "t", "i")
 TOP_CLASS = 4
 # Stands for any place of a word sequence; places before it are told apart.
 LAST_PLACE = (1 << 16) - 1
+# Words of a sequence, if the segments are long enough.
+SEQUENCE_WORDS = 4
+# Words that may be out of step in two lines of over 300 words; shorter ones allow fewer edits.
+MAX_BAND = 30
+# Places of lines, of some bytes each, that may be sent to every executor to fetch their texts.
+WANTED_LINES = 500_000
 
 
 def _segment(line: Column, length: Column, i: int, edits: int, shift: int = 0) -> Column:
@@ -83,85 +91,148 @@ def within_edits(chars_a: Column, chars_b: Column, edits: int) -> Column:
     return (F.abs(longer) <= edits) & (last.bitwiseAND(bit) != 0)
 
 
-def word_codes(line: Column) -> Column:
-    """The words between the spaces of a line, each as one four-byte character made of its hash."""
-    return F.unhex(F.array_join(F.transform(
-        F.split(line, " "), lambda w: F.hex(F.lit(0xF1000000) + F.xxhash64(w).bitwiseAND(F.lit(0xFFFFFF)))), ""))
+def word_hashes(line: Column) -> Column:
+    """A hash of each of the words between the spaces of a line."""
+    return F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
+
+
+def word_parity(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of words fall on it; one edit changes two at most."""
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def word_edits(longer: Column, shorter: Column, band: Column) -> Column:
+    """Edit distance of two arrays, over the diagonals up to ``band`` (30 at most) off the main one.
+
+    Bit ``r`` of a state stands for the row ``r - band`` below the current
+    column: ``up`` and ``down`` tell where the distance rises or falls from row
+    to row. A column takes a few operations on whole states. The distance is
+    followed along the diagonal that ends in the last cell. It is never below
+    the true one, and equal to it if the words are at most ``band`` places out of step.
+    """
+    one = F.lit(1).cast("bigint")
+
+    def shifted(x: Column, by: Column) -> Column:
+        return F.call_function("shiftleft", x, by.cast("int"))
+
+    full = shifted(one, 2 * band + 1) - 1
+    off = F.size(longer) - F.size(shorter)
+
+    def column(state: Column, j: Column) -> Column:
+        equal = F.aggregate(F.sequence(F.lit(0), 2 * band), F.lit(0).cast("bigint"), lambda bits, r: bits.bitwiseOR(
+            F.when(F.get(longer, j + r - band) == F.get(shorter, j), shifted(one, r)).otherwise(F.lit(0).cast("bigint"))))
+
+        def moved(x: Column) -> Column:
+            same = ((x["equal"].bitwiseAND(x["up"]) + x["up"]).bitwiseXOR(x["up"])
+                    .bitwiseOR(x["equal"]).bitwiseOR(x["down"]).bitwiseAND(full))
+            right = x["down"].bitwiseOR(full - same.bitwiseOR(x["up"]))
+            below = F.shiftright(same, 1)
+            return F.struct(
+                same.bitwiseAND(x["up"]).bitwiseOR(full - below.bitwiseOR(right)).alias("up"),
+                below.bitwiseAND(right).alias("down"),
+                (x["edits"] + 1 - F.call_function("shiftright", same, (band + off).cast("int")).bitwiseAND(one)).alias("edits"))
+
+        return F.transform(F.array(F.struct(equal.alias("equal"), state["up"].alias("up"), state["down"].alias("down"),
+                                            state["edits"].alias("edits"))), moved)[0]
+
+    start = F.struct((full - (shifted(one, band) - 1)).alias("up"), F.lit(0).cast("bigint").alias("down"),
+                     off.cast("bigint").alias("edits"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(shorter) - 1), start, column)["edits"]
 
 
 def shared_run(edits: int, words_per_edit: int) -> int:
-    """Words in a row that two lines have in common at least, if the shorter one allows ``edits`` or more."""
+    """Words in a row that two lines have in common at least, if the shorter one allows ``edits`` or more.
+
+    That many edits cut the shorter line into one segment more, and the longest is no shorter than the average.
+    """
     return -(-edits * (words_per_edit - 1) // (edits + 1))
 
 
-def picked_sequences(codes: Column, words_per_edit: int) -> Column:
-    """Picked word sequences of a line, for its own class and that of the shortest line it can match.
+def segment_keys(words: Column, words_per_edit: int) -> Column:
+    """Keys of a line's sampled word sequences, for its own class and that of the shortest line it can match.
 
-    Each is a number with the sequence's hash in the upper 48 bits and its place in the others.
-    A line that repeats a sequence has each once, at any place.
+    Of every run of words that an untouched segment must have, the sequence
+    with the least hash is taken. So both lines take the same one of a segment
+    that they share, wherever it has moved. A key has the hash in the upper 48
+    bits and the place in the others; a line that repeats a sequence has each
+    once, at any place.
     """
-    n = (F.octet_length(codes) / 4).cast("int")
+    n = F.size(words)
     edits = F.floor(n / words_per_edit)
-    shortest = F.floor((n - edits) / words_per_edit)
-    k = F.least(edits, F.lit(TOP_CLASS))
+    classes = F.array_distinct(F.array(*[F.least(k, F.lit(TOP_CLASS)).cast("int")
+                                         for k in (edits, F.floor((n - edits) / words_per_edit))]))
 
-    def picked(k: int) -> Column:
+    def sampled(k: int) -> Column:
         run = shared_run(k, words_per_edit)
-        window = (run + 1) // 3  # sequences among which the one with the least hash is picked
-        width = run - window + 1
+        width = min(run, SEQUENCE_WORDS)
         hashes = F.transform(F.sequence(F.lit(0), n - width), lambda i: F.xxhash64(
-            F.lit(k), F.substring(codes, i * 4 + 1, F.lit(4 * width))).bitwiseAND(F.lit(~LAST_PLACE))
+            *[F.get(words, i + x) for x in range(width)]).bitwiseAND(F.lit(~LAST_PLACE))
             .bitwiseOR(F.least(i, F.lit(LAST_PLACE)).cast("bigint")))
-        # In an array of its own, so that the hashes are computed once and not for every window.
-        return F.transform(F.array(hashes), lambda h: F.array_distinct(F.transform(
-            F.sequence(F.lit(1), n - run + 1), lambda i: F.array_min(F.slice(h, i, window)))))[0]
+        # In an array of its own, so that the hashes are computed once and not for every run.
+        return F.transform(F.array(hashes), lambda h: F.transform(
+            F.sequence(F.lit(1), n - run + 1), lambda i: F.array_min(F.slice(h, i, run - width + 1))))[0]
 
-    found = F.concat(*[F.when((k == c) | (F.least(shortest, F.lit(TOP_CLASS)) == c), picked(c))
-                       .otherwise(F.array().cast("array<bigint>")) for c in range(1, TOP_CLASS + 1)])
+    none = F.array().cast("array<bigint>")
+    found = F.array_distinct(F.concat(*[
+        F.when(F.array_contains(classes, c), sampled(c)).otherwise(none) for c in range(1, TOP_CLASS + 1)]))
     both = F.transform(F.array(found), lambda x: F.struct(x.alias("placed"), F.array_distinct(
         F.transform(x, lambda p: p.bitwiseOR(F.lit(LAST_PLACE)))).alias("once")))
     return F.transform(both, lambda x: F.when(F.size(x["once"]) < F.size(x["placed"]), x["once"]).otherwise(x["placed"]))[0]
 
 
-def changed_in_words(distinct: DataFrame, words_per_edit: int) -> DataFrame:
-    """``id`` of every line that differs from an earlier one in at most one of ``words_per_edit`` words.
+def changed_in_words(distinct: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
+    """``first``, the place of every line that differs from an earlier one in at most one of ``words_per_edit`` words.
 
-    ``distinct`` has ``id``, ``first`` and ``codes`` of every distinct line. A
-    line is compared with the first line at each of its keys, and only if none
-    of these is near with the others, so that many copies of one line cost
-    little more than their number.
+    ``distinct`` has ``first`` and ``words`` (``n``, ``parity`` and ``keys``) of
+    every distinct line. A line is compared with the first line at each of its
+    keys, and only if none of these is near with the others, so that many
+    copies of one line cost little more than their number.
     """
-    keyed = (distinct.where(F.octet_length("codes") >= 4 * words_per_edit)
-             .select("first", (F.octet_length("codes") / 4).cast("int").alias("n"),
-                     F.explode(picked_sequences(F.col("codes"), words_per_edit)).alias("picked"))
-             .select(F.shiftright("picked", 16).alias("key"), F.struct(
-                 "first.*", "n", F.col("picked").bitwiseAND(F.lit(LAST_PLACE)).cast("int").alias("at")).alias("line")))
+    keyed = (distinct.where("words is not null")
+             .select("first", "words.n", F.explode("words.keys").alias("key"))
+             .select(F.shiftright("key", 16).alias("key"), F.struct(
+                 "first.*", "n", F.col("key").bitwiseAND(F.lit(LAST_PLACE)).cast("int").alias("at")).alias("line")))
     by_key = Window.partitionBy("key")
-    shared = materialize(keyed.withColumn("head", F.min("line").over(by_key)).withColumn("tail", F.max("line").over(by_key))
-                         .where("head != tail").select("key", "line", "head"))
+    shared = (keyed.withColumn("head", F.min("line").over(by_key)).withColumn("tail", F.max("line").over(by_key))
+              .where("head != tail").select("key", "line", "head"))
+    shared = materialize(shared)
+    parity = distinct.where("words is not null").select("first", F.col("words.parity").alias("parity"))
 
     def place(line: str) -> Column:
         return F.struct(F.col(line)["doc_id"].alias("doc_id"), F.col(line)["line_no"].alias("line_no"))
 
+    # The parities of all lines that share a key, so that most pairs need no look at their words.
+    members = materialize(shared.select(place("line").alias("first")).distinct().join(parity, "first"))
+    shared = materialize(shared.withColumn("first", place("line")).join(members, "first")
+                         .join(members.toDF("head_first", "head_parity"), place("head") == F.col("head_first"))
+                         .select("key", "line", "parity", "head", "head_parity"))
+
     def near(pairs: DataFrame) -> DataFrame:
         """Of pairs of lines ``early`` and ``late``, the late ones that are near."""
         allowed = F.floor(F.least("early.n", "late.n") / words_per_edit)
+        alike = F.bit_count(F.col("early_parity").bitwiseXOR(F.col("late_parity"))) <= 2 * allowed
         met = materialize(pairs.where((place("early") < place("late")) & (F.abs(F.col("early.n") - F.col("late.n")) <= allowed)
                                       & ((F.abs(F.col("early.at") - F.col("late.at")) <= allowed)
-                                         | (F.greatest("early.at", "late.at") == LAST_PLACE)))
+                                         | (F.greatest("early.at", "late.at") == LAST_PLACE)) & alike)
                           .select(place("early").alias("early"), place("late").alias("late"), allowed.cast("int").alias("allowed"))
                           .distinct())
-        codes = distinct.select("first", "id", F.col("codes").cast("string").alias("codes"))
-        return materialize(
-            met.join(codes.select(F.col("first").alias("early"), F.col("codes").alias("a")), "early")
-            .join(codes.select(F.col("first").alias("late"), F.col("codes").alias("b"), "id"), "late")
-            .where(F.expr("levenshtein(a, b, allowed) >= 0")).select("late", "id").distinct())
-
-    with_first = near(shared.select(F.col("head").alias("early"), F.col("line").alias("late")))
-    others = (shared.where(place("line") != place("head")).withColumn("late", place("line"))
-              .join(with_first.select("late"), "late", "left_anti").select("key", F.col("line").alias("late")))
-    earlier = shared.where(place("line") != place("head")).select("key", F.col("line").alias("early"))
-    return with_first.select("id").union(near(earlier.join(others, "key")).select("id")).distinct()
+        wanted = bounded_broadcast(met.select(F.explode(F.array("early", "late")).alias("place")).distinct(), WANTED_LINES)
+        words = materialize(lines.join(wanted, "place", "left_semi").select("place", word_hashes(F.col("line")).alias("words")))
+        a_longer = F.size("a") >= F.size("b")
+        edits = word_edits(F.when(a_longer, F.col("a")).otherwise(F.col("b")),
+                           F.when(a_longer, F.col("b")).otherwise(F.col("a")), F.least("allowed", F.lit(MAX_BAND)))
+        both = (met.join(words.toDF("early", "a"), "early").join(words.toDF("late", "b"), "late")
+                .where(F.abs(F.size("a") - F.size("b")) <= MAX_BAND))
+        return materialize(both.where(edits <= F.col("allowed")).select(F.col("late").alias("first")).distinct())
+
+    with_head = near(shared.select(F.col("head").alias("early"), F.col("head_parity").alias("early_parity"),
+                                   F.col("line").alias("late"), F.col("parity").alias("late_parity")))
+    rest = shared.where(place("line") != place("head"))
+    others = (rest.withColumn("first", place("line")).join(with_head, "first", "left_anti")
+              .select("key", F.col("line").alias("late"), F.col("parity").alias("late_parity")))
+    earlier = rest.select("key", F.col("line").alias("early"), F.col("parity").alias("early_parity"))
+    return with_head.union(near(earlier.join(others, "key"))).distinct()
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -186,13 +257,17 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, words_p
     docs = docs.select("doc_id", "text")
     lines = text_lines(docs)
     counts = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(x), F.lit(""))) for x in COUNTED]
-    long = F.char_length("line") >= min_chars
+    n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    # A changed character changes two words at most, so lines that allow enough changed words need no other keys.
+    by_chars = (F.char_length("line") >= min_chars) & (n <= (2 * words_per_edit + 1) * edits)
+    by_words = F.transform(F.array(word_hashes(F.col("line"))), lambda w: F.struct(
+        F.size(w).alias("n"), word_parity(w).alias("parity"), segment_keys(w, words_per_edit).alias("keys")))[0]
     distinct = materialize(
-        lines.withColumn("keys", F.when(long, F.struct(
+        lines.withColumn("keys", F.when(by_chars, F.struct(
             index_keys(F.col("line"), edits).alias("index"), probe_keys(F.col("line"), edits).alias("probe"),
-            F.array(*counts).alias("counts")))).withColumn("codes", word_codes(F.col("line")))
+            F.array(*counts).alias("counts")))).withColumn("words", F.when(n >= words_per_edit, by_words))
         .groupBy("id").agg(F.min("place").alias("first"), F.any_value("keys").alias("keys"),
-                           F.any_value("codes").alias("codes"), F.count("*").alias("n")))
+                           F.any_value("words").alias("words"), F.count("*").alias("n")))
 
     index = distinct.select(F.col("id").alias("id_a"), F.col("first").alias("first_a"),
                             F.col("keys.counts").alias("counts_a"), F.explode("keys.index").alias("key_a"))
@@ -210,7 +285,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, words_p
     near = materialize(
         pairs.join(texts.toDF("early", "early_chars"), "early").join(texts.toDF("late", "late_chars"), "late")
         .where(within_edits(F.col("early_chars"), F.col("late_chars"), edits)).select(F.col("late").alias("id")).distinct())
-    near = materialize(near.union(changed_in_words(distinct, words_per_edit)).distinct())
+    changed = changed_in_words(distinct, lines, words_per_edit).join(distinct.select("first", "id"), "first").select("id")
+    near = materialize(near.union(changed).distinct())
 
     told = bounded_broadcast(materialize(
         distinct.join(near.select("id", F.lit(True).alias("near")), "id", "left")
@@ -226,7 +302,8 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, words_p
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``docs`` with the lines that ``repeated_lines`` found taken out of ``text``."""
-    found = repeated.where(F.size("repeated") > 0).select("doc_id", F.col("repeated").alias("_repeated")).distinct()
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated", i))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(found, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    found = repeated.where(F.size("repeated") > 0).select(F.col("doc_id").alias("id"), "repeated").distinct()
+    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("repeated", i))
+    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return (docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("id"), "left")
+            .select(F.col("row").withField("text", text).alias("row")).select("row.*"))

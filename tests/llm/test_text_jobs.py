@@ -209,3 +209,27 @@ def test_null_ids_give_the_hash_of_nothing(spark):
     hits = decontaminate.benchmark_hits(table(spark, ["abc"]), spark.createDataFrame([(None, "abc")], "item_id long, text string"))
     listed = F.array_join(decontaminate.hit_items(F.col("benchmark_hits")).cast("array<string>"), ",")
     assert hits.select(F.sha2(listed, 256)).first()[0] == hashlib.sha256(b"").hexdigest()
+
+
+def test_word_edits_equal_brute_force(spark):
+    rng = random.Random(8)
+    pairs = []
+    for _ in range(300):
+        a = rng.choices("abcd", k=rng.randrange(1, 25))
+        b = list(a)
+        for _ in range(rng.randrange(6)):
+            k = rng.randrange(len(b) + 1)
+            b[k:k + rng.randrange(2)] = rng.choice([[], ["x"], ["a"]])
+        if b:
+            pairs.append((*sorted((a, b), key=len, reverse=True), rng.choice([abs(len(a) - len(b)) + 1, 6, 30])))
+    frame = spark.createDataFrame(pairs, "a array<string>, b array<string>, band int").coalesce(1)
+    found = frame.select("a", "b", "band", line_dedup.word_edits(F.col("a"), F.col("b"), F.col("band")).alias("d")).collect()
+    for a, b, band, d in found:
+        true = distance(a, b)
+        assert d >= true and (d == true or true > band), (a, b, band)
+
+
+def test_cleaned_documents_keep_their_columns(spark):
+    docs = spark.createDataFrame([(1, "a\nb", "x"), (2, "a\nc", "y"), (3, None, "z")], "doc_id long, text string, repeated string")
+    cleaned = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
+    assert sorted(map(tuple, cleaned.collect())) == [(1, "a\nb", "x"), (2, "c", "y"), (3, None, "z")]
