@@ -141,6 +141,15 @@ def word_edits(longer: Column, shorter: Column, band: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(shorter) - 1), start, column)["edits"]
 
 
+def edits_within(longer: Column, shorter: Column, allowed: Column) -> Column:
+    """``word_edits`` if they are ``allowed``, else any larger number; the costly distance is only taken in doubt."""
+    band = F.least(allowed, F.lit(MAX_BAND))
+    strange = F.size(F.array_except(longer, shorter))
+    changed = F.size(F.filter(F.zip_with(longer, shorter, lambda x, y: x.eqNullSafe(y)), lambda same: ~same))
+    return (F.when((F.size(longer) - F.size(shorter) > band) | (strange > allowed), allowed + 1)
+            .when(changed <= allowed, changed).otherwise(word_edits(longer, shorter, band)))
+
+
 def shared_run(edits: int, words_per_edit: int) -> int:
     """Words in a row that two lines have in common at least, if the shorter one allows ``edits`` or more.
 
@@ -219,12 +228,14 @@ def changed_in_words(distinct: DataFrame, lines: DataFrame, words_per_edit: int)
                           .distinct())
         wanted = bounded_broadcast(met.select(F.explode(F.array("early", "late")).alias("place")).distinct(), WANTED_LINES)
         words = materialize(lines.join(wanted, "place", "left_semi").select("place", word_hashes(F.col("line")).alias("words")))
-        a_longer = F.size("a") >= F.size("b")
-        edits = word_edits(F.when(a_longer, F.col("a")).otherwise(F.col("b")),
-                           F.when(a_longer, F.col("b")).otherwise(F.col("a")), F.least("allowed", F.lit(MAX_BAND)))
         both = (met.join(words.toDF("early", "a"), "early").join(words.toDF("late", "b"), "late")
-                .where(F.abs(F.size("a") - F.size("b")) <= MAX_BAND))
-        return materialize(both.where(edits <= F.col("allowed")).select(F.col("late").alias("first")).distinct())
+                .select("late", "allowed", F.array_sort(F.array(*[
+                    F.struct((-F.size(c)).alias("n"), F.col(c).alias("words")) for c in ("a", "b")])).alias("lines")))
+        # Bound to a variable, so that the plan holds each line once.
+        edits = F.transform(F.array(F.struct("allowed", F.col("lines")[0]["words"].alias("a"), F.col("lines")[1]["words"].alias("b"))),
+                            lambda x: edits_within(x["a"], x["b"], x["allowed"]))[0]
+        return materialize(materialize(both.select("late", "allowed", edits.alias("edits"))).where("edits <= allowed")
+                           .select(F.col("late").alias("first")).distinct())
 
     with_head = near(shared.select(F.col("head").alias("early"), F.col("head_parity").alias("early_parity"),
                                    F.col("line").alias("late"), F.col("parity").alias("late_parity")))
