@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowatch.llm.words import utf8
+from aerowatch.llm.words import slices, utf8
 from aerowatch.session import materialize
 
 # Patterns of one automaton (about 10 MB). A larger benchmark is scanned for in blocks.
@@ -81,8 +81,10 @@ def find_items(texts: Column, block: dict[bytes, set[int]]) -> Column:
             automaton.add_word(pattern, (n, items))
         automaton.make_automaton()
         for column in columns:
-            data, ends = utf8(column)
-            rows = [scan(data[a:b].tobytes(), automaton) for a, b in zip(ends, ends[1:])]
+            rows = []
+            for piece in slices(column):
+                data, ends = utf8(piece)
+                rows += [scan(data[a:b].tobytes(), automaton) for a, b in zip(ends, ends[1:])]
             yield pa.array([{"n_words": n, "words": _spans(w), "chars": _spans(c)} for n, w, c in rows], FOUND)
     return found(texts)
 

@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -226,14 +225,18 @@ def linked_within(sets: list[np.ndarray], tiles: np.ndarray, threshold: int) ->
 
 
 def _links(width: int, threshold: int):
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, family in rows.groupby(["family", "left", "right"], sort=False):
-            family = family.drop_duplicates("id")
-            ids = family["id"].to_numpy()
-            sets = list(shingle_sets(pa.array(family["text"], pa.large_string()), width))
-            found += [(ids[a], ids[b]) for a, b in linked_within(sets, family["tile"].to_numpy(), threshold)]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    """Links within each pair of tiles that a task compares, one pair after the other."""
+    def links(table: pa.Table) -> pa.Table:
+        ids, family, left, right, tile = (table[c].to_numpy() for c in ("id", "family", "left", "right", "tile"))
+        order = np.lexsort((ids, right, left, family))
+        same = [c[order][1:] == c[order][:-1] for c in (family, left, right)]
+        found = [np.empty((0, 2), np.int64)]
+        for rows in np.split(order, np.flatnonzero(~(same[0] & same[1] & same[2])) + 1) if len(order) else ():
+            rows = rows[np.unique(ids[rows], return_index=True)[1]]
+            texts = table["text"].take(pa.array(rows)).cast(pa.large_string()).combine_chunks()
+            linked = linked_within(list(shingle_sets(texts, width)), tile[rows], threshold)
+            found.append(ids[rows][np.array(linked, np.int64).reshape(-1, 2)])
+        return pa.table(list(np.concatenate(found).T), names=["a", "b"])
     return links
 
 
@@ -254,11 +257,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
     ``docs`` needs ``doc_id`` (bigint) and ``text``; other columns are ignored.
-    ``threshold`` is the least Jaccard similarity of linked texts, in percent.
+    ``threshold`` is the least Jaccard similarity of linked texts, in percent,
+    above 50: sets that differ more need not meet. Lower ones are refused.
     ``component_id`` is the smallest ``doc_id`` that links lead to. A null or
     wordless text has no shingles and is alone; an empty table gives no rows.
     Rows with a null ``doc_id`` come back without a component.
     """
+    if not 50 < threshold <= 100:
+        raise ValueError(f"threshold must be above 50 and at most 100 percent, not {threshold}")
     docs = docs.select("doc_id", "text")
     signed = materialize(docs.select("doc_id", _signature(width, threshold)("text").alias("s"))
                          .select("doc_id", "s.*"))
@@ -275,7 +281,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     tasks = 16 * (1 + int(families.agg(F.sum("size")).first()[0] or 0) // TILE_SHINGLES)
     links = (docs.withColumnRenamed("doc_id", "id").join(bounded_broadcast(families.drop("size")), "id")
              .groupBy(F.pmod(F.xxhash64("family", "left", "right"), F.lit(tasks)).alias("task"))
-             .applyInPandas(_links(width, threshold), "a bigint, b bigint"))
+             .applyInArrow(_links(width, threshold), "a bigint, b bigint"))
     components = bounded_broadcast(connected_components(links).toDF("first", "component"))
     return members.join(components, "first", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))

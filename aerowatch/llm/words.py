@@ -16,6 +16,8 @@ import pyarrow as pa
 
 # Bytes of text hashed at once; a single longer text makes a larger block.
 BLOCK_BYTES = 1 << 22
+# Rows whose bytes are copied out of an Arrow column at once.
+SLICE_ROWS = 1 << 10
 # Bytes for which powers of the base are kept; longer words are digested.
 PIECE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -58,6 +60,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), ends
 
 
+def slices(column: pa.Array) -> Iterator[pa.Array]:
+    """A column in short pieces, so that only one of them is copied at a time."""
+    return (column.slice(at, SLICE_ROWS) for at in range(0, len(column), SLICE_ROWS))
+
+
 def blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of rows holding about ``BLOCK_BYTES`` of text each."""
     row, rows = 0, len(offsets) - 1
@@ -105,9 +112,10 @@ def hash_words(data: np.ndarray, row_starts: np.ndarray, fold_case: bool = False
 def rows_of_words(column: pa.Array, fold_case: bool = False
                   ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per block of rows: its bytes, row starts, word starts and word hashes."""
-    data, offsets = utf8(column)
-    for first, last in blocks(offsets):
-        part = data[offsets[first]:offsets[last]]
-        row_starts = offsets[first:last] - offsets[first]
-        starts, hashes = hash_words(part, row_starts, fold_case)
-        yield part, row_starts, starts, hashes
+    for piece in slices(column):
+        data, offsets = utf8(piece)
+        for first, last in blocks(offsets):
+            part = data[offsets[first]:offsets[last]]
+            row_starts = offsets[first:last] - offsets[first]
+            starts, hashes = hash_words(part, row_starts, fold_case)
+            yield part, row_starts, starts, hashes

@@ -88,3 +88,10 @@ def test_components_of_a_path_and_a_star(spark):
     edges = spark.createDataFrame([*path, *star, (7, 7), (None, 3)], "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(1, 41)}, **{100 + i: 100 for i in range(1, 30)}}
+
+
+@pytest.mark.parametrize("threshold", [0, 50, 101])
+def test_thresholds_that_could_lose_links_are_refused(spark, threshold):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="above 50"):
+        jaccard_join.near_duplicate_groups(docs, threshold=threshold)
