@@ -199,3 +199,30 @@ def test_pipeline_keeps_columns_and_shards_what_is_left(spark, data_root):
     given = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     assert docs.columns == [*given.columns, "shard"]
     assert 0 < docs.select("doc_id").distinct().count() < given.count()
+
+
+def test_stages_keep_every_column_and_one_copy_of_a_row(spark, data_root):
+    import corpus_pipeline
+
+    folder = str(data_root / "sf0.001")
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    own = ["language", "benchmark_hits", "epoch", "row", "component_id"]
+    docs = given.select("*", *[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in own])
+    docs = docs.union(docs.where("doc_id % 3 = 0")).union(docs.where("doc_id % 3 = 0"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.materialize(stage(spark, docs, folder))
+        assert docs.columns == [*given.columns, *own], name
+        assert docs.where(" or ".join(f"{c} != concat('{c} ', doc_id)" for c in own)).isEmpty(), name
+        if name == "near duplicates":
+            assert docs.count() == docs.select("doc_id").distinct().count() > 0
+    assert corpus_pipeline.in_shards(spark, docs, folder).columns == [*given.columns, *own, "shard"]
+
+
+def test_an_empty_corpus_passes_all_stages(spark, data_root):
+    import corpus_pipeline
+
+    folder = str(data_root / "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("false")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.materialize(stage(spark, docs, folder))
+    assert docs.isEmpty()

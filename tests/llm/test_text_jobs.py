@@ -233,3 +233,11 @@ def test_cleaned_documents_keep_their_columns(spark):
     docs = spark.createDataFrame([(1, "a\nb", "x"), (2, "a\nc", "y"), (3, None, "z")], "doc_id long, text string, repeated string")
     cleaned = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
     assert sorted(map(tuple, cleaned.collect())) == [(1, "a\nb", "x"), (2, "c", "y"), (3, None, "z")]
+
+
+def test_a_full_automaton_stays_small():
+    rng = random.Random(9)
+    words = [str(rng.randrange(20_000)).encode() for _ in range(decontaminate.BLOCK_WINDOWS + 9)]
+    patterns = decontaminate.Patterns({tuple(words[k:k + 10]): {k} for k in range(decontaminate.BLOCK_WINDOWS)})
+    assert patterns.automaton.get_stats()["total_size"] < 100e6
+    assert patterns.hits([b"new", *words[500:512], b"new"]) == [(1, 11, [500]), (2, 12, [501]), (3, 13, [502])]
