@@ -21,16 +21,25 @@ MIN_KNOWN_NGRAMS = 0.8
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, null texts and texts in no language that the labels name."""
     model = language_id.fit_languages(docs)
-    return (language_id.identify_languages(docs, model, MIN_KNOWN_NGRAMS)
-            .where(F.col("language.lang") != language_id.UNKNOWN)
-            .select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return (language_id.identify_languages(rows, model, MIN_KNOWN_NGRAMS)
+            .where(F.col("language.lang") != language_id.UNKNOWN).select("row.*"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicate_groups(docs)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat an id and its text, one stays.
+    """
+    groups = materialize(jaccard_join.near_duplicate_groups(docs))
     repeats = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(bounded_broadcast(materialize(repeats)), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(bounded_broadcast(materialize(repeats)), "doc_id", "left_anti").select(*docs.columns)
+    again = materialize(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if again.isEmpty():
+        return kept
+    again = bounded_broadcast(again)
+    return kept.join(again, "doc_id", "left_anti").select(*docs.columns).union(
+        kept.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +49,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that domains, languages and sources have their target shares."""
-    return queries.mixed(docs).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang", "source")
+    return queries.mixed(rows).select("row.*")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
