@@ -158,6 +158,18 @@ def shared_run(edits: int, words_per_edit: int) -> int:
     return -(-edits * (words_per_edit - 1) // (edits + 1))
 
 
+def least_shared(n: Column, edits: Column, words_per_edit: int) -> Column:
+    """Sampled sequences that two lines within ``edits`` share at least, if neither repeats one.
+
+    An edit touches as many runs as a run has words, and a sequence is the
+    sample of as many runs as fit around it.
+    """
+    runs = [shared_run(k, words_per_edit) for k in range(1, TOP_CLASS + 1)]
+    around = [run - min(run, SEQUENCE_WORDS) + 1 for run in runs]
+    run, around = (F.element_at(F.array(*map(F.lit, x)), F.least(edits, F.lit(TOP_CLASS)).cast("int")) for x in (runs, around))
+    return F.ceil((n - run + 1 - run * edits) / around)
+
+
 def segment_keys(words: Column, words_per_edit: int) -> Column:
     """Keys of a line's sampled word sequences, for its own class and that of the shortest line it can match.
 
@@ -217,15 +229,22 @@ def changed_in_words(distinct: DataFrame, lines: DataFrame, words_per_edit: int)
                          .join(members.toDF("head_first", "head_parity"), place("head") == F.col("head_first"))
                          .select("key", "line", "parity", "head", "head_parity"))
 
-    def near(pairs: DataFrame) -> DataFrame:
-        """Of pairs of lines ``early`` and ``late``, the late ones that are near."""
+    def near(pairs: DataFrame, at_all_keys: bool = False) -> DataFrame:
+        """Of pairs of lines ``early`` and ``late``, the late ones that are near.
+
+        ``at_all_keys`` says that a pair comes once for every key it shares.
+        """
         allowed = F.floor(F.least("early.n", "late.n") / words_per_edit)
         alike = F.bit_count(F.col("early_parity").bitwiseXOR(F.col("late_parity"))) <= 2 * allowed
         met = materialize(pairs.where((place("early") < place("late")) & (F.abs(F.col("early.n") - F.col("late.n")) <= allowed)
                                       & ((F.abs(F.col("early.at") - F.col("late.at")) <= allowed)
                                          | (F.greatest("early.at", "late.at") == LAST_PLACE)) & alike)
-                          .select(place("early").alias("early"), place("late").alias("late"), allowed.cast("int").alias("allowed"))
-                          .distinct())
+                          .groupBy(place("early").alias("early"), place("late").alias("late"), allowed.cast("int").alias("allowed"),
+                                   F.least("early.n", "late.n").alias("n"))
+                          .agg(F.count("*").alias("keys"), F.max(F.greatest("early.at", "late.at")).alias("at"))
+                          .where(F.lit(not at_all_keys) | (F.col("at") == LAST_PLACE)
+                                 | (F.col("keys") >= least_shared(F.col("n"), F.col("allowed"), words_per_edit)))
+                          .select("early", "late", "allowed"))
         wanted = bounded_broadcast(met.select(F.explode(F.array("early", "late")).alias("place")).distinct(), WANTED_LINES)
         words = materialize(lines.join(wanted, "place", "left_semi").select("place", word_hashes(F.col("line")).alias("words")))
         both = (met.join(words.toDF("early", "a"), "early").join(words.toDF("late", "b"), "late")
@@ -243,7 +262,8 @@ def changed_in_words(distinct: DataFrame, lines: DataFrame, words_per_edit: int)
     others = (rest.withColumn("first", place("line")).join(with_head, "first", "left_anti")
               .select("key", F.col("line").alias("late"), F.col("parity").alias("late_parity")))
     earlier = rest.select("key", F.col("line").alias("early"), F.col("parity").alias("early_parity"))
-    return with_head.union(near(earlier.join(others, "key"))).distinct()
+    # An earlier line that is first at some of the keys has been compared already, so the others come at all keys.
+    return with_head.union(near(earlier.join(others, "key"), at_all_keys=True)).distinct()
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
