@@ -35,7 +35,7 @@ from aerowatch.session import materialize
 # Cost of scanning one entry of an inverted list, in written keys.
 SCAN_COST = 4
 # Shingles counted by one task.
-RANGE_SHINGLES = 1 << 20
+RANGE_SHINGLES = 1 << 18
 # Shingles compared within one task; larger families are cut into tiles.
 TILE_SHINGLES = 1 << 19
 

@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at once; a single longer text makes a larger block.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 # Rows whose bytes are copied out of an Arrow column at once.
-SLICE_ROWS = 1 << 10
+SLICE_ROWS = 1 << 8
 # Bytes for which powers of the base are kept; longer words are digested.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 # Inverse of BASE modulo 2**64, as BASE is odd.
 INVERSE = pow(BASE, -1, 1 << 64)
