@@ -59,8 +59,9 @@ def outlier_readings(readings: DataFrame, threshold: float = 4.0) -> DataFrame:
     Output: id, engine_id, reading_type, timestamp, value, mean_value, z_score.
     """
     rows = distinct_usable(readings, ("engine_id", "reading_type", "timestamp", "value"))
-    stats = rows.groupBy("engine_id", "reading_type").agg(
-        F.avg("value").alias("mean_value"), F.stddev_pop("value").alias("_sd"))
+    # Stored, so that the readings are not de-duplicated again to count the statistics.
+    stats = materialize(rows.groupBy("engine_id", "reading_type").agg(
+        F.avg("value").alias("mean_value"), F.stddev_pop("value").alias("_sd")))
     # One statistics row per engine and channel: broadcast while they are few,
     # so a busy engine's readings are not gathered on its key.
     joined = rows.join(bounded_broadcast(stats), ["engine_id", "reading_type"], "inner")
