@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowatch.llm.words import slices, utf8
+from aerowatch.llm.words import release_memory, slices, utf8
 from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.session import materialize
 
@@ -101,6 +101,7 @@ def find_items(texts: Column, block: dict[tuple[bytes, ...], set[int]]) -> Colum
                 data, ends = utf8(piece)
                 rows += [scan(data[a:b].tobytes(), patterns) for a, b in zip(ends, ends[1:])]
             yield pa.array([{"n_words": n, "words": _spans(w), "chars": _spans(c)} for n, w, c in rows], FOUND)
+            release_memory()
     return found(texts)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowatch.llm.components import connected_components
-from aerowatch.llm.words import mix, rows_of_words
+from aerowatch.llm.words import mix, release_memory, rows_of_words
 from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.session import materialize
 
@@ -95,6 +95,7 @@ def _signature(width: int, threshold: int):
             yield pa.StructArray.from_arrays(
                 [pa.array(x, pa.int64()) for x in (zip(*numbers) if numbers else [[]] * 4)]
                 + [_lists(samples, np.concatenate([*samples, np.empty(0, np.int64)]))], fields=list(SIGNATURE))
+            release_memory()
     return signature
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerowatch.llm.words import release_memory
 from aerowatch.operators.joins import bounded_broadcast
 
 # Labelled texts per language that the model is fitted on, and the landmarks among them.
@@ -26,8 +27,8 @@ TEXTS_PER_LANGUAGE = 200
 LANDMARKS_PER_LANGUAGE = 32
 RIDGE = 1e-3
 # Texts scored in one matrix product, and characters coded at once.
-BATCH_TEXTS = 256
-PIECE_CHARS = 1 << 18
+BATCH_TEXTS = 128
+PIECE_CHARS = 1 << 17
 UNKNOWN = "und"
 # Symbols are 1 for a gap, 2 to 27 for a-z, and 100 shared by all other letters;
 # as none is 0, codes of n-grams of different lengths differ.
@@ -167,4 +168,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_known: float =
                            for s, b, k in zip(scores, best, known)]
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(values, pa.float64())],
                                              fields=list(RESULT))
+            release_memory()
     return docs.withColumn("language", language("text"))

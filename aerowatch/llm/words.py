@@ -1,7 +1,7 @@
 """Hash the words of many texts at once with numpy.
 
 A text column arrives as one Arrow buffer of UTF-8 bytes. Word starts, owners
-and 64-bit hashes are computed over that buffer, a few megabytes at a time, so
+and 64-bit hashes are computed over that buffer, a megabyte at a time, so
 the cost is some nanoseconds a byte and memory does not grow with the batch.
 """
 
@@ -65,6 +65,11 @@ def slices(column: pa.Array) -> Iterator[pa.Array]:
     return (column.slice(at, SLICE_ROWS) for at in range(0, len(column), SLICE_ROWS))
 
 
+def release_memory() -> None:
+    """Return what freed Arrow batches held, which a reused worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+
+
 def blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of rows holding about ``BLOCK_BYTES`` of text each."""
     row, rows = 0, len(offsets) - 1
