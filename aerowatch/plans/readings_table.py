@@ -1,124 +1,45 @@
 """A readings table keyed by id, maintained from deliveries over time.
 
-Each delivery is merged by id: a new id is inserted, and an existing id is
-replaced only by a copy with a later arrival time. The table is Parquet,
-split into blocks of ids, and a merge rewrites only the blocks the delivery
-touches, as a new version of those blocks:
+Each delivery is stored as it came, as plain Parquet in a folder of its own:
 
-    <table>/data/version=<seq>-<attempt>/id_block=<b>/...
-    <table>/_deliveries/<seq>-<delivery>-<attempt>/   (the version of every block)
+    <table>/delivery=<name>/...
 
-Files are only ever added. A delivery counts as merged once its list of
-block versions is written; readers take the newest list alone, so reading
-costs the same however many deliveries came before. A
-restart skips deliveries that have a marker, a merge cut short leaves only
-an uncommitted version that no reader sees, and repeating a delivery changes
-nothing.
+The current table holds, for each id, its copy with the latest arrival, so a
+reading that was sent again never counts twice. That also makes every step
+safe to repeat: a delivery whose write completed is skipped, and one that was
+cut short is written again in full, where its repeated rows change nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from aerowatch import schemas
+from aerowatch.operators.readings import latest_copy
+from aerowatch.plans.monitoring import write_result
 from aerowatch.streaming.epochs import folders, is_committed
 
-ID_BLOCK_WIDTH = 1 << 20
 READING_COLUMNS = ("id", "timestamp", "engine_id", "reading_type", "value", "source_file",
                    "received_at")
-VERSIONS_SCHEMA = "id_block BIGINT, version STRING"
 
 
-def id_block(width: int = ID_BLOCK_WIDTH) -> F.Column:
-    return F.floor(F.col("id") / F.lit(width)).cast("bigint")
-
-
-def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row per id: the incoming copy when it arrived later, else the existing row.
-
-    Among incoming copies of an id the latest arrival wins; on a tie with
-    the existing row the existing row stays.
-    """
-    cols = list(READING_COLUMNS)
-    both = existing.select(*cols, F.lit(1).alias("_kept")).unionByName(
-        incoming.select(*cols, F.lit(0).alias("_kept")))
-    order = Window.partitionBy("id").orderBy(
-        F.col("received_at").desc_nulls_last(), F.col("_kept").desc(),
-        *[F.col(c).desc_nulls_last() for c in cols if c not in ("id", "received_at")])
-    return (both.withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") == 1).drop("_rank", "_kept"))
-
-
-def _commits(spark: SparkSession, table: str) -> list[str]:
-    """Folders of the lists of block versions, oldest first; their names hold the deliveries."""
-    return sorted(folders(spark, f"{table.rstrip('/')}/_deliveries"))
-
-
-def _delivery_of(commit: str) -> str:
-    return unquote(commit.split("-")[1])
-
-
-def delivered(spark: SparkSession, table: str, delivery: str) -> bool:
-    """Whether ``delivery`` has already been merged into ``table``."""
-    deliveries = f"{table.rstrip('/')}/_deliveries"
-    return any(_delivery_of(c) == delivery and is_committed(spark, f"{deliveries}/{c}")
-               for c in _commits(spark, table))
+def add_delivery(rows: DataFrame, table: str, delivery: str) -> bool:
+    """Store one delivery below ``table``; returns False when it was already stored."""
+    folder = f"{table.rstrip('/')}/delivery={quote(delivery, safe='')}"
+    if is_committed(rows.sparkSession, folder):
+        return False
+    rows.select(*READING_COLUMNS).write.mode("append").parquet(folder)
+    return True
 
 
-def _current_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """Block to its newest committed version, from the newest completed list.
+def current_readings(spark: SparkSession, table: str, output: str | None = None) -> DataFrame:
+    """One row per id, its copy with the latest arrival, over all deliveries.
 
-    One entry per block of ids: table metadata that grows with the table's
-    id range (a million ids an entry), not with the deliveries.
+    With ``output`` the rows are stored as a snapshot at that new location.
     """
-    for commit in reversed(_commits(spark, table)):
-        path = f"{table.rstrip('/')}/_deliveries/{commit}"
-        if is_committed(spark, path):
-            rows = spark.read.schema(VERSIONS_SCHEMA).json(path).collect()
-            return {r["id_block"]: r["version"] for r in rows}
-    return {}
-
-
-def _stored(spark: SparkSession, table: str, versions: dict[int, str]) -> DataFrame:
-    """Rows of the given block versions, read straight from their folders."""
-    data = f"{table.rstrip('/')}/data"
-    paths = [f"{data}/version={v}/id_block={b}" for b, v in sorted(versions.items())]
-    if not paths:
+    if not folders(spark, table):
         return spark.createDataFrame([], schemas.READINGS)
-    return spark.read.schema(schemas.READINGS).option("basePath", data).parquet(*paths) \
-        .select(*READING_COLUMNS)
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current readings table: every block at its newest committed version."""
-    return _stored(spark, table, _current_versions(spark, table))
-
-
-def merge_delivery(spark: SparkSession, table: str, delivery: str, rows: DataFrame,
-                   width: int = ID_BLOCK_WIDTH) -> bool:
-    """Merge one delivery into ``table``; returns False when it was already merged."""
-    if delivered(spark, table, delivery):
-        return False
-    seq = max((int(c.split("-")[0]) for c in _commits(spark, table)), default=0) + 1
-    attempt = uuid.uuid4().hex
-    version = f"{seq:012d}-{attempt}"
-    incoming = rows.select(*READING_COLUMNS).withColumn("id_block", id_block(width))
-    # Touched blocks are bounded by the id range of one delivery.
-    touched = sorted(r["id_block"] for r in incoming.select("id_block").distinct().collect())
-    current = _current_versions(spark, table)
-    existing = _stored(spark, table, {b: current[b] for b in touched if b in current})
-    merged = merge_latest(existing, incoming.drop("id_block")) \
-        .withColumn("id_block", id_block(width)).withColumn("version", F.lit(version))
-    if touched:
-        # One task writes each block, so a block is one file and not one per task.
-        merged.repartition("id_block").write.mode("append").partitionBy("version", "id_block") \
-              .parquet(f"{table.rstrip('/')}/data")
-    versions = sorted({**current, **dict.fromkeys(touched, version)}.items())
-    name = quote(delivery, safe="").replace("-", "%2D")
-    spark.createDataFrame(versions, VERSIONS_SCHEMA).coalesce(1).write.mode("errorifexists") \
-         .json(f"{table.rstrip('/')}/_deliveries/{seq:012d}-{name}-{attempt}")
-    return True
+    stored = spark.read.schema(schemas.READINGS).parquet(table).select(*READING_COLUMNS)
+    return write_result(latest_copy(stored), output)

@@ -61,9 +61,14 @@ def committed_epochs(spark: SparkSession, output: str) -> dict[int, str]:
     return dict(_newest_first(spark, output))
 
 
-def read_latest(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The newest committed epoch of a table rewritten whole by every micro-batch."""
-    newest = next(_newest_first(spark, output), None)
+def read_latest(spark: SparkSession, output: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest committed epoch of a table rewritten whole by every micro-batch.
+
+    With ``before``, the newest one below that epoch number: what a micro-batch
+    builds on, the same also when it is replayed.
+    """
+    newest = next((found for found in _newest_first(spark, output)
+                   if before is None or found[0] < before), None)
     if newest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(newest[1])

@@ -1,8 +1,8 @@
 """Structured Streaming versions of the health jobs.
 
 Readings arrive as a stream (files landing in a folder, or any other
-streaming source with the readings schema). The stateful part is always the
-same small table: one (count, min, max) row per engine and channel, kept in
+streaming source with the readings schema). For status and alerts the stateful
+part is a small table: one (min, max) row per engine and channel, kept in
 the checkpointed state store. Each micro-batch emits that table in complete
 mode to a ``foreachBatch`` function, which rates the channels, rolls them up
 and writes the current result as a new write-once epoch of the output table
@@ -54,8 +54,8 @@ def channel_extremes_stream(stream: DataFrame, limits: DataFrame, since=None) ->
 
 
 def _start(extremes: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool) -> StreamingQuery:
-    writer = (extremes.writeStream.outputMode("complete")
+           available_now: bool, mode: str = "complete") -> StreamingQuery:
+    writer = (extremes.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -97,20 +97,30 @@ EXTREMES_SCHEMA = ("engine_id STRING, reading_type STRING, n BIGINT, min_value D
 
 def start_channel_extremes(stream: DataFrame, output: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
-    """Running count, min and max per engine and channel, re-delivered ids dropped.
-
-    The de-duplication keeps every seen id in the state store (no lateness
-    cut-off), so a re-sent reading is dropped however late it comes.
+    """Running count, min and max per engine and channel; only an id's first arrival counts.
+
+    The state store keeps every id (no lateness cut-off) with its earliest copy
+    by ``received_at`` and the time of the micro-batch that brought it, so a
+    re-sent reading is dropped however late it comes, and also when it shares a
+    micro-batch with the first. An id whose first copy has no usable value never
+    counts. The extremes of a micro-batch's new ids are added to the table of
+    the epoch before it.
     """
-    first_copies = stream.dropDuplicates(["id"])
-    extremes = first_copies.where(usable_value("value")).groupBy("engine_id", "reading_type").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"))
-
-    def on_batch(table: DataFrame, epoch_id: int) -> None:
-        write_epoch(table, output, epoch_id)
-
-    return _start(extremes, on_batch, checkpoint, available_now)
+    batch_time = F.current_timestamp()  # one value per micro-batch, kept when it is replayed
+    ids = stream.withColumn("batch", batch_time).groupBy("id").agg(
+        F.min(F.struct("received_at", "engine_id", "reading_type", "value")).alias("first"),
+        F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
+
+    def on_batch(changed: DataFrame, epoch_id: int) -> None:
+        new = (changed.where("first_batch = last_batch").select("first.*").where(usable_value())
+               .select("engine_id", "reading_type", F.lit(1).cast("bigint").alias("n"),
+                       F.col("value").alias("min_value"), F.col("value").alias("max_value")))
+        known = read_latest(changed.sparkSession, output, EXTREMES_SCHEMA, before=epoch_id)
+        write_epoch(known.unionByName(new).groupBy("engine_id", "reading_type").agg(
+            F.sum("n").alias("n"), F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value")), output, epoch_id)
+
+    return _start(ids, on_batch, checkpoint, available_now, mode="update")
 
 
 HOURLY_EXTREMES_SCHEMA = ("engine_id STRING, hour TIMESTAMP_NTZ, reading_type STRING, check_order INT, "

@@ -80,13 +80,28 @@ def test_merge_keeps_latest_copy_and_skips_finished_deliveries(spark):
     resend = readings(spark, [(1, 0, "engine_1", "voltage", 999.0, "b.csv", 90),
                               (2, 0, "engine_1", "voltage", 111.0, "b.csv", 0),
                               (3 + (1 << 20), 0, "engine_1", "voltage", 5.0, "b.csv", 1)])
-    assert readings_table.merge_delivery(spark, table, "d1", first, width=1 << 20)
-    assert readings_table.merge_delivery(spark, table, "d2", resend, width=1 << 20)
-    assert not readings_table.merge_delivery(spark, table, "d2", first, width=1 << 20)
-    got = {r["id"]: (r["value"], r["source_file"]) for r in readings_table.read_table(spark, table).collect()}
+    assert readings_table.current_readings(spark, table).count() == 0
+    assert readings_table.add_delivery(first, table, "d1")
+    assert readings_table.add_delivery(resend, table, "d/2")
+    assert not readings_table.add_delivery(first, table, "d/2")
+    got = {r["id"]: (r["value"], r["source_file"]) for r in readings_table.current_readings(spark, table).collect()}
     assert got == {1: (999.0, "b.csv"), 2: (321.0, "a.csv"), 3 + (1 << 20): (5.0, "b.csv")}
 
 
+def test_a_delivery_cut_short_is_stored_again_without_repeating_rows(spark):
+    table = fresh_folder(spark, "test-table")
+    rows = readings(spark, [(k, 0, "engine_1", "voltage", 320.0 + k) for k in range(4)])
+    # Made-up remains of a broken write: some of the rows and no completion marker.
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        rows.where("id < 2").write.parquet(f"{table}/delivery=d1")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert readings_table.add_delivery(rows, table, "d1")
+    snapshot = readings_table.current_readings(spark, table, fresh_folder(spark, "test-snapshot"))
+    assert sorted(r["id"] for r in snapshot.collect()) == [0, 1, 2, 3]
+
+
 def _write_batches(spark, batches) -> str:
     folder = fresh_folder(spark, "test-landing")
     for i, rows in enumerate(batches):
@@ -140,6 +155,26 @@ def test_stream_restart_resumes_without_double_counting(spark):
     assert run() == {"voltage": 2}
 
 
+def test_the_first_arrival_of_an_id_counts(spark):
+    # Made-up copies that disagree; the number at the end is the arrival in minutes.
+    landing = _write_batches(spark, [
+        [(1, 0, "engine_1", "voltage", 999.0, "b.csv", 9), (1, 0, "engine_1", "voltage", 320.0, "a.csv", 1),
+         (2, 0, "engine_1", "voltage", 321.0, "b.csv", 9), (2, 0, "engine_1", "voltage", None, "a.csv", 1),
+         (3, 0, "engine_2", "voltage", 5.0, "b.csv", 9), (3, 0, "engine_1", "voltage", 322.0, "a.csv", 1)]])
+    ckpt, out = fresh_folder(spark, "test-ckpt"), fresh_folder(spark, "test-extremes")
+
+    def run():
+        stream = stream_health.landing_stream(spark, f"{landing}/*")
+        stream_health.start_channel_extremes(stream, out, ckpt, available_now=True).awaitTermination()
+        return sorted(tuple(r) for r in
+                      stream_health.read_latest(spark, out, stream_health.EXTREMES_SCHEMA).collect())
+
+    assert run() == [("engine_1", "voltage", 2, 320.0, 322.0)]
+    readings(spark, [(1, 0, "engine_1", "voltage", 1.0, "c.csv", 20), (2, 0, "engine_1", "voltage", 2.0, "c.csv", 20),
+                     (4, 0, "engine_2", "voltage", 7.0, "c.csv", 20)]).write.parquet(f"{landing}/001")
+    assert run() == run() == [("engine_1", "voltage", 2, 320.0, 322.0), ("engine_2", "voltage", 1, 7.0, 7.0)]
+
+
 def test_csv_stream_processes_each_file_once(spark):
     landing = _landing({"flt1_sensors.csv": PLAIN})
     out, bad, ckpt = (fresh_folder(spark, "test-out"), fresh_folder(spark, "test-bad"),
@@ -219,13 +254,13 @@ def test_merged_table_does_not_depend_on_batches(spark):
              f"f{i}.csv", 10 + (i * 37) % 90) for i in range(40)]
     all_rows = readings(spark, rows)
     one = fresh_folder(spark, "test-one")
-    readings_table.merge_delivery(spark, one, "all", all_rows)
+    readings_table.add_delivery(all_rows, one, "all")
     three = fresh_folder(spark, "test-three")
     for k in range(3):
-        readings_table.merge_delivery(spark, three, f"part-{k}", readings(spark, rows[k::3]))
+        readings_table.add_delivery(readings(spark, rows[k::3]), three, f"part-{k}")
 
     def content(table):
-        return sorted(tuple(r) for r in readings_table.read_table(spark, table).collect())
+        return sorted(tuple(r) for r in readings_table.current_readings(spark, table).collect())
 
     assert content(one) == content(three)
     assert len(content(one)) == len({r[0] for r in rows})
