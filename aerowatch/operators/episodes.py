@@ -16,6 +16,7 @@ from aerowatch.functions.columns import usable_value
 from aerowatch.operators.joins import bounded_broadcast
 from aerowatch.operators.readings import usable_readings
 from aerowatch.operators.sequences import fill_in_balanced_chunks
+from aerowatch.session import materialize
 
 
 def with_run_names(times: DataFrame, states: dict[str, Column], keys: Sequence[str]) -> DataFrame:
@@ -77,3 +78,38 @@ def failure_detection_delay(labelled: DataFrame, limits: DataFrame) -> DataFrame
                   F.min(F.when(F.col("breached"), F.col("timestamp"))).alias("alert_ts")))
     return found.select("engine_id", "failure_start", "failure_end", "alert_ts",
                         F.timestamp_diff("SECOND", "failure_start", "alert_ts").alias("delay_seconds"))
+
+
+def failure_onset_profile(labelled: DataFrame, minutes: int = 60) -> DataFrame:
+    """Level of every channel in each minute before and after a failure begins.
+
+    A failure begins at a time labelled 1 on any row whose engine's previous
+    time is not, or has none. Rows without a label are ignored. A reading near
+    several onsets counts once for each; minutes are rounded down, so 30 seconds
+    before the onset is minute -1.
+    Output: reading_type, minute, n_onsets, avg_value, min_value, max_value.
+    """
+    rows = labelled.where("failure is not null and engine_id is not null and timestamp is not null")
+    times = rows.groupBy("engine_id", "timestamp").agg((F.max("failure") == 1).alias("failed"))
+    onsets = (with_run_names(times, {"run": F.col("failed")}, ("engine_id",)).where("failed")
+              .groupBy("engine_id", "run").agg(F.min("timestamp").alias("onset")))
+
+    def span(moment: str) -> Column:
+        """Number of the stretch of ``minutes`` minutes that holds ``moment``."""
+        start = F.lit("1970-01-01").cast("timestamp_ntz")
+        return F.floor(F.timestamp_diff("SECOND", start, F.col(moment)) / (60 * minutes))
+
+    # Readings within reach lie in the onset's stretch or one beside it, so the join has equal keys.
+    near = materialize(onsets.select("engine_id", "onset", F.explode(F.array(
+        *[span("onset") + k for k in (-1, 0, 1)])).alias("span")))
+    apart = F.timestamp_diff("MICROSECOND", F.col("onset"), F.col("timestamp"))
+    matched = (rows.where(usable_value()).withColumn("span", span("timestamp"))
+               .join(bounded_broadcast(near), ["engine_id", "span"])
+               .where(F.abs(apart) <= minutes * 60_000_000)
+               .withColumn("minute", F.floor(apart / 60_000_000).cast("int")))
+    return (matched.groupBy("reading_type", "minute", "engine_id", "onset")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"),
+                 F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+            .groupBy("reading_type", "minute")
+            .agg(F.count(F.lit(1)).alias("n_onsets"), (F.sum("total") / F.sum("n")).alias("avg_value"),
+                 F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")))

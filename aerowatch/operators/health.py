@@ -257,6 +257,27 @@ def daily_fleet_status(readings: DataFrame, limits: DataFrame, margin: float = 0
         "engine_id", "day", "status", "channels_seen")
 
 
+def daily_status_revisions(readings: DataFrame, limits: DataFrame, margin: float = 0.1) -> DataFrame:
+    """Each day's colour as it stood at midnight, its final colour, and when that was reached.
+
+    A day's colour can only get worse as late readings arrive, so the earliest
+    arrival of each severity tells the colour at any moment.
+    Output: engine_id, day, midnight_status, status, settled_at.
+    """
+    rows = (usable_readings(readings)
+            .select("engine_id", F.to_date("timestamp").alias("day"), "reading_type", "received_at",
+                    F.col("value").alias("min_value"), F.col("value").alias("max_value"))
+            .join(bounded_broadcast(limits), "reading_type"))
+    midnight = F.date_add("day", 1).cast("timestamp_ntz")
+    days = rate_channels(rows, margin).groupBy("engine_id", "day").agg(
+        F.max("severity").alias("severity"),
+        F.max(F.when(F.col("received_at") < midnight, F.col("severity"))).alias("at_midnight"),
+        *[F.min(F.when(F.col("severity") == k, F.col("received_at"))).alias(f"first_{k}") for k in range(3)])
+    settled = F.coalesce(*[F.when(F.col("severity") == k, F.col(f"first_{k}")) for k in range(3)])
+    return days.select("engine_id", "day", status_name(F.col("at_midnight")).alias("midnight_status"),
+                       status_name(F.col("severity")).alias("status"), settled.alias("settled_at"))
+
+
 def flight_health(readings: DataFrame, limits: DataFrame, margin: float = 0.1) -> DataFrame:
     """Each engine's colour within each delivered flight file, from that file alone."""
     keys = ("source_file", "engine_id")
@@ -346,3 +367,21 @@ def status_by_engine_model(status: DataFrame, roster: DataFrame) -> DataFrame:
     return counts.select(
         "engine_model", "status", "n_engines",
         (F.col("n_engines") / F.sum("n_engines").over(per_model)).alias("share"))
+
+
+def maintenance_worklist(status: DataFrame, risk: DataFrame, roster: DataFrame) -> DataFrame:
+    """Engines to inspect: those that are red, and those whose failure the model predicts.
+
+    ``risk`` has each engine's highest failure probability. ``reason`` is
+    ``limits``, ``model`` or ``both``. Engines missing from the roster stay, without
+    a place.
+    Output: engine_id, aircraft_id, position, engine_model, status, max_probability, reason.
+    """
+    red, likely = F.col("status") == "red", F.coalesce(F.col("max_probability") > 0.5, F.lit(False))
+    listed = (status.select("engine_id", "status").join(risk, "engine_id", "full_outer")
+              .withColumn("status", F.coalesce(F.col("status"), status_name(F.lit(None))))
+              .withColumn("reason", F.when(red & likely, "both").when(red, "limits").when(likely, "model"))
+              .where("reason is not null"))
+    places = roster.select("engine_id", "aircraft_id", "position", "engine_model").dropDuplicates(["engine_id"])
+    return listed.join(places, "engine_id", "left").select(
+        "engine_id", "aircraft_id", "position", "engine_model", "status", "max_probability", "reason")

@@ -7,10 +7,12 @@ into a null limit that would silently rate every reading green.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerowatch.functions.columns import usable_value
 from aerowatch.operators.joins import bounded_broadcast
+from aerowatch.operators.sequences import balanced_range_chunks
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -74,3 +76,48 @@ def attach_thresholds(readings: DataFrame, limits: DataFrame) -> DataFrame:
     never shuffled for this join.
     """
     return readings.join(bounded_broadcast(limits), "reading_type", "inner")
+
+
+def limits_from_failures(labelled: DataFrame) -> DataFrame:
+    """Per channel and side, the limit that best separates failed from healthy readings.
+
+    Every usable value of a channel is tried as its limit. The best one has the
+    largest difference between the share of failed readings it catches and the
+    share of healthy ones, compared in whole numbers; of equal ones, that which
+    catches the fewest readings. Sides on which no limit tells them apart, and
+    channels without failed or without healthy readings, are left out.
+    Output: reading_type, side, threshold, caught_share, false_alarm_share.
+    """
+    counts = (labelled.where(usable_value() & F.col("failure").isin(0, 1) & F.col("reading_type").isNotNull())
+              .groupBy("reading_type", "value")
+              .agg(F.sum("failure").alias("failed"), F.sum(1 - F.col("failure")).alias("healthy")))
+    # Running totals in value order: within ranges of values, then across the few ranges.
+    ranged = balanced_range_chunks(counts, ["reading_type", "value"])
+    sums = [F.sum(c).alias(f"range_{c}") for c in ("failed", "healthy")]
+    ranges = ranged.groupBy("reading_type", "_chunk").agg(*sums)
+    earlier = Window.partitionBy("reading_type").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("reading_type")
+    offsets = ranges.select("reading_type", "_chunk", *[
+        column for c in ("failed", "healthy") for column in (
+            F.coalesce(F.sum(f"range_{c}").over(earlier), F.lit(0)).alias(f"{c}_before"),
+            F.sum(f"range_{c}").over(whole).alias(f"all_{c}"))])
+    upward = Window.partitionBy("reading_type", "_chunk").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    up_to = ranged.withColumns({f"{c}_to": F.sum(c).over(upward) for c in ("failed", "healthy")}) \
+        .join(bounded_broadcast(offsets), ["reading_type", "_chunk"]) \
+        .where("all_failed > 0 and all_healthy > 0")
+    caught = {"low": [F.col(f"{c}_before") + F.col(f"{c}_to") for c in ("failed", "healthy")],
+              "high": [F.col(f"all_{c}") - F.col(f"{c}_before") - F.col(f"{c}_to") + F.col(c)
+                       for c in ("failed", "healthy")]}
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), failed.alias("caught"), healthy.alias("alarms"))
+                      for side, (failed, healthy) in caught.items()])
+    exact = "decimal(19,0)"
+    gain = (F.col("caught").cast(exact) * F.col("all_healthy").cast(exact)
+            - F.col("alarms").cast(exact) * F.col("all_failed").cast(exact))
+    best = (up_to.select("reading_type", "value", "all_failed", "all_healthy", F.inline(sides))
+            .withColumn("gain", gain).where("gain > 0")
+            .groupBy("reading_type", "side")
+            .agg(F.max(F.struct("gain", (-F.col("caught") - F.col("alarms")).alias("fewest"), "value",
+                                (F.col("caught") / F.col("all_failed")).alias("caught_share"),
+                                (F.col("alarms") / F.col("all_healthy")).alias("false_alarm_share"))).alias("best")))
+    return best.select("reading_type", "side", F.col("best.value").alias("threshold"),
+                       "best.caught_share", "best.false_alarm_share")

@@ -113,3 +113,27 @@ def model_input_drift(labelled: DataFrame, readings: DataFrame, channels: tuple[
     new = summary(usable(readings).select("id", "engine_id", "timestamp", "reading_type", "value").distinct(), "new")
     shift = F.when(F.col("old_varies"), (F.col("new_mean") - F.col("old_mean")) / F.col("old_stddev"))
     return old.join(new, "reading_type").withColumn("shift", shift).drop("old_varies", "new_varies")
+
+
+def engine_peer_comparison(readings: DataFrame, roster: DataFrame) -> DataFrame:
+    """How far each engine's mean reading lies from those of all engines of its type.
+
+    Each id's latest copy counts, if its value is usable, and each engine weighs
+    the same. ``deviation`` is in standard deviations of the engines' means, null
+    when these are all equal. Engines outside the roster are left out.
+    Output: engine_id, reading_type, engine_model, avg_value, n_engines,
+    model_avg, model_stddev, deviation.
+    """
+    rows = latest_copy(readings.select("id", *CHANNEL_KEYS, "value", "received_at")).where(usable_value())
+    engines = roster.select("engine_id", "engine_model").dropDuplicates(["engine_id"])
+    means = materialize(rows.groupBy(*CHANNEL_KEYS).agg(F.avg("value").alias("avg_value"))
+                        .join(engines, "engine_id"))
+    group = ["engine_model", "reading_type"]
+    peers = means.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_engines"), F.avg("avg_value").alias("model_avg"),
+        F.stddev_pop("avg_value").alias("model_stddev"),
+        (F.min("avg_value") < F.max("avg_value")).alias("differ"))
+    deviation = F.when(F.col("differ"), (F.col("avg_value") - F.col("model_avg")) / F.col("model_stddev"))
+    return means.join(bounded_broadcast(peers), group).select(
+        *CHANNEL_KEYS, "engine_model", "avg_value", "n_engines", "model_avg", "model_stddev",
+        deviation.alias("deviation"))

@@ -12,12 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerowatch.functions.columns import ntz_literal, parse_start_time
 from aerowatch.functions.neuron import score_with, step_classify, weight_set_rows
-from aerowatch.operators import features
+from aerowatch.operators import features, health
 from aerowatch.operators.model import FailureModel, accuracy, fit_logistic, predict
+from aerowatch.operators.readings import latest_copy
 from aerowatch.operators.scaling import fit_scaler, scaler_statistics, standardize
 from aerowatch.operators.split import split_rows
-from aerowatch.plans.monitoring import load_readings
+from aerowatch.operators.validation import cross_validate, validation_shares
+from aerowatch.plans.monitoring import (
+    DEFAULT_MARGIN,
+    MONITORING_START,
+    load_engines,
+    load_limits,
+    load_readings,
+    write_result,
+)
 from aerowatch.schemas import FEATURE_CHANNELS
 from aerowatch.session import materialize
 from aerowatch.sources.tables import read_labelled_readings, read_weight_sets, table_path
@@ -180,6 +190,33 @@ def failure_prediction(spark: SparkSession, data_dir: str,
     return model.transform(snaps).select("engine_id", "timestamp", "probability", "prediction")
 
 
+def maintenance_worklist(spark: SparkSession, data_dir: str, model: FailureModel,
+                         start: str = MONITORING_START, margin: float = DEFAULT_MARGIN,
+                         limits_path: str | None = None) -> DataFrame:
+    """Engines that crossed a limit since ``start`` or whose failure ``model`` predicts.
+
+    Gaps in the snapshots are filled from an engine's whole series; only
+    snapshots since ``start`` count.
+    """
+    since, readings, roster = parse_start_time(start), load_readings(spark, data_dir), load_engines(spark, data_dir)
+    snapshots = features.monitoring_snapshots(latest_copy(readings)).where(F.col("timestamp") >= ntz_literal(since))
+    risk = model.transform(snapshots).groupBy("engine_id").agg(F.max("probability").alias("max_probability"))
+    status = health.fleet_status(readings, load_limits(spark, data_dir, limits_path), roster, since, margin)
+    return health.maintenance_worklist(status, risk, roster)
+
+
+def failure_model_validation(spark: SparkSession, data_dir: str, output: str | None = None,
+                             shares_output: str | None = None) -> DataFrame:
+    """Every labelled snapshot scored by a model trained on other engines only.
+
+    With ``shares_output``, the shares of failures found and of false alarms are
+    stored there, as one row.
+    """
+    scored = write_result(cross_validate(labelled_snapshots(spark, data_dir), seed=SPLIT_SEED, c=C), output)
+    write_result(validation_shares(scored), shares_output)
+    return scored
+
+
 def neuron_snapshot_scoring(spark: SparkSession, data_dir: str,
                             weight_set: str = "w_guard") -> DataFrame:
     """Neuron output for every complete, unscaled labelled snapshot, beside its label."""

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from aerowatch.functions.columns import ntz_literal, parse_start_time
 from aerowatch.operators import episodes, health
 from aerowatch.operators.readings import channel_values, select_readings
-from aerowatch.operators.thresholds import attach_thresholds, typed_limits, warning_bands
+from aerowatch.operators.thresholds import (
+    attach_thresholds,
+    limits_from_failures,
+    typed_limits,
+    warning_bands,
+)
 from aerowatch.sources.tables import (
     read_engines,
     read_labelled_readings,
@@ -125,6 +130,17 @@ def failure_detection_delay_report(spark: SparkSession, data_dir: str,
     return episodes.failure_detection_delay(labelled, load_limits(spark, data_dir, limits_path))
 
 
+def failure_onset_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel minute by minute in the hour before and after failures begin."""
+    return episodes.failure_onset_profile(
+        read_labelled_readings(spark, table_path(data_dir, "labelled_readings")))
+
+
+def limits_from_failures_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limits that best separate failed from healthy labelled readings."""
+    return limits_from_failures(read_labelled_readings(spark, table_path(data_dir, "labelled_readings")))
+
+
 def fleet_health_last_report(spark: SparkSession, data_dir: str, start: str = MONITORING_START,
                              margin: float = DEFAULT_MARGIN,
                              limits_path: str | None = None) -> DataFrame:
@@ -278,6 +294,13 @@ def daily_fleet_status_report(spark: SparkSession, data_dir: str, margin: float
     return write_result(result, output, partition_by=("day",))
 
 
+def daily_status_revisions_report(spark: SparkSession, data_dir: str, margin: float = DEFAULT_MARGIN,
+                                  limits_path: str | None = None) -> DataFrame:
+    """How late deliveries changed the status history."""
+    return health.daily_status_revisions(load_readings(spark, data_dir),
+                                         load_limits(spark, data_dir, limits_path), margin)
+
+
 def flight_health_report(spark: SparkSession, data_dir: str,
                          margin: float = DEFAULT_MARGIN,
                          limits_path: str | None = None) -> DataFrame:

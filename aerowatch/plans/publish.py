@@ -11,6 +11,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerowatch.operators.model import FailureModel
 from aerowatch.plans import failure_model, monitoring, reports
 from aerowatch.session import fresh_folder
 
@@ -58,3 +59,16 @@ def failure_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the monitoring snapshots with the stored model."""
     return failure_model.failure_prediction(spark, data_dir,
                                             model_path=stored_failure_model(spark, data_dir))
+
+
+def maintenance_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the engines that need an inspection, by their limits and the stored model."""
+    model = FailureModel.load(spark, stored_failure_model(spark, data_dir))
+    return failure_model.maintenance_worklist(spark, data_dir, model)
+
+
+def failure_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the failure model on unseen engines; writes the scores and their summary."""
+    return failure_model.failure_model_validation(
+        spark, data_dir, output=fresh_folder(spark, "validation-scores"),
+        shares_output=fresh_folder(spark, "validation-shares"))

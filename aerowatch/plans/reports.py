@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowatch.functions.columns import parse_start_time
-from aerowatch.operators import health, quality, series, stats, trends
+from aerowatch.operators import health, quality, series, stats, stuck, trends
 from aerowatch.plans.monitoring import (
     MONITORING_START,
     load_engines,
@@ -148,3 +148,13 @@ def engine_plot_data_report(spark: SparkSession, data_dir: str, engine: str = "e
                             start: str = MONITORING_START) -> DataFrame:
     """The points behind one engine's trend plots since ``start``."""
     return series.engine_plot_data(load_readings(spark, data_dir), engine, parse_start_time(start))
+
+
+def engine_peer_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each engine's mean readings against those of all engines of its type."""
+    return trends.engine_peer_comparison(load_readings(spark, data_dir), load_engines(spark, data_dir))
+
+
+def stuck_sensors_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest stretch of one unchanging value per engine and channel."""
+    return stuck.stuck_sensors(load_readings(spark, data_dir))

@@ -69,6 +69,11 @@ JOBS = {
     "outlier_readings_robust": reports.outlier_readings_robust_report,
     "model_input_drift": reports.model_input_drift_report,
     "engine_plot_data": reports.engine_plot_data_report,
+    "daily_status_revisions": monitoring.daily_status_revisions_report,
+    "engine_peer_comparison": reports.engine_peer_comparison_report,
+    "failure_onset_profile": monitoring.failure_onset_profile_report,
+    "limits_from_failures": monitoring.limits_from_failures_report,
+    "stuck_sensors": reports.stuck_sensors_report,
     "csv_schema_inference": csv_files.csv_schema_inference_report,
 }
 
