@@ -103,9 +103,8 @@ class LanguageModel:
                 strange = np.union1d(strange, rows[new] * BASE ** 3 + grams[new])
         held = held[:, :-1]
         known = held.sum(axis=1)
-        known /= np.maximum(1, known + np.bincount(strange // BASE ** 3, minlength=len(texts)))
-        norms = np.sqrt(np.maximum(1, held.sum(axis=1, keepdims=True)))
-        return (held @ self.landmarks / norms) @ self.coefficients, letters, known
+        every = np.maximum(1, known + np.bincount(strange // BASE ** 3, minlength=len(texts))).astype(np.float32)
+        return (held @ self.landmarks / np.sqrt(every)[:, None]) @ self.coefficients, letters, known / every
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
@@ -138,7 +137,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     def kernel(sets: list[np.ndarray]) -> np.ndarray:
         known = [np.searchsorted(vocabulary, np.intersect1d(s, vocabulary)) for s in sets]
-        return np.array([landmarks[s].sum(axis=0) / np.sqrt(max(1, len(s))) for s in known],
+        return np.array([landmarks[k].sum(axis=0) / np.sqrt(max(1, len(s))) for k, s in zip(known, sets)],
                         dtype=np.float64).reshape(len(sets), len(marks))
 
     between, truth = kernel(texts), np.array([[1 if r["lang"] == x else -1 for x in languages] for r in rows])

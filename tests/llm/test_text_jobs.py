@@ -241,3 +241,24 @@ def test_a_full_automaton_stays_small():
     patterns = decontaminate.Patterns({tuple(words[k:k + 10]): {k} for k in range(decontaminate.BLOCK_WINDOWS)})
     assert patterns.automaton.get_stats()["total_size"] < 100e6
     assert patterns.hits([b"new", *words[500:512], b"new"]) == [(1, 11, [500]), (2, 12, [501]), (3, 13, [502])]
+
+
+def test_scores_equal_the_kernel_over_sets_of_ngrams():
+    # Two made-up languages of ASCII letters; the third text has n-grams that no landmark holds.
+    marks = ["kato mika", "toka", "schrung ein", "einung"]
+    texts = ["mika toka", "ungein schr", "kato zzyq wvx"]
+
+    def held(text):
+        framed = f" {text}  "
+        return {framed[i:i + n] for i in range(len(text) + 1) for n in (1, 2, 3)}
+
+    def kernel(a, b):
+        return len(held(a) & held(b)) / (len(held(a)) * len(held(b))) ** 0.5
+
+    grams = [language_id.ngrams(m) for m in marks]
+    vocabulary = np.unique(np.concatenate(grams))
+    landmarks = np.array([np.isin(vocabulary, g) / len(g) ** 0.5 for g in grams], np.float32).T
+    coefficients = np.array([[1, -1], [1, -1], [-1, 1], [-1, 1]], np.float32)
+    model = language_id.LanguageModel(["aa", "bb"], vocabulary, landmarks, coefficients)
+    expected = np.array([[kernel(t, m) for m in marks] for t in texts]) @ coefficients
+    assert np.allclose(model.scores(texts)[0], expected, atol=1e-5)
