@@ -31,8 +31,8 @@ COUNTED = ("e", "n", "t", "i")
 
 # Lines with at least so many allowed word edits are indexed alike.
 TOP_CLASS = 4
-# Stands for any place of a word sequence; places before it are told apart.
-LAST_PLACE = (1 << 16) - 1
+# Stands for any place of a word sequence that a line repeats.
+LAST_PLACE = (1 << 31) - 1
 # Words of a sequence, if the segments are long enough.
 SEQUENCE_WORDS = 4
 # Words that may be out of step in two lines of over 300 words; shorter ones allow fewer edits.
@@ -96,20 +96,25 @@ def word_hashes(line: Column) -> Column:
     return F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
 
 
+def word_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def word_parity(words: Column) -> Column:
     """64 bits, each telling whether an odd number of words fall on it; one edit changes two at most."""
     return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
-def word_edits(longer: Column, shorter: Column, band: Column) -> Column:
+def word_edits(longer: Column, shorter: Column, band: Column, allowed: Column) -> Column:
     """Edit distance of two arrays, over the diagonals up to ``band`` (30 at most) off the main one.
 
     Bit ``r`` of a state stands for the row ``r - band`` below the current
     column: ``up`` and ``down`` tell where the distance rises or falls from row
     to row. A column takes a few operations on whole states. The distance is
-    followed along the diagonal that ends in the last cell. It is never below
-    the true one, and equal to it if the words are at most ``band`` places out of step.
+    followed along the diagonal that ends in the last cell, where it never falls,
+    and no further than to ``allowed + 1``. Up to there it is never below the true
+    one, and equal to it if the words are at most ``band`` places out of step.
     """
     one = F.lit(1).cast("bigint")
 
@@ -138,16 +143,19 @@ def word_edits(longer: Column, shorter: Column, band: Column) -> Column:
 
     start = F.struct((full - (shifted(one, band) - 1)).alias("up"), F.lit(0).cast("bigint").alias("down"),
                      off.cast("bigint").alias("edits"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(shorter) - 1), start, column)["edits"]
+    return F.aggregate(F.sequence(F.lit(0), F.size(shorter) - 1), start, lambda state, j: F.when(
+        state["edits"] > allowed, state).otherwise(column(state, j)))["edits"]
 
 
 def edits_within(longer: Column, shorter: Column, allowed: Column) -> Column:
     """``word_edits`` if they are ``allowed``, else any larger number; the costly distance is only taken in doubt."""
-    band = F.least(allowed, F.lit(MAX_BAND))
+    off = F.size(longer) - F.size(shorter)
+    # Words left out and words added differ by ``off`` in number, so neither are more than this.
+    band = F.least(F.floor((allowed + off) / 2).cast("int"), F.lit(MAX_BAND))
     strange = F.size(F.array_except(longer, shorter))
     changed = F.size(F.filter(F.zip_with(longer, shorter, lambda x, y: x.eqNullSafe(y)), lambda same: ~same))
-    return (F.when((F.size(longer) - F.size(shorter) > band) | (strange > allowed), allowed + 1)
-            .when(changed <= allowed, changed).otherwise(word_edits(longer, shorter, band)))
+    return (F.when((off > F.least(allowed, F.lit(MAX_BAND))) | (strange > allowed), allowed + 1)
+            .when(changed <= allowed, changed).otherwise(word_edits(longer, shorter, band, allowed)))
 
 
 def shared_run(edits: int, words_per_edit: int) -> int:
@@ -170,61 +178,62 @@ def least_shared(n: Column, edits: Column, words_per_edit: int) -> Column:
     return F.ceil((n - run + 1 - run * edits) / around)
 
 
-def segment_keys(words: Column, words_per_edit: int) -> Column:
-    """Keys of a line's sampled word sequences, for its own class and that of the shortest line it can match.
+def sampled_sequences(distinct: DataFrame, words_per_edit: int) -> DataFrame:
+    """``key``, ``first``, ``n`` and ``at`` of the word sequences by which long lines can meet.
 
-    Of every run of words that an untouched segment must have, the sequence
-    with the least hash is taken. So both lines take the same one of a segment
-    that they share, wherever it has moved. A key has the hash in the upper 48
-    bits and the place in the others; a line that repeats a sequence has each
-    once, at any place.
+    A line samples for its own class and for that of the shortest line it can
+    match. Of every run of words that an untouched segment must have, the
+    sequence that starts with the least hash is taken. So both lines take the
+    same one of a segment that they share, wherever it has moved. ``at`` is the
+    place of the sequence, ``n`` the number of words.
     """
-    n = F.size(words)
-    edits = F.floor(n / words_per_edit)
+    runs = [shared_run(k, words_per_edit) for k in range(1, TOP_CLASS + 1)]
+    run, width = (F.element_at(F.array(*map(F.lit, x)), F.col("class"))
+                  for x in (runs, [min(r, SEQUENCE_WORDS) for r in runs]))
+    edits = F.floor(F.col("n") / words_per_edit)
     classes = F.array_distinct(F.array(*[F.least(k, F.lit(TOP_CLASS)).cast("int")
-                                         for k in (edits, F.floor((n - edits) / words_per_edit))]))
-
-    def sampled(k: int) -> Column:
-        run = shared_run(k, words_per_edit)
-        width = min(run, SEQUENCE_WORDS)
-        hashes = F.transform(F.sequence(F.lit(0), n - width), lambda i: F.xxhash64(
-            *[F.get(words, i + x) for x in range(width)]).bitwiseAND(F.lit(~LAST_PLACE))
-            .bitwiseOR(F.least(i, F.lit(LAST_PLACE)).cast("bigint")))
-        # In an array of its own, so that the hashes are computed once and not for every run.
-        return F.transform(F.array(hashes), lambda h: F.transform(
-            F.sequence(F.lit(1), n - run + 1), lambda i: F.array_min(F.slice(h, i, run - width + 1))))[0]
-
-    none = F.array().cast("array<bigint>")
-    found = F.array_distinct(F.concat(*[
-        F.when(F.array_contains(classes, c), sampled(c)).otherwise(none) for c in range(1, TOP_CLASS + 1)]))
-    both = F.transform(F.array(found), lambda x: F.struct(x.alias("placed"), F.array_distinct(
-        F.transform(x, lambda p: p.bitwiseOR(F.lit(LAST_PLACE)))).alias("once")))
-    return F.transform(both, lambda x: F.when(F.size(x["once"]) < F.size(x["placed"]), x["once"]).otherwise(x["placed"]))[0]
-
-
-def changed_in_words(distinct: DataFrame, lines: DataFrame, words_per_edit: int) -> DataFrame:
+                                         for k in (edits, F.floor((F.col("n") - edits) / words_per_edit))]))
+
+    def taken(i: Column) -> Column:
+        starts = F.slice("words", i + 1, F.col("run") - F.col("width") + 1)
+        return i + F.array_position(starts, F.array_min(starts)).cast("int") - 1
+
+    i = F.col("i")
+    return (distinct.select("first", word_hashes(F.col("line")).alias("words"))
+            .select("first", "words", F.size("words").alias("n"))
+            .select("first", "words", "n", F.explode(classes).alias("class")).where("class > 0")
+            .select("first", "words", "n", "class", run.alias("run"), width.alias("width"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("n") - F.col("run"))).alias("i"))
+            .select("*", taken(i).alias("at"))
+            .where((i == 0) | (F.col("at") != taken(F.greatest(i - 1, F.lit(0)))))
+            .select(F.xxhash64("class", F.slice("words", F.col("at") + 1, F.col("width"))).alias("key"), "first", "n", "at"))
+
+
+def changed_in_words(distinct: DataFrame, words_per_edit: int) -> DataFrame:
     """``first``, the place of every line that differs from an earlier one in at most one of ``words_per_edit`` words.
 
-    ``distinct`` has ``first`` and ``words`` (``n``, ``parity`` and ``keys``) of
-    every distinct line. A line is compared with the first line at each of its
-    keys, and only if none of these is near with the others, so that many
-    copies of one line cost little more than their number.
+    ``distinct`` has ``first`` and ``line``, the place and text of every
+    distinct line. A line is compared with the first line at each of its keys,
+    and only if none of these is near with the others, so that many copies of
+    one line cost little more than their number.
     """
-    keyed = (distinct.where("words is not null")
-             .select("first", "words.n", F.explode("words.keys").alias("key"))
-             .select(F.shiftright("key", 16).alias("key"), F.struct(
-                 "first.*", "n", F.col("key").bitwiseAND(F.lit(LAST_PLACE)).cast("int").alias("at")).alias("line")))
+    distinct = distinct.where(word_count(F.col("line")) >= words_per_edit).select("first", "line")
     by_key = Window.partitionBy("key")
-    shared = (keyed.withColumn("head", F.min("line").over(by_key)).withColumn("tail", F.max("line").over(by_key))
-              .where("head != tail").select("key", "line", "head"))
-    shared = materialize(shared)
-    parity = distinct.where("words is not null").select("first", F.col("words.parity").alias("parity"))
+    # A line that repeats a sequence has it once, at any place.
+    line = F.struct("first.*", "n", F.when(F.min("at") == F.max("at"), F.min("at")).otherwise(LAST_PLACE).alias("at"))
+    shared = materialize(
+        sampled_sequences(distinct, words_per_edit)
+        .withColumn("head", F.min("first").over(by_key)).withColumn("tail", F.max("first").over(by_key))
+        .where("head != tail").groupBy("key", "first", "n").agg(line.alias("line"))
+        .select("key", "line", F.min("line").over(by_key).alias("head")))
 
     def place(line: str) -> Column:
         return F.struct(F.col(line)["doc_id"].alias("doc_id"), F.col(line)["line_no"].alias("line_no"))
 
     # The parities of all lines that share a key, so that most pairs need no look at their words.
-    members = materialize(shared.select(place("line").alias("first")).distinct().join(parity, "first"))
+    members = materialize(shared.select(place("line").alias("first")).distinct())
+    members = materialize(distinct.join(members, "first").select(
+        "first", word_parity(word_hashes(F.col("line"))).alias("parity")))
     shared = materialize(shared.withColumn("first", place("line")).join(members, "first")
                          .join(members.toDF("head_first", "head_parity"), place("head") == F.col("head_first"))
                          .select("key", "line", "parity", "head", "head_parity"))
@@ -246,7 +255,8 @@ def changed_in_words(distinct: DataFrame, lines: DataFrame, words_per_edit: int)
                                  | (F.col("keys") >= least_shared(F.col("n"), F.col("allowed"), words_per_edit)))
                           .select("early", "late", "allowed"))
         wanted = bounded_broadcast(met.select(F.explode(F.array("early", "late")).alias("place")).distinct(), WANTED_LINES)
-        words = materialize(lines.join(wanted, "place", "left_semi").select("place", word_hashes(F.col("line")).alias("words")))
+        words = materialize(distinct.join(wanted, F.col("first") == F.col("place"), "left_semi")
+                            .select("first", word_hashes(F.col("line")).alias("words")))
         both = (met.join(words.toDF("early", "a"), "early").join(words.toDF("late", "b"), "late")
                 .select("late", "allowed", F.array_sort(F.array(*[
                     F.struct((-F.size(c)).alias("n"), F.col(c).alias("words")) for c in ("a", "b")])).alias("lines")))
@@ -287,23 +297,17 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, words_p
     """
     docs = docs.select("doc_id", "text")
     lines = text_lines(docs)
-    counts = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(x), F.lit(""))) for x in COUNTED]
-    n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    distinct = materialize(lines.groupBy("id").agg(
+        F.min("place").alias("first"), F.any_value("line").alias("line"), F.count("*").alias("n")))
+
     # A changed character changes two words at most, so lines that allow enough changed words need no other keys.
-    by_chars = (F.char_length("line") >= min_chars) & (n <= (2 * words_per_edit + 1) * edits)
-    by_words = F.transform(F.array(word_hashes(F.col("line"))), lambda w: F.struct(
-        F.size(w).alias("n"), word_parity(w).alias("parity"), segment_keys(w, words_per_edit).alias("keys")))[0]
-    distinct = materialize(
-        lines.withColumn("keys", F.when(by_chars, F.struct(
-            index_keys(F.col("line"), edits).alias("index"), probe_keys(F.col("line"), edits).alias("probe"),
-            F.array(*counts).alias("counts")))).withColumn("words", F.when(n >= words_per_edit, by_words))
-        .groupBy("id").agg(F.min("place").alias("first"), F.any_value("keys").alias("keys"),
-                           F.any_value("words").alias("words"), F.count("*").alias("n")))
-
-    index = distinct.select(F.col("id").alias("id_a"), F.col("first").alias("first_a"),
-                            F.col("keys.counts").alias("counts_a"), F.explode("keys.index").alias("key_a"))
-    probe = distinct.select(F.col("id").alias("id_b"), F.col("first").alias("first_b"),
-                            F.col("keys.counts").alias("counts_b"), F.explode("keys.probe").alias("key_b"))
+    line = F.col("line")
+    short = distinct.where((F.char_length(line) >= min_chars) & (word_count(line) <= (2 * words_per_edit + 1) * edits))
+    counts = F.array(*[F.octet_length(line) - F.octet_length(F.replace(line, F.lit(x), F.lit(""))) for x in COUNTED])
+    index = short.select(F.col("id").alias("id_a"), F.col("first").alias("first_a"), counts.alias("counts_a"),
+                         F.explode(index_keys(line, edits)).alias("key_a"))
+    probe = short.select(F.col("id").alias("id_b"), F.col("first").alias("first_b"), counts.alias("counts_b"),
+                         F.explode(probe_keys(line, edits)).alias("key_b"))
     alike = [F.abs(F.col("counts_a")[k] - F.col("counts_b")[k]) <= edits for k in range(len(COUNTED))]
     meet = reduce(Column.__and__, alike, (F.col("key_a") == F.col("key_b")) & (F.col("id_a") != F.col("id_b")))
     a_first = F.col("first_a") < F.col("first_b")
@@ -311,12 +315,12 @@ def repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 20, words_p
         F.when(a_first, F.col("id_a")).otherwise(F.col("id_b")).alias("early"),
         F.when(a_first, F.col("id_b")).otherwise(F.col("id_a")).alias("late")).distinct())
     met = bounded_broadcast(pairs.select(F.explode(F.array("early", "late")).alias("id")).distinct())
-    texts = materialize(lines.join(met, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("line"))
+    texts = materialize(distinct.join(met, "id", "left_semi")
                         .select("id", F.split("line", "").alias("chars")))  # stored, as every step reads them
     near = materialize(
         pairs.join(texts.toDF("early", "early_chars"), "early").join(texts.toDF("late", "late_chars"), "late")
         .where(within_edits(F.col("early_chars"), F.col("late_chars"), edits)).select(F.col("late").alias("id")).distinct())
-    changed = changed_in_words(distinct, lines, words_per_edit).join(distinct.select("first", "id"), "first").select("id")
+    changed = changed_in_words(distinct, words_per_edit).join(distinct.select("first", "id"), "first").select("id")
     near = materialize(near.union(changed).distinct())
 
     told = bounded_broadcast(materialize(

@@ -223,10 +223,11 @@ def test_word_edits_equal_brute_force(spark):
         if b:
             pairs.append((*sorted((a, b), key=len, reverse=True), rng.choice([abs(len(a) - len(b)) + 1, 6, 30])))
     frame = spark.createDataFrame(pairs, "a array<string>, b array<string>, band int").coalesce(1)
-    found = frame.select("a", "b", "band", line_dedup.word_edits(F.col("a"), F.col("b"), F.col("band")).alias("d")).collect()
-    for a, b, band, d in found:
+    edits = [line_dedup.word_edits(F.col("a"), F.col("b"), F.col("band"), F.lit(allowed)) for allowed in (99, 3)]
+    for a, b, band, d, up_to_three in frame.select("a", "b", "band", *edits).collect():
         true = distance(a, b)
         assert d >= true and (d == true or true > band), (a, b, band)
+        assert up_to_three == d if d <= 3 else up_to_three > 3
 
 
 def test_cleaned_documents_keep_their_columns(spark):
