@@ -31,6 +31,8 @@ COUNTED = ("e", "n", "t", "i")
 
 # Lines with at least so many allowed word edits are indexed alike.
 TOP_CLASS = 4
+# Low bits of a word's hash that give way to the word's place, and so tell equal words apart.
+PLACE_BITS = 30
 # Stands for any place of a word sequence that a line repeats.
 LAST_PLACE = (1 << 31) - 1
 # Words of a sequence, if the segments are long enough.
@@ -125,8 +127,18 @@ def word_edits(longer: Column, shorter: Column, band: Column, allowed: Column) -
     off = F.size(longer) - F.size(shorter)
 
     def column(state: Column, j: Column) -> Column:
-        equal = F.aggregate(F.sequence(F.lit(0), 2 * band), F.lit(0).cast("bigint"), lambda bits, r: bits.bitwiseOR(
-            F.when(F.get(longer, j + r - band) == F.get(shorter, j), shifted(one, r)).otherwise(F.lit(0).cast("bigint"))))
+        def places(x: Column) -> Column:
+            """Bits of the places at which the word stands in the band; most words stand at one at most."""
+            at = F.array_position(x["words"], x["word"])
+            once = F.size(F.array_remove(x["words"], x["word"])) == F.size(x["words"]) - 1
+            bits = F.when(at == 0, F.lit(0).cast("bigint")).when(once, shifted(one, at - 1)).otherwise(
+                F.aggregate(F.sequence(F.lit(0), F.size(x["words"]) - 1), F.lit(0).cast("bigint"), lambda bits, r: F.when(
+                    F.get(x["words"], r) == x["word"], bits.bitwiseOR(shifted(one, r))).otherwise(bits)))
+            return shifted(bits, F.greatest(band - j, F.lit(0)))
+
+        above = F.greatest(j - band, F.lit(0))
+        equal = F.transform(F.array(F.struct(F.slice(longer, above + 1, j + band + 1 - above).alias("words"),
+                                             F.get(shorter, j).alias("word"))), places)[0]
 
         def moved(x: Column) -> Column:
             same = ((x["equal"].bitwiseAND(x["up"]) + x["up"]).bitwiseXOR(x["up"])
@@ -155,7 +167,7 @@ def edits_within(longer: Column, shorter: Column, allowed: Column) -> Column:
     strange = F.size(F.array_except(longer, shorter))
     changed = F.size(F.filter(F.zip_with(longer, shorter, lambda x, y: x.eqNullSafe(y)), lambda same: ~same))
     return (F.when((off > F.least(allowed, F.lit(MAX_BAND))) | (strange > allowed), allowed + 1)
-            .when(changed <= allowed, changed).otherwise(word_edits(longer, shorter, band, allowed)))
+            .when(changed <= allowed, changed).otherwise(F.transform(F.array(band), lambda b: word_edits(longer, shorter, b, allowed))[0]))
 
 
 def shared_run(edits: int, words_per_edit: int) -> int:
@@ -195,18 +207,21 @@ def sampled_sequences(distinct: DataFrame, words_per_edit: int) -> DataFrame:
                                          for k in (edits, F.floor((F.col("n") - edits) / words_per_edit))]))
 
     def taken(i: Column) -> Column:
-        starts = F.slice("words", i + 1, F.col("run") - F.col("width") + 1)
-        return i + F.array_position(starts, F.array_min(starts)).cast("int") - 1
+        return F.array_min(F.slice("words", i + 1, F.col("run") - F.col("width") + 1))
+
+    def word(k: int) -> Column:
+        return F.when(F.col("width") > k, F.shiftright(F.get("words", F.col("at") + k), PLACE_BITS))
 
     i = F.col("i")
-    return (distinct.select("first", word_hashes(F.col("line")).alias("words"))
+    placed = F.transform(F.split("line", " "), lambda w, at: F.xxhash64(w).bitwiseAND(~((1 << PLACE_BITS) - 1)).bitwiseOR(at.cast("bigint")))
+    return (distinct.select("first", placed.alias("words"))
             .select("first", "words", F.size("words").alias("n"))
             .select("first", "words", "n", F.explode(classes).alias("class")).where("class > 0")
             .select("first", "words", "n", "class", run.alias("run"), width.alias("width"))
             .select("*", F.explode(F.sequence(F.lit(0), F.col("n") - F.col("run"))).alias("i"))
-            .select("*", taken(i).alias("at"))
-            .where((i == 0) | (F.col("at") != taken(F.greatest(i - 1, F.lit(0)))))
-            .select(F.xxhash64("class", F.slice("words", F.col("at") + 1, F.col("width"))).alias("key"), "first", "n", "at"))
+            .where((i == 0) | (taken(i) != taken(F.greatest(i, F.lit(1)) - 1)))
+            .select("*", taken(i).bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int").alias("at"))
+            .select(F.xxhash64("class", *map(word, range(SEQUENCE_WORDS))).alias("key"), "first", "n", "at"))
 
 
 def changed_in_words(distinct: DataFrame, words_per_edit: int) -> DataFrame:
