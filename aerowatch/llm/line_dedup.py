@@ -236,8 +236,11 @@ def changed_in_words(distinct: DataFrame, words_per_edit: int) -> DataFrame:
     by_key = Window.partitionBy("key")
     # A line that repeats a sequence has it once, at any place.
     line = F.struct("first.*", "n", F.when(F.min("at") == F.max("at"), F.min("at")).otherwise(LAST_PLACE).alias("at"))
+    # Flat and few columns go through the shuffle, which is the largest of the job.
+    sampled = (sampled_sequences(distinct, words_per_edit).select("key", "first.*", "n", "at").repartition("key")
+               .select("key", F.struct("doc_id", "line_no").alias("first"), "n", "at"))
     shared = materialize(
-        sampled_sequences(distinct, words_per_edit)
+        sampled
         .withColumn("head", F.min("first").over(by_key)).withColumn("tail", F.max("first").over(by_key))
         .where("head != tail").groupBy("key", "first", "n").agg(line.alias("line"))
         .select("key", "line", F.min("line").over(by_key).alias("head")))
