@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerowatch.operators.readings import select_readings, usable_readings
+from aerowatch.operators.readings import select_readings, spread_by, usable_readings
 from aerowatch.operators.sequences import number_in_balanced_chunks
 from aerowatch.operators.stats import distinct_usable
 
@@ -31,8 +31,8 @@ def sample_times(readings: DataFrame, since=None) -> DataFrame:
     Any channel and any value (null and NaN included) counts.
     Output: engine_id, timestamp, n_rows (distinct ids).
     """
-    rows = select_readings(readings, since=since)
-    return rows.groupBy("engine_id", "timestamp").agg(F.count_distinct("id").alias("n_rows"))
+    rows = select_readings(readings, since=since).select("engine_id", "timestamp", "id")
+    return spread_by(rows, ["engine_id", "timestamp"]).groupBy("engine_id", "timestamp").agg(F.count_distinct("id").alias("n_rows"))
 
 
 def sensor_series(readings: DataFrame, engines: Iterable[str] | None = None, since=None,
