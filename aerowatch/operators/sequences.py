@@ -49,18 +49,21 @@ def balanced_day_chunks(df: DataFrame, partition_by: Sequence[str], timestamp: s
 
     A key's day with ``n`` rows is cut into ``ceil(n / target_rows)`` slices,
     so one chunk holds about ``target_rows`` rows however much a single
-    engine reports. Chunk numbers rise with time within a key. The per-day
-    row counts form a small table (keys x days), broadcast while it is
-    small, so busy days are cut up before any shuffle on their key.
+    engine reports. Chunk numbers rise with time within a key. Only the days
+    that are cut are joined back, and these are few, so the rows need no
+    shuffle for it. Rows without a key or time are left out.
     """
     keys = list(partition_by)
     day = F.to_date(timestamp)
     slices = (df.groupBy(*keys, day.alias("_day"))
-              .agg(F.ceil(F.count(F.lit(1)) / F.lit(target_rows)).alias("_slices")))
+              .agg(F.ceil(F.count(F.lit(1)) / F.lit(target_rows)).alias("_slices"))
+              .where("_slices > 1"))
+    slices_of_day = F.coalesce("_slices", F.lit(1))
     seconds = F.timestamp_diff("SECOND", F.col("_day").cast("timestamp_ntz"), F.col(timestamp))
-    piece = F.least(F.floor(seconds * F.col("_slices") / F.lit(86400)), F.col("_slices") - 1)
+    piece = F.least(F.floor(seconds * slices_of_day / F.lit(86400)), slices_of_day - 1)
     day_number = F.datediff(F.col("_day"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    return (df.withColumn("_day", day).join(bounded_broadcast(slices), [*keys, "_day"], "inner")
+    return (df.withColumn("_day", day).dropna(subset=[*keys, "_day"])
+            .join(bounded_broadcast(materialize(slices)), [*keys, "_day"], "left")
             .withColumn("_chunk", day_number * F.lit(_SLICES_PER_DAY) + piece)
             .drop("_day", "_slices"))
 

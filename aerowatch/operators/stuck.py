@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aerowatch.operators.readings import usable_readings
+from aerowatch.operators.readings import spread_by, usable_readings
 from aerowatch.operators.sequences import CHUNK_TARGET_ROWS, balanced_day_chunks
 from aerowatch.operators.stats import CHANNEL_KEYS
 from aerowatch.session import materialize
@@ -31,10 +31,12 @@ def stuck_sensors(readings: DataFrame, target_rows: int = CHUNK_TARGET_ROWS) ->
     Output: engine_id, reading_type, value, start_ts, end_ts, n_times.
     """
     keys = list(CHANNEL_KEYS)
-    times = materialize(usable_readings(readings).groupBy(*keys, "timestamp").agg(
+    usable = usable_readings(readings).select(*keys, "timestamp", "value")
+    times = materialize(spread_by(usable, [*keys, "timestamp"]).groupBy(*keys, "timestamp").agg(
         F.min("value").alias("low"), F.max("value").alias("high")))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("timestamp")
-    runs = (balanced_day_chunks(times, keys, target_rows=target_rows)
+    chunked = balanced_day_chunks(times, keys, target_rows=target_rows)
+    runs = (spread_by(chunked, [*keys, "_chunk"], counted=times)
             .withColumn("starts", (~_goes_on(in_chunk)).cast("int"))
             .withColumn("run", F.sum("starts").over(in_chunk))
             .groupBy(*keys, "_chunk", "run")
@@ -52,7 +54,7 @@ def stuck_sensors(readings: DataFrame, target_rows: int = CHUNK_TARGET_ROWS) ->
              F.max("end_ts").alias("end_ts"), F.sum("n_times").alias("n_times")))
     over_chunks = Window.partitionBy(*keys).orderBy("start_ts")
     joined = _goes_on(over_chunks) & (F.lag("_chunk").over(over_chunks) != F.col("_chunk"))
-    edges = (kept.where("edge is not null")
+    edges = (spread_by(kept.where("edge is not null"), keys)
              .withColumn("starts", (~joined).cast("int"))
              .withColumn("run", F.sum("starts").over(over_chunks))
              .groupBy(*keys, "run")

@@ -34,3 +34,8 @@ def _rows(spark):
 def test_sample_times(spark, dealt):
     assert series.sample_times(_rows(spark)).count() == 100
     assert dealt == [10]
+
+
+def test_stuck_sensors(spark, dealt):
+    assert [r["n_times"] for r in stuck.stuck_sensors(_rows(spark)).collect()] == [100]
+    assert dealt[:2] == [10, 10]
