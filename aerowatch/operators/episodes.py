@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerowatch.functions.columns import usable_value
 from aerowatch.operators.joins import bounded_broadcast
-from aerowatch.operators.readings import usable_readings
+from aerowatch.operators.readings import spread_by, usable_readings
 from aerowatch.operators.sequences import fill_in_balanced_chunks
 from aerowatch.session import materialize
 
@@ -39,17 +39,20 @@ def breach_episodes(readings: DataFrame, limits: DataFrame) -> DataFrame:
     Output: engine_id, reading_type, side, start_ts, end_ts, n_times, peak.
     """
     keys = ("engine_id", "reading_type")
-    times = (usable_readings(readings).where("engine_id is not null and timestamp is not null")
-             .join(bounded_broadcast(limits), "reading_type")
+    limits = bounded_broadcast(limits)
+    usable = (usable_readings(readings).where("engine_id is not null and timestamp is not null")
+              .join(limits, "reading_type", "left_semi").select(*keys, "timestamp", "value"))
+    lowest, highest = F.min("value"), F.max("value")
+    # Only the peaks of breaches go on, so most rows are little more than their time.
+    times = (spread_by(usable, [*keys, "timestamp"]).join(limits, "reading_type")
              .groupBy(*keys, "timestamp", "low", "high")
-             .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value")))
-    below, above = F.col("min_value") <= F.col("low"), F.col("max_value") >= F.col("high")
-    named = with_run_names(times, {"low_run": below, "high_run": above}, keys)
-    sides = F.array(*[
-        F.struct(F.lit(side).alias("side"), breached.alias("breached"), F.col(f"{side}_run").alias("run"),
-                 F.col(peak).alias("peak"))
-        for side, breached, peak in (("low", below, "min_value"), ("high", above, "max_value"))])
-    return (named.select(*keys, "timestamp", F.inline(sides)).where("breached")
+             .agg(F.when(lowest <= F.col("low"), lowest).alias("low_peak"),
+                  F.when(highest >= F.col("high"), highest).alias("high_peak"))
+             .drop("low", "high"))
+    named = with_run_names(times, {f"{side}_run": F.col(f"{side}_peak").isNotNull() for side in ("low", "high")}, keys)
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"{side}_run").alias("run"),
+                               F.col(f"{side}_peak").alias("peak")) for side in ("low", "high")])
+    return (named.select(*keys, "timestamp", F.inline(sides)).where("peak is not null")
             .groupBy(*keys, "side", "run")
             .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
                  F.count(F.lit(1)).alias("n_times"),

@@ -39,3 +39,8 @@ def test_sample_times(spark, dealt):
 def test_stuck_sensors(spark, dealt):
     assert [r["n_times"] for r in stuck.stuck_sensors(_rows(spark)).collect()] == [100]
     assert dealt[:2] == [10, 10]
+
+
+def test_breach_episodes(spark, dealt):
+    assert [r["n_times"] for r in episodes.breach_episodes(_rows(spark), default_limits(spark)).collect()] == [100]
+    assert dealt == [10]
