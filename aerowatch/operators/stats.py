@@ -9,13 +9,14 @@ not create a straggler task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerowatch.functions.columns import usable_value, with_decimal_text
 from aerowatch.operators.joins import bounded_broadcast
-from aerowatch.operators.readings import latest_copy, usable_readings
-from aerowatch.operators.sequences import balanced_range_chunks, number_rows
+from aerowatch.operators.readings import latest_copy, spread_by, usable_readings
+from aerowatch.operators.sequences import CHUNK_TARGET_ROWS, balanced_range_chunks, number_rows
+from aerowatch.session import materialize
 
 CHANNEL_KEYS = ("engine_id", "reading_type")
 
@@ -27,20 +28,33 @@ def distinct_usable(readings: DataFrame,
     return latest_copy(usable_readings(readings).select(*wanted))
 
 
-def exact_medians(rows: DataFrame, keys: tuple[str, ...], value: str, name: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: tuple[str, ...], value: str, name: str,
+                  target_rows: int = CHUNK_TARGET_ROWS) -> DataFrame:
     """The exact median of ``value`` per ``keys``, as column ``name``.
 
-    An exact median aggregate would hold all of a key's values in one task.
-    Here the rows are range-partitioned by value and numbered, and only each
-    key's middle one or two are kept. ``rows`` needs an ``id``, which spreads
-    rows of equal value.
+    A key's values are numbered in order, and only the middle one or two are
+    kept. Keys of more than ``target_rows`` rows, which one task should not
+    order, are range-partitioned by value and numbered across the ranges.
+    ``rows`` is read several times and needs an ``id``, which spreads rows of
+    equal value. Rows without a key are left out.
     """
-    chunked = balanced_range_chunks(rows.select(*keys, value, "id"), [*keys, value, "id"])
-    numbered = number_rows(chunked, keys, [value], None, name="rank", checkpoint_input=False)
-    sizes = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     middle = F.col("rank").between(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)
-    return (numbered.join(bounded_broadcast(sizes), list(keys)).where(middle)
-            .groupBy(*keys).agg(F.avg(value).alias(name)))
+
+    def medians(numbered: DataFrame) -> DataFrame:
+        return numbered.where(middle).groupBy(*keys).agg(F.avg(value).alias(name))
+
+    rows = rows.select(*keys, value, "id").dropna(subset=list(keys))
+    sizes = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > target_rows))
+    busy = bounded_broadcast(sizes)
+    by_key = Window.partitionBy(*keys)
+    found = medians(spread_by(rows.join(busy, list(keys), "left_anti").drop("id"), keys, counted=rows)
+                    .withColumn("rank", F.row_number().over(by_key.orderBy(value)))
+                    .withColumn("n", F.count(F.lit(1)).over(by_key)))
+    if sizes.isEmpty():
+        return found
+    chunked = balanced_range_chunks(rows.join(busy, list(keys), "left_semi"), [*keys, value, "id"])
+    numbered = number_rows(chunked, keys, [value], None, name="rank", checkpoint_input=False)
+    return found.unionByName(medians(numbered.join(busy, list(keys))))
 
 
 def channel_stats(readings: DataFrame) -> DataFrame:

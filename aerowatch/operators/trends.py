@@ -83,8 +83,8 @@ def outlier_readings_robust(readings: DataFrame, threshold: float = 4.0) -> Data
     rows = materialize(latest_copy(readings.select("id", *CHANNEL_KEYS, "timestamp", "value", "received_at"))
                        .where(usable_value()).drop("received_at"))
     medians = materialize(exact_medians(rows, CHANNEL_KEYS, "value", "median"))
-    apart = (rows.join(bounded_broadcast(medians), list(CHANNEL_KEYS))
-             .withColumn("distance", F.abs(F.col("value") - F.col("median"))))
+    apart = materialize(rows.join(bounded_broadcast(medians), list(CHANNEL_KEYS))
+                        .withColumn("distance", F.abs(F.col("value") - F.col("median"))))
     deviations = materialize(exact_medians(apart, CHANNEL_KEYS, "distance", "mad"))
     return (apart.join(bounded_broadcast(deviations), list(CHANNEL_KEYS))
             .where((F.col("value") != F.col("median"))

@@ -10,6 +10,7 @@ import pytest
 
 from aerowatch.operators import episodes, stats
 from aerowatch.plans import monitoring
+from aerowatch.operators.sequences import balanced_range_chunks
 from builders import T0, default_limits, labelled, readings
 
 
@@ -34,6 +35,15 @@ def test_detection_counts_from_the_onset(spark):
         (T0 + timedelta(minutes=5), T0 + timedelta(minutes=5), None)]
 
 
+def test_only_keys_too_large_for_a_task_are_cut_into_ranges(spark, monkeypatch):
+    ranged = []
+    monkeypatch.setattr(stats, "balanced_range_chunks", lambda df, by: ranged.append(df.count()) or balanced_range_chunks(df, by))
+    rows = [("hot", float(k % 7), k) for k in range(40)] + [("cold", float(k), k) for k in range(4)]
+    found = stats.exact_medians(spark.createDataFrame(rows, "k string, v double, id long"), ("k",), "v", "median", target_rows=30)
+    assert {r["k"]: r["median"] for r in found.collect()} == {"hot": 3.0, "cold": 1.5}
+    assert ranged == [40]
+
+
 def test_medians_are_exact_across_ranges(spark):
     rng = random.Random(0)
     values = {"hot": [float(rng.choice([1, 1, 1, rng.randrange(50)])) for _ in range(501)], "pair": [1.0, 4.0], "one": [7.0]}
