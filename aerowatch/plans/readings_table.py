@@ -17,7 +17,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowatch import schemas
-from aerowatch.operators.readings import latest_copy
+from aerowatch.operators.readings import latest_copy, spread_by
 from aerowatch.plans.monitoring import write_result
 from aerowatch.streaming.epochs import folders, is_committed
 
@@ -42,4 +42,4 @@ def current_readings(spark: SparkSession, table: str, output: str | None = None)
     if not folders(spark, table):
         return spark.createDataFrame([], schemas.READINGS)
     stored = spark.read.schema(schemas.READINGS).parquet(table).select(*READING_COLUMNS)
-    return write_result(latest_copy(stored), output)
+    return write_result(latest_copy(spread_by(stored, ["id"])), output)

@@ -44,3 +44,10 @@ def test_stuck_sensors(spark, dealt):
 def test_breach_episodes(spark, dealt):
     assert [r["n_times"] for r in episodes.breach_episodes(_rows(spark), default_limits(spark)).collect()] == [100]
     assert dealt == [10]
+
+
+def test_readings_table(spark, dealt):
+    table = fresh_folder(spark, "test-table")
+    readings_table.add_delivery(_rows(spark), table, "first")
+    assert readings_table.current_readings(spark, table).count() == 100
+    assert dealt == [10]
