@@ -25,6 +25,7 @@ from aerowatch import schemas
 from aerowatch.functions.columns import ntz_literal, usable_value
 from aerowatch.operators import health
 from aerowatch.operators.joins import bounded_broadcast
+from aerowatch.session import state_on_disk
 from aerowatch.streaming.epochs import read_appended, read_latest, write_epoch
 
 __all__ = ["read_appended", "read_latest", "write_epoch"]
@@ -104,7 +105,8 @@ def start_channel_extremes(stream: DataFrame, output: str, checkpoint: str,
     re-sent reading is dropped however late it comes, and also when it shares a
     micro-batch with the first. An id whose first copy has no usable value never
     counts. The extremes of a micro-batch's new ids are added to the table of
-    the epoch before it.
+    the epoch before it. The ids are kept on local disk, so a micro-batch costs
+    what it brings, and not a copy of all ids seen before.
     """
     batch_time = F.current_timestamp()  # one value per micro-batch, kept when it is replayed
     ids = stream.withColumn("batch", batch_time).groupBy("id").agg(
@@ -120,7 +122,8 @@ def start_channel_extremes(stream: DataFrame, output: str, checkpoint: str,
             F.sum("n").alias("n"), F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value")), output, epoch_id)
 
-    return _start(ids, on_batch, checkpoint, available_now, mode="update")
+    with state_on_disk(stream.sparkSession):
+        return _start(ids, on_batch, checkpoint, available_now, mode="update")
 
 
 HOURLY_EXTREMES_SCHEMA = ("engine_id STRING, hour TIMESTAMP_NTZ, reading_type STRING, check_order INT, "

@@ -10,7 +10,7 @@ from aerowatch import schemas
 from aerowatch.functions.neuron import score_all_sets
 from aerowatch.operators import health
 from aerowatch.plans import readings_table
-from aerowatch.session import fresh_folder
+from aerowatch.session import STATE_STORE, fresh_folder
 from aerowatch.sources import csv_files
 from aerowatch.streaming import health as stream_health
 from aerowatch.streaming import ingest as stream_ingest
@@ -175,6 +175,17 @@ def test_the_first_arrival_of_an_id_counts(spark):
     assert run() == run() == [("engine_1", "voltage", 2, 320.0, 322.0), ("engine_2", "voltage", 1, 7.0, 7.0)]
 
 
+def test_known_ids_are_kept_on_disk_and_not_copied_by_every_micro_batch(spark):
+    landing, ckpt = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    readings(spark, [(1, 0, "engine_1", "voltage", 320.0)]).write.parquet(f"{landing}/0")
+    store = spark.conf.get(STATE_STORE, None)
+    stream_health.start_channel_extremes(stream_health.landing_stream(spark, f"{landing}/*"), fresh_folder(spark, "test-out"),
+                                         ckpt, available_now=True).awaitTermination()
+    kinds = {os.path.splitext(name)[1] for _, _, names in os.walk(f"{ckpt}/state") for name in names}
+    assert ".changelog" in kinds and ".delta" not in kinds
+    assert spark.conf.get(STATE_STORE, None) == store
+
+
 def test_csv_stream_processes_each_file_once(spark):
     landing = _landing({"flt1_sensors.csv": PLAIN})
     out, bad, ckpt = (fresh_folder(spark, "test-out"), fresh_folder(spark, "test-bad"),
