@@ -23,8 +23,9 @@ QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRIN
 FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # Most files handed to one micro-batch; their paths are the only thing the
-# batch function brings to the driver.
-FILES_PER_BATCH = 16
+# batch function brings to the driver. Deliveries are small, so a backlog of
+# many takes few micro-batches, each of which has a fixed cost.
+FILES_PER_BATCH = 4096
 
 
 def start_csv_ingest(spark: SparkSession, landing: str, output: str, quarantine: str,

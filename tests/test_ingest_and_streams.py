@@ -14,6 +14,7 @@ from aerowatch.session import STATE_STORE, fresh_folder
 from aerowatch.sources import csv_files
 from aerowatch.streaming import health as stream_health
 from aerowatch.streaming import ingest as stream_ingest
+from aerowatch.streaming.epochs import committed_epochs
 from builders import T0, default_limits, readings
 
 # Made-up delivery files: one plain, one labelled, with broken lines.
@@ -197,6 +198,15 @@ def test_csv_stream_processes_each_file_once(spark):
     assert sorted(r["line_no"] for r in rows) == [2, 3, 12]
 
 
+def test_a_backlog_of_small_files_takes_one_micro_batch(spark):
+    landing = _landing({f"flt{k}_sensors.csv": PLAIN for k in range(20)})
+    out = fresh_folder(spark, "test-out")
+    stream_ingest.start_csv_ingest(spark, landing, out, fresh_folder(spark, "test-bad"),
+                                   fresh_folder(spark, "test-ckpt"), available_now=True).awaitTermination()
+    assert list(committed_epochs(spark, out)) == [0]
+    assert stream_health.read_appended(spark, out, stream_ingest.VALID_SCHEMA).count() == 60
+
+
 def test_schemas_parse(spark):
     for ddl in (schemas.READINGS, schemas.LABELLED_READINGS, schemas.PARSED_LABELLED):
         assert spark.createDataFrame([], ddl).columns
