@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerowatch.operators import joins
 from aerowatch.session import materialize
 
 
@@ -15,18 +16,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass hangs every vertex below the smallest vertex in its surroundings
     (a large-star step, then a small-star step), which halves the depth of the
     graph, so the number of passes grows with the logarithm of its diameter.
-    All state is a table of edges, written once a pass.
+    All state is a table of edges, written once a pass. Many edges are shuffled,
+    never broadcast, so the driver holds no more of a larger graph.
     """
     edges = _store(edges.where("a != b").select(F.greatest("a", "b").alias("high"),
                                                 F.least("a", "b").alias("low")))
     state = _state(edges)
     while state[0]:
         both = edges.union(edges.select("low", "high")).toDF("id", "near")
+        many = state[0] > joins.BROADCAST_ROW_LIMIT
         lowest = both.groupBy("id").agg(F.least("id", F.min("near")).alias("root"))
-        hung = (both.join(lowest, "id").where("near > id and near != root")
+        hung = (both.join(lowest.hint("merge") if many else lowest, "id").where("near > id and near != root")
                 .select(F.col("near").alias("high"), F.col("root").alias("low")))
         lowest = hung.groupBy("high").agg(F.min("low").alias("root"))
-        edges = _store(hung.join(lowest, "high").where("low != root")
+        edges = _store(hung.join(lowest.hint("merge") if many else lowest, "high").where("low != root")
                        .select(F.col("low").alias("high"), F.col("root").alias("low"))
                        .union(lowest.select("high", "root")))
         before, state = state, _state(edges)

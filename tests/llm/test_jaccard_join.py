@@ -6,8 +6,9 @@ import random
 
 import pytest
 
-from aerowatch.llm import jaccard_join
+from aerowatch.llm import components, jaccard_join
 from aerowatch.llm.components import connected_components
+from aerowatch.operators import joins
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -95,3 +96,17 @@ def test_thresholds_that_could_lose_links_are_refused(spark, threshold):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     with pytest.raises(ValueError, match="above 50"):
         jaccard_join.near_duplicate_groups(docs, threshold=threshold)
+
+
+def test_tables_beyond_the_bound_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    ids = components.materialize(spark.range(50))
+    joined = ids.join(joins.bounded_broadcast(ids, max_rows=10), "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+    plans, store = [], components.materialize
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
+    monkeypatch.setattr(components, "materialize", lambda df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    found = connected_components(spark.createDataFrame([(k, k + 100) for k in range(50)], "a long, b long"))
+    assert {(r["id"], r["component"]) for r in found.collect()} == {(k + 100, k) for k in range(50)}
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
