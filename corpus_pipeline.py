@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerowatch.llm import decontaminate, jaccard_join, language_id, queries, shards
 from aerowatch.operators.joins import bounded_broadcast
-from aerowatch.session import materialize
+from aerowatch.session import materialize, small_batches
 
 # Texts of whose n-grams a smaller share occurs in the landmarks are in no known language.
 # Held-out labelled texts have 0.89 at least; Finnish, Turkish and Polish have 0.5 to 0.7.
@@ -22,8 +22,10 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop texts without letters, null texts and texts in no language that the labels name."""
     model = language_id.fit_languages(docs)
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return (language_id.identify_languages(rows, model, MIN_KNOWN_NGRAMS)
-            .where(F.col("language.lang") != language_id.UNKNOWN).select("row.*"))
+    known = (language_id.identify_languages(rows, model, MIN_KNOWN_NGRAMS)
+             .where(F.col("language.lang") != language_id.UNKNOWN).select("row.*"))
+    with small_batches(spark):
+        return materialize(known)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from aerowatch import session
 from aerowatch.llm import components, jaccard_join
 from aerowatch.llm.components import connected_components
 from aerowatch.operators import joins
@@ -110,3 +113,16 @@ def test_tables_beyond_the_bound_are_not_broadcast_however_small_their_files(spa
     found = connected_components(spark.createDataFrame([(k, k + 100) for k in range(50)], "a long, b long"))
     assert {(r["id"], r["component"]) for r in found.collect()} == {(k + 100, k) for k in range(50)}
     assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("long text "), 1000).alias("text"))
+    with session.small_batches(spark):
+        largest = docs.select(batch_bytes("text").alias("n")).agg(F.max("n"), F.count("*")).first()
+    assert largest[0] <= 1.1 * session.BATCH_BYTES and largest[1] == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
