@@ -198,6 +198,18 @@ def test_changed_words_equal_brute_force(spark, words_per_edit):
     assert sorted(r["doc_id"] for r in found.where("size(repeated) > 0").collect()) == expected
 
 
+def test_a_common_phrase_brings_few_lines_together(spark):
+    phrase = "all rights reserved by the owners of this site"  # made up, as are the other words
+    lines = [f"{phrase} {' '.join(f'w{i}x{k}' for k in range(8))}" for i in range(2000)]
+    distinct = table(spark, lines).select(F.struct("doc_id", F.lit(0).alias("line_no")).alias("first"), F.col("text").alias("line"))
+    words = line_dedup.word_hashes(F.col("line"))
+    keys = distinct.select(F.explode(line_dedup.pair_keys(words, F.lit(1), line_dedup.common_words(distinct))).alias("key"))
+    assert keys.groupBy("key").count().agg(F.max("count")).first()[0] == 1
+    lines[1500] = lines[20].replace("w20x3", "new")
+    found = line_dedup.repeated_lines(table(spark, lines)).where("size(repeated) > 0")
+    assert [r["doc_id"] for r in found.collect()] == [1500]
+
+
 def test_empty_tables_stay_empty(spark):
     empty, benchmark = table(spark, []), spark.createDataFrame([], "item_id long, text string")
     assert quality_rules.quality_counts(empty).count() == 0
